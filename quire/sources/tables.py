@@ -8,6 +8,10 @@ and pushes filters into the scan.
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,3 +55,35 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+def replace_table(df: DataFrame, root: str) -> str:
+    """Publish ``df`` as the new current version of the table at ``root``.
+
+    Each version is written to its own fresh folder ``root/v<millis>-<id>``;
+    Spark's committer marks it complete with ``_SUCCESS`` only after every
+    task has committed, and ``read_current`` only ever reads complete
+    versions.  So readers see the old or the new table, never a partial one,
+    and a rerun after a stop simply publishes another complete version.
+    Older versions are left in place for the owner to expire.
+    """
+    version = f"{root.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(version)
+    return version
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The newest complete version folder below ``root``, or None."""
+    try:
+        markers = spark.read.text(f"{root.rstrip('/')}/v*/_SUCCESS").inputFiles()
+    except AnalysisException:
+        return None
+    versions = sorted(m.rsplit("/", 1)[0] for m in markers)
+    return versions[-1] if versions else None
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    version = current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no complete table version below {root}")
+    return spark.read.parquet(version)

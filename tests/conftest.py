@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -55,6 +56,8 @@ def duck(tables_path: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 6) if not math.isnan(v) else v
     if isinstance(v, (list, tuple)):
