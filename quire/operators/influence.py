@@ -23,10 +23,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators.metadata import books_with_fields
+from quire.session import materialize
 
 DEFAULT_WINDOW = 5
 
 
+def _cut(df: DataFrame, name: str = "influence") -> DataFrame:
+    """Materialise a small, reused intermediate as a table in the shared folder.
+
+    Downstream branches then read it instead of re-running the scan and the
+    header regexes, and a lost executor cannot force a recomputation.
+    """
+    return materialize(df, name)
+
+
 def _check_window(window: int) -> None:
     if int(window) < 1:
         raise ValueError("window must be at least 1 year")
@@ -52,10 +62,13 @@ def influence_edges(ay: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
 # ------------------------------------------------------------ year-set classes
 
 def author_classes(ay: DataFrame) -> DataFrame:
-    """(author, cls): each author's class key, the sorted list of its years."""
-    return ay.groupBy("author").agg(
+    """(author, cls): each author's class key, the sorted list of its years.
+
+    Checkpointed: every class-level computation reads it at least twice.
+    """
+    return _cut(ay.groupBy("author").agg(
         F.array_join(F.sort_array(F.collect_set(F.col("year").cast("string"))), ",")
-        .alias("cls"))
+        .alias("cls")))
 
 
 def _class_table(authors: DataFrame) -> DataFrame:
@@ -205,13 +218,6 @@ def reach_two_hops(ay: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
             .select("author", F.col("reach_1").cast("long"), F.col("reach_2").cast("long")))
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
-    from quire.session import checkpoint_root
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def influence_components(ay: DataFrame, window: int = DEFAULT_WINDOW,
                          max_iterations: int = 1000) -> DataFrame:
     """(author, component, component_size) of the undirected influence graph.

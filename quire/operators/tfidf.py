@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.header import file_name
 from quire.functions.text import body_terms, strip_boilerplate
+from quire.session import materialize
 
 DEFAULT_VOCAB_SIZE = 10_000
 DEFAULT_MIN_DF = 2.0
@@ -102,9 +103,14 @@ def tfidf_vectors(counts: DataFrame, model: DataFrame) -> DataFrame:
 
 def corpus_vectors(books: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE,
                    min_df: float = DEFAULT_MIN_DF):
-    """Fit on ``books`` and apply to them: returns (model, counts, vectors)."""
-    counts = term_counts(books)
-    n_docs = books.agg(F.count(F.lit(1))).scalar()
+    """Fit on ``books`` and apply to them: returns (model, counts, vectors).
+
+    The per-book term counts feed both the fit and the vectors, so they are
+    written once as a table (narrow rows, in the shared checkpoint folder)
+    and the texts are tokenised a single time.
+    """
+    counts = materialize(term_counts(books), "term-counts")
+    n_docs = books.select("file_path").agg(F.count(F.lit(1))).scalar()
     model = fit_model(counts, n_docs, vocab_size, min_df)
     vectors = tfidf_vectors(counts, model)
     return model, counts, vectors

@@ -35,16 +35,13 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster sets it; otherwise makes a
-    private folder, registers it as the checkpoint folder and returns it.
+    Uses ``spark.checkpoint.dir`` when the cluster sets it (or a folder set
+    earlier with ``setCheckpointDir``); only when neither exists does it make
+    a private folder and register it as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="quire-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -52,3 +49,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder for one run of ``name``."""
     return f"{checkpoint_root(spark)}/quire/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below the shared folder and return the re-read table.
+
+    This cuts lineage with a single job (an eager ``checkpoint()`` computes
+    its input twice), and the result lives in storage that survives the loss
+    of any executor.  Each call writes to a new folder.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob, hidden names such as ``_SUCCESS`` included.
+
+    Spark's file readers skip names that start with '_' or '.', so commit
+    markers are listed through the Hadoop file system of the pattern.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
+    return [] if found is None else [str(st.getPath().toString()) for st in found]

@@ -11,9 +11,10 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from quire.session import glob_paths
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -74,10 +75,7 @@ def replace_table(df: DataFrame, root: str) -> str:
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest complete version folder below ``root``, or None."""
-    try:
-        markers = spark.read.text(f"{root.rstrip('/')}/v*/_SUCCESS").inputFiles()
-    except AnalysisException:
-        return None
+    markers = glob_paths(spark, f"{root.rstrip('/')}/v*/_SUCCESS")
     versions = sorted(m.rsplit("/", 1)[0] for m in markers)
     return versions[-1] if versions else None
 

@@ -28,7 +28,7 @@ def spark():
     session = local_session(cores=8, shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quire-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quire-test-"))
     yield session
 
 
