@@ -163,9 +163,9 @@ def similar_books_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, _, vectors = T.corpus_vectors(books)
     targets = valid.select(F.col("target_path").alias("id")).distinct()
     target_vecs = vectors.join(targets, "id", "left_semi")
-    n_books = books.count()
-    top = T.top_k_neighbours(target_vecs, vectors, _ids(books), min(int(max_k), n_books),
-                             exclude_self=True)
+    # The fill list for short rankings holds at most 2 * max_k + 1 ids and
+    # never more than the corpus has, so no count of the books is needed.
+    top = T.top_k_neighbours(target_vecs, vectors, _ids(books), int(max_k), exclude_self=True)
     answered = valid.select("request_id", F.col("target_path").alias("qid"), "k") \
         .join(top, "qid").filter(F.col("rank") <= F.col("k"))
     return answered.select("request_id", "rank", F.col("id").alias("file_path"),
