@@ -24,6 +24,17 @@ from quire.session import materialize
 DEFAULT_VOCAB_SIZE = 10_000
 DEFAULT_MIN_DF = 2.0
 
+# Similarities and weights are reported, and ranked, at this many decimals.
+# Sums of the same products in a different order differ in the last bits, so
+# exact copies of a book would otherwise rank by rounding noise instead of
+# by path; at 9 decimals they tie and the tie-break decides.
+REPORT_DECIMALS = 9
+
+
+def reported(col) -> Column:
+    """A similarity or weight rounded to ``REPORT_DECIMALS`` places."""
+    return F.round(col if isinstance(col, Column) else F.col(col), REPORT_DECIMALS)
+
 
 # ------------------------------------------------------------------ terms
 
@@ -139,7 +150,7 @@ def cosine_to_target(vectors: DataFrame, ids: DataFrame, target_id: str) -> Data
     dots = (vectors.filter(F.col("weight") > 0).join(F.broadcast(target), "term")
             .groupBy("id").agg(F.sum(F.col("weight") * F.col("tw")).alias("similarity")))
     return ids.join(dots, "id", "left").select(
-        "id", F.coalesce("similarity", F.lit(0.0)).alias("similarity"))
+        "id", reported(F.coalesce("similarity", F.lit(0.0))).alias("similarity"))
 
 
 def top_k_neighbours(queries: DataFrame, corpus: DataFrame, corpus_ids: DataFrame, k: int,
@@ -170,7 +181,8 @@ def top_k_neighbours(queries: DataFrame, corpus: DataFrame, corpus_ids: DataFram
                        F.lit(0.0).alias("similarity"))
     if exclude_self:
         fill = fill.filter(F.col("qid") != F.col("id"))
-    cand = pos.unionByName(fill).groupBy("qid", "id").agg(F.max("similarity").alias("similarity"))
+    cand = pos.unionByName(fill).groupBy("qid", "id").agg(
+        reported(F.max("similarity")).alias("similarity"))
     w = Window.partitionBy("qid").orderBy(F.desc("similarity"), F.asc("id"))
     ranked = cand.select("qid", "id", "similarity", F.row_number().over(w).alias("rank"))
     k_col = k if isinstance(k, Column) else F.lit(int(k))
@@ -182,6 +194,7 @@ def keywords(vectors: DataFrame, k: int = 10) -> DataFrame:
     """(id, rank, term, weight): each document's ``k`` heaviest positive terms."""
     w = Window.partitionBy("id").orderBy(F.desc("weight"), F.asc("term"))
     return (vectors.filter(F.col("weight") > 0)
+            .select("id", "term", reported("weight").alias("weight"))
             .select("id", "term", "weight", F.row_number().over(w).alias("rank"))
             .filter(F.col("rank") <= int(k))
             .select("id", F.col("rank").cast("int"), "term", "weight"))

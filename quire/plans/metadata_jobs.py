@@ -37,12 +37,17 @@ def encoding_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.encoding_distribution(metadata_table(spark, tables_dir))
 
 
+def _rounded(df: DataFrame, *cols: str) -> DataFrame:
+    """Report ratios to 9 decimals (engines differ in the last bits of a mean)."""
+    return df.select(*[F.round(c, 9).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
 def avg_title_length(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.avg_title_length(metadata_table(spark, tables_dir))
+    return _rounded(M.avg_title_length(metadata_table(spark, tables_dir)), "avg_title_length")
 
 
 def date_extraction_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.date_extraction_rate(metadata_table(spark, tables_dir))
+    return _rounded(M.date_extraction_rate(metadata_table(spark, tables_dir)), "success_pct")
 
 
 def peak_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +76,8 @@ def author_bibliography(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metadata_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one-row report: totals, date rate, peak year, top language, mean title length."""
-    return M.metadata_summary(metadata_table(spark, tables_dir))
+    return _rounded(M.metadata_summary(metadata_table(spark, tables_dir)),
+                    "success_pct", "avg_title_length")
 
 
 def run_metadata_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None):
@@ -143,15 +149,15 @@ SELECT encoding, count(*)::BIGINT AS n FROM meta WHERE encoding <> '' GROUP BY e
 """
 
 AVG_TITLE_LENGTH_SQL = _META + """
-SELECT avg(length(title)) FILTER (WHERE title <> '')::DOUBLE AS avg_title_length,
+SELECT round(avg(length(title)) FILTER (WHERE title <> ''), 9)::DOUBLE AS avg_title_length,
        count(*) FILTER (WHERE title <> '')::BIGINT AS titled_books
 FROM meta
 """
 
 DATE_EXTRACTION_RATE_SQL = _META + """
 SELECT count(*)::BIGINT AS total_books, count(release_year)::BIGINT AS dated_books,
-       CASE WHEN count(*) = 0 THEN NULL
-            ELSE 100.0 * count(release_year) / count(*) END::DOUBLE AS success_pct
+       round(CASE WHEN count(*) = 0 THEN NULL
+                  ELSE 100.0 * count(release_year) / count(*) END, 9)::DOUBLE AS success_pct
 FROM meta
 """
 
@@ -195,8 +201,8 @@ WHERE release_date_str <> '' AND release_year IS NULL GROUP BY release_date_str
 METADATA_ANALYSIS_SQL = _META + """
 SELECT (SELECT count(*) FROM meta)::BIGINT AS total_books,
        (SELECT count(release_year) FROM meta)::BIGINT AS dated_books,
-       (SELECT CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count(release_year) / count(*) END
-        FROM meta)::DOUBLE AS success_pct,
+       round((SELECT CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count(release_year) / count(*) END
+              FROM meta), 9)::DOUBLE AS success_pct,
        (SELECT release_year FROM meta WHERE release_year IS NOT NULL GROUP BY release_year
         ORDER BY count(*) DESC, release_year LIMIT 1)::INTEGER AS peak_year,
        (SELECT count(*) FROM meta WHERE release_year IS NOT NULL GROUP BY release_year
@@ -205,7 +211,7 @@ SELECT (SELECT count(*) FROM meta)::BIGINT AS total_books,
         ORDER BY count(*) DESC, language LIMIT 1) AS top_language,
        (SELECT count(*) FROM meta WHERE language <> '' GROUP BY language
         ORDER BY count(*) DESC, language LIMIT 1)::BIGINT AS top_language_books,
-       (SELECT avg(length(title)) FROM meta WHERE title <> '')::DOUBLE AS avg_title_length
+       round((SELECT avg(length(title)) FROM meta WHERE title <> ''), 9)::DOUBLE AS avg_title_length
 """
 
 AUTHOR_BIBLIOGRAPHY_SQL = _META + """

@@ -44,7 +44,14 @@ def document_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tfidf_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _, _ = T.corpus_vectors(_books(spark, tables_dir))
-    return model
+    return model.withColumn("idf", T.reported("idf"))
+
+
+def run_tfidf_model(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
+    """Fit the vocabulary and IDF on all book files and save it for later jobs."""
+    model, _, _ = T.corpus_vectors(_books(spark, tables_dir))
+    T.save_model(model, model_path)
+    return T.load_model(spark, model_path)
 
 
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +62,13 @@ def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, _, vectors = T.corpus_vectors(_books(spark, tables_dir))
-    return vectors.withColumnRenamed("id", "file_path")
+    return vectors.select(F.col("id").alias("file_path"), "term", T.reported("weight").alias("weight"))
+
+
+def run_tfidf_vectors(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+    """Write the unit TF-IDF vectors of every book as a Parquet table."""
+    _, _, vectors = T.corpus_vectors(_books(spark, tables_dir))
+    vectors.withColumnRenamed("id", "file_path").write.mode("errorifexists").parquet(output_path)
 
 
 def cosine_to_target(spark: SparkSession, tables_dir: str,
@@ -246,18 +259,20 @@ vec AS (SELECT file_path, term,
         FROM raw)
 """
 
-TFIDF_MODEL_SQL = _MODEL + "SELECT term, term_index, total_count, doc_freq, idf FROM model"
+TFIDF_MODEL_SQL = _MODEL + """
+SELECT term, term_index, total_count, doc_freq, round(idf, 9) AS idf FROM model
+"""
 
 TERM_FREQUENCIES_SQL = _MODEL + "SELECT file_path, term, tf FROM tf"
 
-TFIDF_VECTORS_SQL = _MODEL + "SELECT file_path, term, weight FROM vec"
+TFIDF_VECTORS_SQL = _MODEL + "SELECT file_path, term, round(weight, 9) AS weight FROM vec"
 
 _COSINE = _MODEL + f""",
 target AS (SELECT file_path FROM book_files
            WHERE regexp_extract(file_path, '[^/]*$') = '{DEFAULT_TARGET}'),
 sims AS (
   SELECT b.file_path, regexp_extract(b.file_path, '[^/]*$') AS file_name,
-         coalesce(s.sim, 0.0) AS similarity
+         round(coalesce(s.sim, 0.0), 9) AS similarity
   FROM book_files b LEFT JOIN (
     SELECT v.file_path, sum(v.weight * t.weight) AS sim
     FROM vec v JOIN vec t ON v.term = t.term
@@ -278,7 +293,8 @@ BOOK_KEYWORDS_SQL = _MODEL + """
 SELECT file_path, rank::INTEGER AS rank, term, weight FROM (
   SELECT file_path, term, weight,
          row_number() OVER (PARTITION BY file_path ORDER BY weight DESC, term) AS rank
-  FROM vec WHERE weight > 0) WHERE rank <= 10
+  FROM (SELECT file_path, term, round(weight, 9) AS weight FROM vec WHERE weight > 0))
+WHERE rank <= 10
 """
 
 BOOK_BODIES_SQL = r"""
