@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import corpus as C
+from quire.plans.metadata_jobs import BOOK_METADATA_SQL
 from quire.sources.tables import book_arrivals, book_files, replace_table, spread
 
 
@@ -17,10 +18,6 @@ def _books(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(book_files(spark, tables_dir).select("file_path", "text"), "file_path")
 
 
-def book_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.book_statistics(_books(spark, tables_dir))
-
-
 def exact_duplicate_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.exact_duplicate_books(_books(spark, tables_dir))
 
@@ -103,3 +100,16 @@ SELECT CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS n
          AS max_lag_seconds
 FROM d GROUP BY 1
 """
+
+CORPUS_VALIDATION_SQL = f"""
+WITH meta AS ({BOOK_METADATA_SQL})
+SELECT b.file_path, b.text = '' AS is_empty, m.title <> '' AS has_title,
+       m.author <> '' AS has_author, m.release_date_str <> '' AS has_date,
+       m.release_year IS NOT NULL AS has_year, m.language <> '' AS has_language,
+       m.encoding <> '' AS has_encoding, contains(b.text, '*** START OF') AS has_start,
+       contains(b.text, '*** END OF') AS has_end,
+       count(*) OVER (PARTITION BY m.file_name) > 1 AS name_repeated,
+       count(*) OVER (PARTITION BY b.text) > 1 AS text_repeated,
+       b.text <> '' AND contains(b.text, '*** START OF') AS usable
+FROM book_files b JOIN meta m USING (file_path)
+"""

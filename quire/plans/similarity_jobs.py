@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quire.functions.header import extract_author, extract_release_date, file_name, release_year
 from quire.functions.stopwords import ENGLISH_STOP_WORDS
+from quire.plans.metadata_jobs import BOOK_METADATA_SQL
 from quire.functions.text import body_terms
 from quire.operators import tfidf as T
 from quire.operators.corpus import book_statistics as _book_statistics
@@ -220,11 +221,13 @@ def similar_books_for_arrivals(spark: SparkSession, tables_dir: str, k: int = 5)
 _STOP = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
 
 # Body: after the last start marker, then before the first end marker.
-TOKENS_SQL = rf"""
+def _tokens_sql(table: str = "book_files", id_col: str = "file_path", where: str = "true") -> str:
+    """Ordered body terms of every row of ``table`` as (id, pos, term)."""
+    return rf"""
 WITH b AS (
-  SELECT file_path,
+  SELECT {id_col} AS file_path,
          string_split(string_split(text, '*** START OF')[-1], '*** END OF')[1] AS body
-  FROM book_files),
+  FROM {table} WHERE {where}),
 t AS (
   SELECT file_path, list_filter(string_split_regex(
            regexp_replace(lower(body), '[^a-z \t\n\x0B\f\r]', '', 'g'), '[ \t\n\x0B\f\r]+'),
@@ -233,6 +236,9 @@ t AS (
 SELECT file_path, unnest(range(len(terms)))::INTEGER AS pos, unnest(terms) AS term FROM t
 """
 
+
+TOKENS_SQL = _tokens_sql()
+
 DOCUMENT_FREQUENCIES_SQL = f"""
 WITH tok AS ({TOKENS_SQL})
 SELECT term, count(*)::BIGINT AS total_count, count(DISTINCT file_path)::BIGINT AS doc_freq
@@ -303,3 +309,99 @@ FROM book_files
 """
 
 BOOK_TOKENS_SQL = TOKENS_SQL
+
+BOOK_STATISTICS_SQL = f"""
+WITH tok AS ({TOKENS_SQL}),
+per AS (SELECT file_path, count(*) AS n_terms, count(DISTINCT term) AS n_distinct FROM tok
+        GROUP BY file_path)
+SELECT b.file_path, length(b.text)::BIGINT AS n_chars, octet_length(encode(b.text))::BIGINT AS n_bytes,
+       (length(b.text) - length(replace(b.text, chr(10), '')))::BIGINT AS n_lines,
+       coalesce(per.n_terms, 0)::BIGINT AS n_terms,
+       coalesce(per.n_distinct, 0)::BIGINT AS n_distinct_terms
+FROM book_files b LEFT JOIN per USING (file_path)
+"""
+
+TOP_TERMS_PER_YEAR_SQL = f"""
+WITH meta AS ({BOOK_METADATA_SQL}),
+tok AS ({TOKENS_SQL}),
+c AS (SELECT m.release_year, t.term, count(*)::BIGINT AS n
+      FROM tok t JOIN meta m USING (file_path) WHERE m.release_year IS NOT NULL
+      GROUP BY 1, 2)
+SELECT release_year, rank::INTEGER AS rank, term, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY release_year ORDER BY n DESC, term) AS rank FROM c)
+WHERE rank <= 10
+"""
+
+_PAIRS = _MODEL + """,
+pos AS (SELECT a.file_path AS q, b.file_path AS id, sum(a.weight * b.weight) AS s
+        FROM vec a JOIN vec b ON a.term = b.term AND a.file_path <> b.file_path
+        WHERE a.weight > 0 AND b.weight > 0 GROUP BY 1, 2),
+ranked AS (
+  SELECT q, id, sim, row_number() OVER (PARTITION BY q ORDER BY sim DESC, id) AS rank
+  FROM (SELECT a.file_path AS q, b.file_path AS id, round(coalesce(pos.s, 0.0), 9) AS sim
+        FROM book_files a JOIN book_files b ON a.file_path <> b.file_path
+        LEFT JOIN pos ON pos.q = a.file_path AND pos.id = b.file_path))
+"""
+
+ALL_PAIRS_TOP_SIMILAR_SQL = _PAIRS + """
+SELECT q AS file_path, rank::INTEGER AS rank, id AS neighbor_path, sim AS similarity
+FROM ranked WHERE rank <= 5
+"""
+
+SIMILAR_BOOKS_BATCH_SQL = _PAIRS + """,
+names AS (SELECT regexp_extract(file_path, '[^/]*$') AS target_name, count(*) AS n_named,
+                 min(file_path) AS target_path FROM book_files GROUP BY 1),
+req AS (SELECT r.request_id, coalesce(r.k, 5) AS k, n.target_path
+        FROM similarity_requests r JOIN names n USING (target_name)
+        WHERE n.n_named = 1 AND coalesce(r.k, 5) >= 1)
+SELECT req.request_id, ranked.rank::INTEGER AS rank, ranked.id AS file_path,
+       regexp_extract(ranked.id, '[^/]*$') AS file_name, ranked.sim AS similarity
+FROM req JOIN ranked ON ranked.q = req.target_path AND ranked.rank <= req.k
+"""
+
+AUTHOR_SIMILARITY_SQL = _MODEL + f""",
+meta AS ({BOOK_METADATA_SQL}),
+av AS (SELECT m.author, v.term, sum(v.weight) AS w
+       FROM vec v JOIN meta m USING (file_path) WHERE m.author <> '' GROUP BY 1, 2),
+an AS (SELECT author, term,
+              CASE WHEN sqrt(sum(w * w) OVER (PARTITION BY author)) > 0
+                   THEN w / sqrt(sum(w * w) OVER (PARTITION BY author)) ELSE 0.0 END AS weight
+       FROM av),
+authors AS (SELECT DISTINCT author FROM meta WHERE author <> ''),
+pos AS (SELECT a.author AS q, b.author AS id, sum(a.weight * b.weight) AS s
+        FROM an a JOIN an b ON a.term = b.term AND a.author <> b.author
+        WHERE a.weight > 0 AND b.weight > 0 GROUP BY 1, 2)
+SELECT q AS author, rank::INTEGER AS rank, id AS other_author, sim AS similarity FROM (
+  SELECT q, id, sim, row_number() OVER (PARTITION BY q ORDER BY sim DESC, id) AS rank
+  FROM (SELECT a.author AS q, b.author AS id, round(coalesce(pos.s, 0.0), 9) AS sim
+        FROM authors a JOIN authors b ON a.author <> b.author
+        LEFT JOIN pos ON pos.q = a.author AND pos.id = b.author))
+WHERE rank <= 5
+"""
+
+_ARRIVAL_TOKENS = _tokens_sql(
+    "(SELECT DISTINCT arrival_id, text FROM book_arrivals "
+    "WHERE lower(trim(action)) = 'put' AND text IS NOT NULL)",
+    "CAST(arrival_id AS VARCHAR)")
+
+SIMILAR_BOOKS_FOR_ARRIVALS_SQL = _MODEL + f""",
+atok AS ({_ARRIVAL_TOKENS}),
+atf AS (SELECT file_path AS a, term, count(*) AS tf FROM atok
+        WHERE term IN (SELECT term FROM model) GROUP BY 1, 2),
+araw AS (SELECT a, term, tf * idf AS w FROM atf JOIN model USING (term)),
+avec AS (SELECT a, term,
+                CASE WHEN sqrt(sum(w * w) OVER (PARTITION BY a)) > 0
+                     THEN w / sqrt(sum(w * w) OVER (PARTITION BY a)) ELSE 0.0 END AS weight
+         FROM araw),
+arrivals AS (SELECT DISTINCT CAST(arrival_id AS VARCHAR) AS a FROM book_arrivals
+             WHERE lower(trim(action)) = 'put' AND text IS NOT NULL),
+pos AS (SELECT x.a, v.file_path, sum(x.weight * v.weight) AS s
+        FROM avec x JOIN vec v ON x.term = v.term WHERE x.weight > 0 AND v.weight > 0
+        GROUP BY 1, 2)
+SELECT CAST(a AS BIGINT) AS arrival_id, rank::INTEGER AS rank, file_path, sim AS similarity FROM (
+  SELECT a, file_path, sim, row_number() OVER (PARTITION BY a ORDER BY sim DESC, file_path) AS rank
+  FROM (SELECT arrivals.a, b.file_path, round(coalesce(pos.s, 0.0), 9) AS sim
+        FROM arrivals JOIN book_files b ON true
+        LEFT JOIN pos ON pos.a = arrivals.a AND pos.file_path = b.file_path))
+WHERE rank <= 5
+"""
