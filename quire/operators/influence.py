@@ -62,13 +62,10 @@ def influence_edges(ay: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
 # ------------------------------------------------------------ year-set classes
 
 def author_classes(ay: DataFrame) -> DataFrame:
-    """(author, cls): each author's class key, the sorted list of its years.
-
-    Checkpointed: every class-level computation reads it at least twice.
-    """
-    return _cut(ay.groupBy("author").agg(
+    """(author, cls): each author's class key, the sorted list of its years."""
+    return ay.groupBy("author").agg(
         F.array_join(F.sort_array(F.collect_set(F.col("year").cast("string"))), ",")
-        .alias("cls")))
+        .alias("cls"))
 
 
 def _class_table(authors: DataFrame) -> DataFrame:
@@ -226,8 +223,10 @@ def influence_components(ay: DataFrame, window: int = DEFAULT_WINDOW,
     ``window`` apart.  If a year pair carries at least one edge, all authors
     of both years are connected to each other, so components are found on a
     graph of *years*: year pairs with an edge, plus, for each author, links
-    between its own edge-carrying years.  Years are at most a few thousand,
-    so min-label propagation over them converges in a few small rounds.
+    between its own edge-carrying years.  Years have four digits, so this
+    graph has at most 10,000 nodes however large the corpus; min-label
+    propagation with pointer jumping labels it in about log2(diameter)
+    rounds.
     Authors without an edge-carrying year are components of their own.
     """
     live_pairs = edges_per_year(ay, window).select("year_a", "year_b")
@@ -240,15 +239,23 @@ def influence_components(ay: DataFrame, window: int = DEFAULT_WINDOW,
                   .filter(F.col("year_a") != F.col("year_b")))
     edges = live_pairs.union(via_author).distinct()
     edges = _cut(edges.union(edges.select("year_b", "year_a")).distinct()
-                 .toDF("y", "nbr"))
-    labels = _cut(live_years.select(F.col("year").alias("y"), F.col("year").alias("label")))
+                 .toDF("y", "nbr"), "components")
+    labels = live_years.select(F.col("year").alias("y"), F.col("year").alias("label"))
     for _ in range(max_iterations):
+        # One propagation step (each year takes the smallest label among its
+        # neighbours), then pointer jumping (each year takes its label's
+        # label), so labels spread over distance 2^k after k rounds.
         proposed = (edges.join(labels.withColumnRenamed("y", "nbr")
                                .withColumnRenamed("label", "nlabel"), "nbr")
                     .groupBy("y").agg(F.min("nlabel").alias("nlabel")))
-        updated = _cut(labels.join(proposed, "y", "left").select(
-            "y", F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-            (F.col("nlabel") < F.col("label")).alias("changed")))
+        stepped = labels.join(proposed, "y", "left").select(
+            "y", "label", F.least("label", F.coalesce("nlabel", "label")).alias("step"))
+        jumped = stepped.join(stepped.select(F.col("y").alias("step"),
+                                             F.col("step").alias("jump")), "step", "left")
+        updated = _cut(jumped.select(
+            "y", F.least("step", F.coalesce("jump", "step")).alias("label"),
+            (F.least("step", F.coalesce("jump", "step")) < F.col("label")).alias("changed")),
+            "components")
         labels = updated.select("y", "label")
         if updated.filter(F.col("changed")).isEmpty():
             break

@@ -14,14 +14,21 @@ from pyspark.sql import functions as F
 
 from quire.operators import influence as I
 from quire.plans.metadata_jobs import BOOK_METADATA_SQL, metadata_table
+from quire.session import materialize
 
 
 def _author_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.author_years(metadata_table(spark, tables_dir))
+    """Distinct (author, year) pairs, written once as a narrow table.
+
+    Every influence job reads this table several times; writing it under the
+    checkpoint folder means the book texts are scanned and the header
+    regexes run once per job.
+    """
+    return materialize(I.author_years(metadata_table(spark, tables_dir)), "author-years")
 
 
 def author_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _author_years(spark, tables_dir)
+    return I.author_years(metadata_table(spark, tables_dir))
 
 
 def influence_edges(spark: SparkSession, tables_dir: str, window: int = 5) -> DataFrame:
@@ -83,8 +90,7 @@ def author_influence_job(spark: SparkSession, tables_dir: str, k: int = 5,
 
 def run_author_influence(spark: SparkSession, tables_dir: str, k: int = 5, window: int = 5):
     """The report: the number of distinct author-year pairs and the two top-``k`` lists."""
-    ay = _author_years(spark, tables_dir).persist()
-    pairs = ay.count()
+    pairs = _author_years(spark, tables_dir).count()
     ranking = author_influence_job(spark, tables_dir, k, window)
     return {"author_year_pairs": pairs, "ranking": ranking}
 
