@@ -50,10 +50,10 @@ def exact_duplicate_books(books: DataFrame) -> DataFrame:
     of the group in code-point order.
     """
     keyed = books.filter(F.col("text") != "").select("file_path", text_digest().alias("digest"))
-    groups = keyed.groupBy("digest").agg(
-        F.min("file_path").alias("group_path"), F.count(F.lit(1)).alias("copies"))
-    return (keyed.join(groups.filter(F.col("copies") >= 2), "digest")
-            .select("file_path", "group_path", "copies"))
+    group = Window.partitionBy("digest")
+    return (keyed.select("file_path", F.min("file_path").over(group).alias("group_path"),
+                         F.count(F.lit(1)).over(group).alias("copies"))
+            .filter(F.col("copies") >= 2))
 
 
 def file_name_collisions(books: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ def _books(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exact_duplicate_books(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.exact_duplicate_books(_books(spark, tables_dir))
+    # Hashing is cheap, so the texts are digested where they are read.
+    return C.exact_duplicate_books(book_files(spark, tables_dir).select("file_path", "text"))
 
 
 def file_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:

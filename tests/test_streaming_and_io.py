@@ -81,3 +81,58 @@ def test_word_count_sink(spark):
     assert sorted(lines) == sorted(['"hi"\t1', "a\t3", "b\t2"])
     with pytest.raises(Exception):
         write_word_counts(counts, out)
+
+
+def _split_into_files(df, folder, parts, key):
+    """Write ``df`` as ``parts`` Parquet files (by ``key`` modulo), newest chunk first."""
+    paths = []
+    for i in reversed(range(parts)):
+        path = os.path.join(folder, f"part{i}")
+        df.filter(F.col(key) % parts == i).coalesce(1).write.parquet(path)
+        paths.append(path)
+    return paths
+
+
+def _landing(spark, paths, landing):
+    import shutil
+    for p in paths:
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(p, f), os.path.join(landing, os.path.basename(p) + ".parquet"))
+
+
+def test_streaming_upsert_survives_restart_across_batches(spark, odd):
+    work = tempfile.mkdtemp(prefix="quire-stream-")
+    arrivals = spark.read.parquet(os.path.join(odd, "book_arrivals.parquet"))
+    files = spark.read.parquet(os.path.join(odd, "book_files.parquet"))
+    chunks = _split_into_files(arrivals, os.path.join(work, "chunks"), 5, "arrival_id")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    roots = [os.path.join(work, n) for n in ("log", "winners", "langs", "quarantine", "ck")]
+    for stage in (chunks[:3], chunks[3:]):
+        _landing(spark, stage, landing)
+        stream = S.read_stream(spark, landing, arrivals.schema)
+        q = S.corpus_upserts(stream, files, *roots)
+        q.awaitTermination()
+    assert len(S.state.committed(spark, roots[0])) == 5
+    assert_same_rows(S.current_corpus(spark, files, roots[0]),
+                     duck(odd, corpus_jobs.CORPUS_UPSERT_SQL))
+    final = f"({corpus_jobs.CORPUS_UPSERT_SQL})"
+    expected = duck(odd, metadata_jobs.LANGUAGE_DISTRIBUTION_SQL.replace("FROM book_files",
+                                                                        f"FROM {final}"))
+    assert_same_rows(S.state.latest_snapshot(spark, roots[2], S.LANGUAGE_SCHEMA), expected)
+
+
+def test_streaming_word_count_survives_restart(spark, sf001):
+    work = tempfile.mkdtemp(prefix="quire-stream-")
+    lines = spark.read.parquet(os.path.join(sf001, "book_lines.parquet"))
+    chunks = _split_into_files(lines, os.path.join(work, "chunks"), 4, "line_no")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    out, ck = os.path.join(work, "counts"), os.path.join(work, "ck")
+    for stage in (chunks[:2], chunks[2:]):
+        _landing(spark, stage, landing)
+        S.running_word_counts(S.read_stream(spark, landing, lines.schema), out, ck) \
+            .awaitTermination()
+    assert_same_rows(S.state.latest_snapshot(spark, out, S.COUNTS_SCHEMA),
+                     duck(sf001, wordcount_jobs.WORD_COUNT_CLEAN_SQL))
