@@ -274,18 +274,22 @@ def influence_components(ay: DataFrame, window: int = DEFAULT_WINDOW,
 
 
 def author_pagerank(ay: DataFrame, window: int = DEFAULT_WINDOW, damping: float = 0.85,
-                    tolerance: float = 1e-11, max_iterations: int = 1000,
-                    check_every: int = 10) -> DataFrame:
+                    tolerance: float = 1e-9, max_iterations: int = 1000,
+                    check_every: int = 20) -> DataFrame:
     """(author, score): PageRank of the distinct-pair influence graph.
 
-    Members of a class share one score, so power iteration runs over
-    classes: a node of class ``T`` receives ``(|S| - [S = T]) * x_S / d_S``
-    from each linked class ``S`` (``d_S`` is the members' out-degree), and
-    the mass of dangling nodes is spread evenly.  Each round reads the
-    iterate once (a join with the static flow table, which also carries one
-    zero-flow self row per class); lineage is cut by a checkpoint every
-    ``check_every`` rounds, when the L1 change is tested against
-    ``tolerance``.
+    With teleport and dangling mass both spread evenly, the PageRank vector
+    is proportional to the solution of ``y = 1/V + damping * M y`` where
+    ``M`` holds only the real links (the dangling term is a multiple of the
+    teleport vector), so the iteration needs no global sum; the result is
+    normalised once at the end.  Members of a class share one score, so the
+    iteration runs over classes: a node of class ``T`` receives
+    ``(|S| - [S = T]) * y_S / d_S`` from each linked class ``S``.  Each
+    round reads the iterate once (a join with the static flow table, which
+    carries a zero-flow self row per class so no class drops out); lineage
+    is cut by writing the iterate every ``check_every`` rounds, when the
+    largest relative change of a round is tested against ``tolerance`` (the
+    remaining error is then below ``tolerance * damping / (1 - damping)``).
     """
     authors = author_classes(ay)
     classes = _class_table(authors)
@@ -294,39 +298,31 @@ def author_pagerank(ay: DataFrame, window: int = DEFAULT_WINDOW, damping: float
     sizes = classes.select(F.col("cls").alias("dst"), F.col("size").alias("dst_size"))
     outdeg = (links.join(sizes, "dst").groupBy("src")
               .agg((F.sum("dst_size") - F.sum(self_link)).alias("d")))
-    nodes = _cut(classes.join(outdeg.withColumnRenamed("src", "cls"), "cls", "left")
-                 .select("cls", "size", F.coalesce("d", F.lit(0)).alias("d")))
+    nodes = _cut(classes.select("cls", "size"), "pagerank")
     n_nodes = nodes.agg(F.sum("size")).first()[0] or 0
     if n_nodes == 0:
         return authors.select("author", F.lit(0.0).alias("score")).limit(0)
-    node_attr = nodes.select(F.col("cls").alias("dst"), F.col("size").alias("dst_size"),
-                             F.col("d").alias("dst_d"))
-    link_flows = links.join(outdeg, "src").select(
-        "src", "dst", F.when(F.col("d") > 0, (F.col("src_size") - self_link) / F.col("d"))
-        .otherwise(F.lit(0.0)).alias("f"), F.lit(False).alias("is_self"))
+    link_flows = links.join(outdeg.filter(F.col("d") > 0), "src").select(
+        "src", "dst", ((F.col("src_size") - self_link) / F.col("d")).alias("f"))
     self_rows = nodes.select(F.col("cls").alias("src"), F.col("cls").alias("dst"),
-                             F.lit(0.0).alias("f"), F.lit(True).alias("is_self"))
-    flows = _cut(link_flows.unionByName(self_rows).join(node_attr, "dst"))
-    x = nodes.select("cls", "size", "d", F.lit(1.0 / n_nodes).alias("x"))
-    everything = Window.partitionBy()
+                             F.lit(0.0).alias("f"))
+    flows = _cut(link_flows.unionByName(self_rows), "pagerank")
+    y = nodes.select("cls", "size", F.lit(1.0 / n_nodes).alias("y"))
     for i in range(1, max_iterations + 1):
-        joined = flows.join(x.select(F.col("cls").alias("src"), F.col("size").alias("src_size"),
-                                     F.col("d").alias("src_d"), F.col("x").alias("src_x")), "src")
-        dangling = F.sum(F.when(F.col("is_self") & (F.col("src_d") == 0),
-                                F.col("src_size") * F.col("src_x"))).over(everything)
-        joined = joined.withColumn("dangling", F.coalesce(dangling, F.lit(0.0)))
-        x_prev = F.max(F.when(F.col("is_self"), F.col("src_x")))
-        x = joined.groupBy(F.col("dst").alias("cls")).agg(
-            F.first("dst_size").alias("size"), F.first("dst_d").alias("d"),
-            ((1 - damping) / n_nodes + damping * F.sum(F.col("f") * F.col("src_x"))
-             + damping * F.max("dangling") / n_nodes).alias("x"),
-            x_prev.alias("prev"))
+        moved = flows.join(y.select(F.col("cls").alias("src"), F.col("y").alias("src_y")), "src")
+        inflow = moved.groupBy(F.col("dst").alias("cls")).agg(
+            F.sum(F.col("f") * F.col("src_y")).alias("s"),
+            F.max(F.when(F.col("src") == F.col("dst"), F.col("src_y"))).alias("prev"))
+        y = inflow.join(nodes, "cls").select(
+            "cls", "size", (1.0 / n_nodes + damping * F.col("s")).alias("y"), "prev")
         if i % check_every == 0 or i == max_iterations:
-            x = _cut(x)
-            delta = x.agg(F.sum(F.abs(F.col("x") - F.col("prev")) * F.col("size"))).first()[0]
-            x = x.drop("prev")
+            y = _cut(y, "pagerank")
+            delta = y.agg(F.max(F.abs(F.col("y") - F.col("prev")) / F.col("y"))).first()[0]
+            y = y.drop("prev")
             if delta is not None and delta < tolerance:
                 break
         else:
-            x = x.drop("prev")
-    return authors.join(x.select("cls", F.col("x").alias("score")), "cls").select("author", "score")
+            y = y.drop("prev")
+    total = y.agg(F.sum(F.col("y") * F.col("size"))).scalar()
+    return authors.join(y.select("cls", (F.col("y") / total).alias("score")), "cls") \
+        .select("author", "score")
