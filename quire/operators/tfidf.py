@@ -14,6 +14,10 @@ so every step is a join or an aggregate that Spark can partition:
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -153,36 +157,95 @@ def cosine_to_target(vectors: DataFrame, ids: DataFrame, target_id: str) -> Data
         "id", reported(F.coalesce("similarity", F.lit(0.0))).alias("similarity"))
 
 
-def top_k_neighbours(queries: DataFrame, corpus: DataFrame, corpus_ids: DataFrame, k: int,
-                     exclude_self: bool = True, max_k=None) -> DataFrame:
+def _block_top(k_keep: int, exclude_self: bool):
+    """Task body: dense product of one (query block, corpus block) pair, top rows kept."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        side = pdf["side"].to_numpy()
+        q, c = pdf[side == 0], pdf[side == 1]
+        q_pos, q_ids = pd.factorize(q["id"])
+        c_pos, c_ids = pd.factorize(c["id"])
+        # c_ids sorted, so column order is id order and ties resolve to the smaller id.
+        c_order = np.argsort(c_ids.to_numpy(dtype=object))
+        c_rank = np.empty_like(c_order)
+        c_rank[c_order] = np.arange(len(c_order))
+        c_pos = c_rank[c_pos]
+        c_ids = c_ids.to_numpy(dtype=object)[c_order]
+        q_ids = q_ids.to_numpy(dtype=object)
+        term_pos, _ = pd.factorize(pd.concat([q["term"], c["term"]]), use_na_sentinel=True)
+        n_terms = int(term_pos.max()) + 1 if len(term_pos) else 0
+        qt_pos, ct_pos = term_pos[:len(q)], term_pos[len(q):]
+        qm = np.zeros((len(q_ids), max(n_terms, 1)))
+        cm = np.zeros((len(c_ids), max(n_terms, 1)))
+        qt, ct = qt_pos >= 0, ct_pos >= 0
+        qm[q_pos[qt], qt_pos[qt]] = q["weight"].to_numpy()[qt]
+        cm[c_pos[ct], ct_pos[ct]] = c["weight"].to_numpy()[ct]
+        sims = qm @ cm.T
+        if exclude_self:
+            sims[np.equal.outer(q_ids, c_ids)] = -np.inf
+        keep = min(k_keep, len(c_ids))
+        # Columns are in id order, so a stable sort on -similarity breaks
+        # ties by the smaller id.
+        top = np.argsort(-sims, axis=1, kind="stable")[:, :keep]
+        rows = np.repeat(np.arange(len(q_ids)), keep)
+        cols = top.ravel()
+        vals = sims[rows, cols]
+        ok = np.isfinite(vals)
+        return pd.DataFrame({"qid": q_ids[rows[ok]], "id": c_ids[cols[ok]],
+                             "similarity": vals[ok]})
+
+    return run
+
+
+def top_k_neighbours(queries: DataFrame, corpus: DataFrame, corpus_ids: DataFrame, k,
+                     exclude_self: bool = True, max_k=None, block_rows: int = 256) -> DataFrame:
     """(qid, rank, id, similarity): each query's ``k`` corpus ids of highest dot product.
 
     ``queries`` and ``corpus`` are long-form unit vectors ``(id, term,
-    weight)``.  Positive scores come from a join on the term (the sparse
-    matrix product).  Queries with fewer than ``k`` positive neighbours are
-    filled with score-0 ids in id order: those are among the ``2k + 1``
-    smallest ids, a bounded list handed to every query as a scalar
-    subquery, so no query is paired with the whole corpus.  Ties go to the
-    smaller id.  ``k`` may be a Column (per-query ``k``) bounded by ``max_k``.
+    weight)``; every id of ``corpus_ids`` is a candidate (ids without terms
+    score 0), and queries without terms still get ``k`` neighbours.  Ties go
+    to the smaller id.  ``k`` may be a Column (per-query ``k``) bounded by
+    ``max_k``.
+
+    This is a blocked sparse-dense matrix product.  Queries and corpus are
+    hash-partitioned into blocks of about ``block_rows`` ids; Spark shuffles
+    the rows of each (query block, corpus block) pair to one task, which
+    multiplies the two blocks as dense matrices over their local vocabulary
+    with numpy and keeps each query's best ``max_k`` (plus a few, for ties
+    at the rounding precision).  A final window ranks the kept candidates.
+    A block's size is bounded by ``block_rows`` times the vocabulary cap.
     """
     kk = int(max_k if max_k is not None else k)
+    spark = queries.sparkSession
     if kk < 1:
-        return queries.sparkSession.createDataFrame(
-            [], "qid string, rank int, id string, similarity double")
-    q = queries.filter(F.col("weight") > 0).select(F.col("id").alias("qid"), "term",
-                                                   F.col("weight").alias("qw"))
-    c = corpus.filter(F.col("weight") > 0).select("id", "term", "weight")
-    pos = (q.join(c, "term").filter(~F.lit(exclude_self) | (F.col("qid") != F.col("id")))
-           .groupBy("qid", "id").agg(F.sum(F.col("qw") * F.col("weight")).alias("similarity")))
-    smallest = (corpus_ids.select("id").distinct().orderBy("id").limit(2 * kk + 1)
-                .agg(F.sort_array(F.collect_list("id"))).scalar())
-    qids = queries.select(F.col("id").alias("qid")).distinct()
-    fill = qids.select("qid", F.explode(smallest).alias("id"),
-                       F.lit(0.0).alias("similarity"))
-    if exclude_self:
-        fill = fill.filter(F.col("qid") != F.col("id"))
-    cand = pos.unionByName(fill).groupBy("qid", "id").agg(
-        reported(F.max("similarity")).alias("similarity"))
+        return spark.createDataFrame([], "qid string, rank int, id string, similarity double")
+    q_ids = queries.select(F.col("id").cast("string").alias("id")).distinct()
+    c_ids = corpus_ids.select(F.col("id").cast("string").alias("id")).distinct()
+    # Enough block pairs to occupy every core, and no block above block_rows.
+    per_side = max(1, math.isqrt(spark.sparkContext.defaultParallelism - 1) + 1)
+    sizes = dict(q_ids.select(F.lit("q").alias("s")).unionByName(
+        c_ids.select(F.lit("c").alias("s"))).groupBy("s").count().collect())
+    n_q = max(min(per_side, sizes.get("q", 0)), -(-sizes.get("q", 0) // block_rows), 1)
+    n_c = max(min(per_side, sizes.get("c", 0)), -(-sizes.get("c", 0) // block_rows), 1)
+
+    def rows(vectors, ids, side):
+        present = vectors.filter(F.col("weight") > 0).select(
+            F.col("id").cast("string").alias("id"), "term", "weight")
+        blank = ids.select("id", F.lit(None).cast("string").alias("term"),
+                           F.lit(0.0).alias("weight"))
+        return present.unionByName(blank).withColumn("side", F.lit(side))
+
+    q_rows = rows(queries, q_ids, 0).select(
+        "*", F.pmod(F.xxhash64("id"), F.lit(n_q)).alias("qblock"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_c - 1))).alias("cblock"))
+    c_rows = rows(corpus, c_ids, 1).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(n_q - 1))).alias("qblock"),
+        F.pmod(F.xxhash64("id"), F.lit(n_c)).alias("cblock"))
+    keep = kk + 5
+    scored = (q_rows.unionByName(c_rows).groupBy("qblock", "cblock")
+              .applyInPandas(_block_top(keep, exclude_self),
+                             "qid string, id string, similarity double"))
+    cand = scored.select("qid", "id", reported("similarity").alias("similarity"))
     w = Window.partitionBy("qid").orderBy(F.desc("similarity"), F.asc("id"))
     ranked = cand.select("qid", "id", "similarity", F.row_number().over(w).alias("rank"))
     k_col = k if isinstance(k, Column) else F.lit(int(k))
