@@ -83,21 +83,19 @@ def run_word_count(spark: SparkSession, input_path: str, output_path: str, clean
     """
     started = time.perf_counter()
 
-    def run():
+    def run() -> None:
         lines = read_lines(spark, input_path)
         counts = word_count_clean(lines, lowercase=lowercase) if clean else word_count_raw(lines)
         write_word_counts(counts, output_path)
-        return lines
 
     if split_bytes:
         with split_size(spark, split_bytes):
-            lines = run()
+            run()
     else:
-        lines = run()
+        run()
     seconds = time.perf_counter() - started
     n_bytes = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
         .load(input_path).agg(F.sum("length")).first()[0] or 0
-    del lines
     return {"seconds": seconds, "input_bytes": int(n_bytes),
             "bytes_per_second": n_bytes / seconds if seconds > 0 else None}
 
