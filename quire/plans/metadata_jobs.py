@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import metadata as M
+from quire.session import materialize
 from quire.sources.tables import book_files, spread
 
 
@@ -83,12 +84,13 @@ def metadata_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_metadata_analysis(spark: SparkSession, tables_dir: str, output_dir: str | None = None):
     """Compute the report and the per-year and per-language tables from one scan.
 
-    The narrow metadata table is persisted so the three results reuse one
-    pass of the header regexes; with ``output_dir`` they are written as
-    Parquet under ``summary``, ``books_per_year`` and ``language_distribution``.
-    Returns the three DataFrames.
+    The narrow metadata table is written once below the checkpoint folder,
+    so the three results reuse one pass of the header regexes; with
+    ``output_dir`` they are written as Parquet under ``summary``,
+    ``books_per_year`` and ``language_distribution``.  Returns the three
+    DataFrames.
     """
-    meta = metadata_table(spark, tables_dir).persist()
+    meta = materialize(metadata_table(spark, tables_dir), "metadata")
     results = {
         "summary": M.metadata_summary(meta),
         "books_per_year": M.books_per_year(meta),
