@@ -69,9 +69,11 @@ def normalize_text(text: Column | str) -> Column:
     return F.regexp_replace(F.lower(_col(text)), NOT_LOWER_LETTER, "")
 
 
-def regex_tokens(text: Column | str, pattern: str = WHITESPACE_RUN) -> Column:
-    """Split on a regex and drop empty strings."""
-    return F.array_remove(F.split(_col(text), pattern), "")
+def regex_tokens(text: Column | str, pattern: str = WHITESPACE_RUN,
+                 lowercase: bool = True) -> Column:
+    """Split on a regex and drop empty strings; lowercase first unless told not to."""
+    c = F.lower(_col(text)) if lowercase else _col(text)
+    return F.array_remove(F.split(c, pattern), "")
 
 
 def remove_stop_words(tokens: Column | str, words=ENGLISH_STOP_WORDS) -> Column:
@@ -82,4 +84,5 @@ def remove_stop_words(tokens: Column | str, words=ENGLISH_STOP_WORDS) -> Column:
 
 def body_terms(text: Column | str) -> Column:
     """Ordered normalised terms of a book body, stop words removed, repeats kept."""
-    return remove_stop_words(regex_tokens(normalize_text(strip_boilerplate(text))))
+    return remove_stop_words(regex_tokens(normalize_text(strip_boilerplate(text)),
+                                          lowercase=False))

@@ -141,6 +141,16 @@ def top_ranked(scores: DataFrame, key: str, score: str, k: int) -> DataFrame:
                       F.col(key).alias("author"), F.col(score).alias("degree"))
 
 
+def top_authors(ay: DataFrame, direction: str, k: int = 5,
+                window: int = DEFAULT_WINDOW) -> DataFrame:
+    """(rank, author, degree): the most influential ('out') or most influenced ('in')."""
+    if direction == "out":
+        return top_ranked(out_degree(ay, window), "influencer", "out_degree_count", k)
+    if direction == "in":
+        return top_ranked(in_degree(ay, window), "follower", "in_degree_count", k)
+    raise ValueError("direction must be 'out' or 'in'")
+
+
 def mutual_pairs(ay: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """(author_a, author_b), a < b: authors with edges in both directions.
 

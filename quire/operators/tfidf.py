@@ -67,26 +67,41 @@ def document_frequencies(counts: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ model
 
-def fit_model(counts: DataFrame, n_docs, vocab_size: int = DEFAULT_VOCAB_SIZE,
-              min_df: float = DEFAULT_MIN_DF) -> DataFrame:
-    """(term, term_index, total_count, doc_freq, idf): the fitted vocabulary and IDF.
+def vocabulary(counts: DataFrame, n_docs, vocab_size: int = DEFAULT_VOCAB_SIZE,
+               min_df: float = DEFAULT_MIN_DF) -> DataFrame:
+    """(term, term_index, total_count, doc_freq): the capped vocabulary.
 
     Terms need ``doc_freq >= min_df`` (a fraction of the documents when
     ``min_df < 1``); the ``vocab_size`` terms with the most occurrences are
-    kept, ties to the smaller term.  ``idf = ln((N + 1) / (doc_freq + 1))``.
-    ``n_docs`` is the number of documents, as a number or a scalar Column.
+    kept, ties to the smaller term, and indexed from 0 in that order.  The
+    cut is a per-partition top-k and a merge of at most ``vocab_size`` rows
+    per partition, so the index is numbered over a bounded result.
     """
-    n = n_docs if hasattr(n_docs, "alias") else F.lit(int(n_docs))
+    n = n_docs if isinstance(n_docs, Column) else F.lit(int(n_docs))
     threshold = n * F.lit(float(min_df)) if min_df < 1 else F.lit(float(min_df))
     df = document_frequencies(counts).filter(F.col("doc_freq") >= threshold)
     order = [F.desc("total_count"), F.asc("term")]
-    vocab = df.orderBy(*order).limit(int(vocab_size))
-    return vocab.select(
+    top = df.orderBy(*order).limit(int(vocab_size))
+    return top.select(
         "term",
         (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("term_index"),
-        F.col("total_count").cast("long"), F.col("doc_freq").cast("long"),
-        F.log((n.cast("double") + 1.0) / (F.col("doc_freq").cast("double") + 1.0)).alias("idf"),
-    )
+        F.col("total_count").cast("long"), F.col("doc_freq").cast("long"))
+
+
+def idf_weights(vocab: DataFrame, n_docs) -> DataFrame:
+    """``vocab`` plus ``idf = ln((N + 1) / (doc_freq + 1))``, N counting every document."""
+    n = n_docs if isinstance(n_docs, Column) else F.lit(int(n_docs))
+    return vocab.withColumn(
+        "idf", F.log((n.cast("double") + 1.0) / (F.col("doc_freq").cast("double") + 1.0)))
+
+
+def fit_model(counts: DataFrame, n_docs, vocab_size: int = DEFAULT_VOCAB_SIZE,
+              min_df: float = DEFAULT_MIN_DF) -> DataFrame:
+    """(term, term_index, total_count, doc_freq, idf): the fitted vocabulary and IDF.
+
+    ``n_docs`` is the number of documents, as a number or a scalar Column.
+    """
+    return idf_weights(vocabulary(counts, n_docs, vocab_size, min_df), n_docs)
 
 
 def save_model(model: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -104,16 +119,22 @@ def vocabulary_counts(counts: DataFrame, model: DataFrame) -> DataFrame:
         .select("id", "term", "tf")
 
 
-def tfidf_vectors(counts: DataFrame, model: DataFrame) -> DataFrame:
-    """(id, term, weight): tf * idf per vocabulary term, scaled to unit length per id.
-
-    A document whose raw weights are all zero keeps zero weights.
-    """
-    raw = counts.join(F.broadcast(model.select("term", "idf")), "term").select(
+def tfidf_weights(counts: DataFrame, model: DataFrame) -> DataFrame:
+    """(id, term, w): raw ``tf * idf`` for vocabulary terms (broadcast join on the term)."""
+    return counts.join(F.broadcast(model.select("term", "idf")), "term").select(
         "id", "term", (F.col("tf") * F.col("idf")).alias("w"))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("id")))
-    return raw.select("id", "term", F.when(norm > 0, F.col("w") / norm)
-                      .otherwise(F.lit(0.0)).alias("weight"))
+
+
+def l2_normalize(weights: DataFrame, value: str = "w") -> DataFrame:
+    """(id, term, weight): each id's weights scaled to unit length; all-zero stays zero."""
+    norm = F.sqrt(F.sum(F.col(value) * F.col(value)).over(Window.partitionBy("id")))
+    return weights.select("id", "term", F.when(norm > 0, F.col(value) / norm)
+                          .otherwise(F.lit(0.0)).alias("weight"))
+
+
+def tfidf_vectors(counts: DataFrame, model: DataFrame) -> DataFrame:
+    """(id, term, weight): tf * idf per vocabulary term, scaled to unit length per id."""
+    return l2_normalize(tfidf_weights(counts, model))
 
 
 def corpus_vectors(books: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE,
@@ -143,13 +164,18 @@ def resolve_target(books: DataFrame, target: str) -> str:
     return found[0]
 
 
+def document_vector(vectors: DataFrame, target_id: str) -> DataFrame:
+    """(term, weight) of one document's vector; the filter reaches the scan."""
+    return vectors.filter(F.col("id") == F.lit(target_id)).select("term", "weight")
+
+
 def cosine_to_target(vectors: DataFrame, ids: DataFrame, target_id: str) -> DataFrame:
     """(id, similarity) for every id in ``ids``: dot product with the target's vector.
 
     The target vector has at most ``vocab_size`` terms, so it is broadcast;
     ids that share no weighted term with it score 0.0.
     """
-    target = vectors.filter((F.col("id") == F.lit(target_id)) & (F.col("weight") > 0)) \
+    target = document_vector(vectors, target_id).filter(F.col("weight") > 0) \
         .select("term", F.col("weight").alias("tw"))
     dots = (vectors.filter(F.col("weight") > 0).join(F.broadcast(target), "term")
             .groupBy("id").agg(F.sum(F.col("weight") * F.col("tw")).alias("similarity")))
@@ -253,6 +279,24 @@ def top_k_neighbours(queries: DataFrame, corpus: DataFrame, corpus_ids: DataFram
         "qid", F.col("rank").cast("int"), "id", "similarity")
 
 
+def similar_books(books: DataFrame, target: str, k: int = 5,
+                  vocab_size: int = DEFAULT_VOCAB_SIZE, min_df: float = DEFAULT_MIN_DF):
+    """(rank, id, similarity): the ``k`` books most similar to the one named ``target``.
+
+    ``books`` has ``file_path`` and ``text``; the target is named by file
+    name and must match exactly one book.  Ties go to the smaller path.
+    """
+    target_id = resolve_target(books, target)
+    _, _, vectors = corpus_vectors(books, vocab_size, min_df)
+    ids = books.select(F.col("file_path").alias("id"))
+    sims = cosine_to_target(vectors, ids, target_id).filter(
+        file_name("id") != F.lit(target))
+    order = [F.desc("similarity"), F.asc("id")]
+    return sims.orderBy(*order).limit(int(k)).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "id",
+        "similarity")
+
+
 def keywords(vectors: DataFrame, k: int = 10) -> DataFrame:
     """(id, rank, term, weight): each document's ``k`` heaviest positive terms."""
     w = Window.partitionBy("id").orderBy(F.desc("weight"), F.asc("term"))

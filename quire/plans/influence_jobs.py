@@ -44,11 +44,11 @@ def in_degree(spark: SparkSession, tables_dir: str, window: int = 5) -> DataFram
 
 
 def top_influencers(spark: SparkSession, tables_dir: str, k: int = 5, window: int = 5) -> DataFrame:
-    return I.top_ranked(out_degree(spark, tables_dir, window), "influencer", "out_degree_count", k)
+    return I.top_authors(_author_years(spark, tables_dir), "out", k, window)
 
 
 def top_influenced(spark: SparkSession, tables_dir: str, k: int = 5, window: int = 5) -> DataFrame:
-    return I.top_ranked(in_degree(spark, tables_dir, window), "follower", "in_degree_count", k)
+    return I.top_authors(_author_years(spark, tables_dir), "in", k, window)
 
 
 def mutual_influence_pairs(spark: SparkSession, tables_dir: str, window: int = 5) -> DataFrame:

@@ -85,11 +85,9 @@ def cosine_to_target(spark: SparkSession, tables_dir: str,
 def tfidf_similarity_job(spark: SparkSession, tables_dir: str, target: str = DEFAULT_TARGET,
                          k: int = 5) -> DataFrame:
     """(rank, file_path, file_name, similarity): the ``k`` books most like ``target``."""
-    sims = cosine_to_target(spark, tables_dir, target).filter(F.col("file_name") != target)
-    order = [F.desc("similarity"), F.asc("file_path")]
-    top = sims.orderBy(*order).limit(int(k))
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "file_path", "file_name", "similarity")
+    top = T.similar_books(_books(spark, tables_dir), target, k)
+    return top.select("rank", F.col("id").alias("file_path"), file_name("id").alias("file_name"),
+                      "similarity")
 
 
 def book_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
