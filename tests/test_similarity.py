@@ -91,3 +91,9 @@ def test_language_classifier_accuracy(spark, sf001):
     result = ml_jobs.run_language_classifier(spark, sf001)
     assert result["labelled_accuracy"] >= 0.95
     assert result["held_out_accuracy"] is None or result["held_out_accuracy"] >= 0.95
+
+
+def test_ambiguous_target_fails(spark, odd):
+    # The odd tables hold 29.txt both under /corpus/books and /corpus/archive.
+    with pytest.raises(ValueError, match="29.txt"):
+        similarity_jobs.cosine_to_target(spark, odd, target="29.txt")
