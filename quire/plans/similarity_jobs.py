@@ -191,6 +191,13 @@ def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return req.filter(F.col("reason").isNotNull()).select("request_id", "reason")
 
 
+def run_similar_books_batch(spark: SparkSession, tables_dir: str, answers_path: str,
+                            rejected_path: str) -> None:
+    """Answer every request and write the answers and the rejected requests with reasons."""
+    similar_books_batch(spark, tables_dir).write.mode("errorifexists").parquet(answers_path)
+    rejected_requests(spark, tables_dir).write.mode("errorifexists").parquet(rejected_path)
+
+
 def new_book_vectors(arrivals: DataFrame, model: DataFrame) -> DataFrame:
     """(id=arrival_id, term, weight): unit vectors of delivered books under a fitted model."""
     puts = (arrivals.filter((normalized_action() == "put") & F.col("text").isNotNull())

@@ -74,3 +74,23 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = fs.globStatus(path)
     return [] if found is None else [str(st.getPath().toString()) for st in found]
+
+
+def empty_files(spark: SparkSession, root: str, suffix: str) -> list[str]:
+    """Zero-length files below ``root`` whose names end in ``suffix``, as qualified URIs.
+
+    Spark's file scans skip empty files, so they are found from a recursive
+    listing of the root's Hadoop file system (the same listing Spark makes
+    to plan a scan); only the empty ones are returned.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    it = fs.listFiles(path, True)
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if st.getLen() == 0 and name.endswith(suffix) and not name.startswith((".", "_")):
+            found.append(str(st.getPath().toUri().toString()))
+    return found

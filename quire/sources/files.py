@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.header import file_name
+from quire.session import empty_files
 
 MAX_PARTITION_BYTES = "spark.sql.files.maxPartitionBytes"
 
@@ -77,26 +78,19 @@ def read_corpus(spark: SparkSession, root: str, suffix: str = ".txt",
 
     Columns: ``file_path`` (the path below ``root``, starting with '/'),
     ``file_name`` and ``text`` (the whole file, unchanged).  Spark's whole-file
-    text reader skips empty files, so they are added back from the file
-    listing, which Spark already holds on the driver for planning.  Texts are
-    never shuffled.
+    text reader skips empty files, so they are added back from a listing of
+    the file system that keeps only zero-length files.  Texts are never
+    shuffled.
     """
     glob = f"*{suffix}"
     texts = spark.read.text(root, wholetext=True, recursiveFileLookup=True,
                             pathGlobFilter=glob)
     texts = texts.select(_normalize_uri(F.col("_metadata.file_path")).alias("uri"),
                          F.col("value").alias("text"))
-    # Empty files: listed by the file index but skipped by every file scan.
-    # Both sides below are listings (binaryFile with its content pruned never
-    # opens a file), and only narrow path rows are compared.
-    listed = spark.createDataFrame([(p,) for p in spark.read.text(
-        root, recursiveFileLookup=True, pathGlobFilter=glob).inputFiles()], "uri string")
-    non_empty = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .option("pathGlobFilter", glob).load(root).select(F.col("path").alias("uri")))
-    empties = (listed.select(_normalize_uri(F.col("uri")).alias("uri"))
-               .join(non_empty.select(_normalize_uri(F.col("uri")).alias("uri")), "uri",
-                     "left_anti")
-               .select("uri", F.lit("").alias("text")))
+    # Empty files are skipped by every file scan; the listing names them.
+    empty = [(u,) for u in empty_files(spark, root, suffix)]
+    empties = (spark.createDataFrame(empty, "uri string")
+               .select(_normalize_uri(F.col("uri")).alias("uri"), F.lit("").alias("text")))
     # The file path is what follows the root's path part inside the full URI.
     root_path = _root_path(root)
     start = F.locate(root_path, F.col("uri")) + F.lit(len(root_path))
