@@ -31,6 +31,11 @@ def corpus_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.corpus_validation(_books(spark, tables_dir))
 
 
+def quarantined_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(arrival_id, file_path, reason) of every delivery the upsert rejects."""
+    return C.quarantined_deliveries(book_arrivals(spark, tables_dir))
+
+
 def corpus_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.corpus_upsert(book_files(spark, tables_dir), book_arrivals(spark, tables_dir))
 
@@ -114,3 +119,14 @@ SELECT b.file_path, b.text = '' AS is_empty, m.title <> '' AS has_title,
        b.text <> '' AND contains(b.text, '*** START OF') AS usable
 FROM book_files b JOIN meta m USING (file_path)
 """
+
+QUARANTINED_DELIVERIES_SQL = """
+SELECT DISTINCT arrival_id, file_path,
+       CASE WHEN action IS NULL THEN 'missing action'
+            WHEN lower(trim(action)) NOT IN ('put', 'delete') THEN 'unknown action'
+            WHEN modified_at IS NULL THEN 'missing modified_at'
+            ELSE 'put without text' END AS reason
+FROM book_arrivals
+WHERE action IS NULL OR lower(trim(action)) NOT IN ('put', 'delete') OR modified_at IS NULL
+   OR (lower(trim(action)) = 'put' AND text IS NULL)
+"""

@@ -410,3 +410,15 @@ SELECT CAST(a AS BIGINT) AS arrival_id, rank::INTEGER AS rank, file_path, sim AS
         LEFT JOIN pos ON pos.a = arrivals.a AND pos.file_path = b.file_path))
 WHERE rank <= 5
 """
+
+REJECTED_REQUESTS_SQL = """
+WITH names AS (SELECT regexp_extract(file_path, '[^/]*$') AS target_name, count(*) AS n_named
+               FROM book_files GROUP BY 1)
+SELECT r.request_id,
+       CASE WHEN r.target_name IS NULL THEN 'null'
+            WHEN n.n_named IS NULL THEN 'unknown'
+            WHEN n.n_named > 1 THEN 'ambiguous'
+            ELSE 'bad k' END AS reason
+FROM similarity_requests r LEFT JOIN names n USING (target_name)
+WHERE r.target_name IS NULL OR n.n_named IS NULL OR n.n_named > 1 OR coalesce(r.k, 5) < 1
+"""
