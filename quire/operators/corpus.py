@@ -9,7 +9,7 @@ path after partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.header import (
@@ -22,6 +22,7 @@ from quire.functions.header import (
     release_year,
 )
 from quire.functions.text import END_MARKER, START_MARKER, body_terms
+from quire.session import materialize
 
 
 def text_digest(text_col: str = "text"):
@@ -49,11 +50,15 @@ def exact_duplicate_books(books: DataFrame) -> DataFrame:
     Only (path, digest) pairs are shuffled; group_path is the smallest path
     of the group in code-point order.
     """
-    keyed = books.filter(F.col("text") != "").select("file_path", text_digest().alias("digest"))
-    group = Window.partitionBy("digest")
-    return (keyed.select("file_path", F.min("file_path").over(group).alias("group_path"),
-                         F.count(F.lit(1)).over(group).alias("copies"))
-            .filter(F.col("copies") >= 2))
+    keyed = materialize(
+        books.filter(F.col("text") != "").select("file_path", text_digest().alias("digest")),
+        "digests")
+    # Group sizes by a partial aggregate, not a window: a text copied a
+    # million times must not land in one task.
+    groups = (keyed.groupBy("digest")
+              .agg(F.min("file_path").alias("group_path"), F.count(F.lit(1)).alias("copies"))
+              .filter(F.col("copies") >= 2))
+    return keyed.join(groups, "digest").select("file_path", "group_path", "copies")
 
 
 def file_name_collisions(books: DataFrame) -> DataFrame:
@@ -69,8 +74,9 @@ def corpus_validation(books: DataFrame) -> DataFrame:
     """One row of checks per book file; ``usable`` means non-empty with a start marker.
 
     Header flags, marker checks and the digest come from one projection of
-    the scan; repeated names and texts are then counted with windows over
-    those narrow rows, so no text leaves its scan task.
+    the scan, written once as a narrow table; repeated names and texts are
+    then counted by partial aggregates joined back, so no text leaves its
+    scan task and a hot name or text is combined before any shuffle.
     """
     text = F.col("text")
     checks = books.select(
@@ -86,15 +92,15 @@ def corpus_validation(books: DataFrame) -> DataFrame:
         text.contains(START_MARKER).alias("has_start"),
         text.contains(END_MARKER).alias("has_end"),
     )
-    by_name = Window.partitionBy("file_name")
-    by_text = Window.partitionBy("digest")
-    return checks.select(
+    checks = materialize(checks, "validation")
+    names = checks.groupBy("file_name").agg((F.count(F.lit(1)) > 1).alias("name_repeated"))
+    texts = checks.groupBy("digest").agg((F.count(F.lit(1)) > 1).alias("text_repeated"))
+    return checks.join(names, "file_name").join(texts, "digest").select(
         "file_path", "is_empty", "has_title", "has_author",
         (F.col("date_str") != "").alias("has_date"),
         release_year("date_str").isNotNull().alias("has_year"),
         "has_language", "has_encoding", "has_start", "has_end",
-        (F.count(F.lit(1)).over(by_name) > 1).alias("name_repeated"),
-        (F.count(F.lit(1)).over(by_text) > 1).alias("text_repeated"),
+        "name_repeated", "text_repeated",
         (~F.col("is_empty") & F.col("has_start")).alias("usable"),
     )
 

@@ -275,12 +275,12 @@ def influence_components(ay: DataFrame, window: int = DEFAULT_WINDOW,
     keyed = everyone.select("author", F.coalesce(
         F.concat(F.lit("y"), F.col("label").cast("string")),
         F.concat(F.lit("a"), F.col("author"))).alias("key"))
-    by_comp = Window.partitionBy("key")
-    return keyed.select(
-        "author",
-        F.min("author").over(by_comp).alias("component"),
-        F.count(F.lit(1)).over(by_comp).alias("component_size"),
-    )
+    # Name and size per component by a partial aggregate joined back (one
+    # component usually holds most authors, so no window over it).
+    keyed = _cut(keyed, "components")
+    sizes = keyed.groupBy("key").agg(F.min("author").alias("component"),
+                                     F.count(F.lit(1)).alias("component_size"))
+    return keyed.join(sizes, "key").select("author", "component", "component_size")
 
 
 def author_pagerank(ay: DataFrame, window: int = DEFAULT_WINDOW, damping: float = 0.85,
