@@ -134,5 +134,6 @@ def test_streaming_word_count_survives_restart(spark, sf001):
         _landing(spark, stage, landing)
         S.running_word_counts(S.read_stream(spark, landing, lines.schema), out, ck) \
             .awaitTermination()
-    assert_same_rows(S.state.latest_snapshot(spark, out, S.COUNTS_SCHEMA),
+    assert_same_rows(S.latest_values(spark, out, S.COUNTS_SCHEMA, ["word"]),
                      duck(sf001, wordcount_jobs.WORD_COUNT_CLEAN_SQL))
+    assert len(S.state.committed(spark, out)) == 4
