@@ -65,7 +65,7 @@ def run_corpus_validation(spark: SparkSession, tables_dir: str, quarantine_path:
     return checks
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------- the same results in DuckDB SQL
 
 EXACT_DUPLICATE_BOOKS_SQL = """
 SELECT file_path, min(file_path) OVER w AS group_path, count(*) OVER w AS copies

@@ -95,7 +95,7 @@ def run_author_influence(spark: SparkSession, tables_dir: str, k: int = 5, windo
     return {"author_year_pairs": pairs, "ranking": ranking}
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------- the same results in DuckDB SQL
 
 _AY = f"""WITH meta AS ({BOOK_METADATA_SQL}),
 ay AS (SELECT DISTINCT author, release_year AS year FROM meta

@@ -107,7 +107,7 @@ def run_metadata_export(spark: SparkSession, tables_dir: str, output_path: str)
     book_metadata_export(spark, tables_dir).write.mode("errorifexists").parquet(output_path)
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------- the same results in DuckDB SQL
 
 # DuckDB's regex engine differs from Java's: '.' and '\s' are spelled out so
 # that they mean what Java means ('.' stops at CR, LF, U+0085, U+2028, U+2029;

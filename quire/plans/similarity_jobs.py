@@ -221,7 +221,7 @@ def similar_books_for_arrivals(spark: SparkSession, tables_dir: str, k: int = 5)
                       F.col("id").alias("file_path"), "similarity")
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------- the same results in DuckDB SQL
 
 _STOP = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
 

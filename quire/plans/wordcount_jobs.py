@@ -115,7 +115,7 @@ def run_benchmark_word_count(spark: SparkSession, tables_dir: str, output_path:
                                   .filter(F.col("file_path") == F.lit(path))).first()[0]}
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------- the same results in DuckDB SQL
 
 # Java's \s is [ \t\n\x0B\f\r]; the word-count delimiters are [ \t\n\r\f].
 _CLEAN = r"regexp_replace(text, '[^a-zA-Z0-9 \t\n\x0B\f\r]', '', 'g')"
