@@ -102,3 +102,10 @@ def test_edges_plan_is_an_equi_join(spark, sf001):
     plan = influence_jobs.influence_edges(spark, sf001)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_degree_sums_agree(spark, sf001):
+    from pyspark.sql import functions as F
+    out_sum = influence_jobs.out_degree(spark, sf001).agg(F.sum("out_degree_count")).first()[0]
+    in_sum = influence_jobs.in_degree(spark, sf001).agg(F.sum("in_degree_count")).first()[0]
+    assert out_sum == in_sum

@@ -97,3 +97,10 @@ def test_ambiguous_target_fails(spark, odd):
     # The odd tables hold 29.txt both under /corpus/books and /corpus/archive.
     with pytest.raises(ValueError, match="29.txt"):
         similarity_jobs.cosine_to_target(spark, odd, target="29.txt")
+
+
+def test_vectors_have_unit_length(spark, sf001):
+    lengths = similarity_jobs.tfidf_vectors(spark, sf001).groupBy("file_path").agg(
+        F.sum(F.col("weight") * F.col("weight")).alias("sq")).collect()
+    for r in lengths:
+        assert r.sq == pytest.approx(1.0, abs=1e-6) or r.sq == pytest.approx(0.0, abs=1e-12)

@@ -137,3 +137,20 @@ def test_streaming_word_count_survives_restart(spark, sf001):
     assert_same_rows(S.latest_values(spark, out, S.COUNTS_SCHEMA, ["word"]),
                      duck(sf001, wordcount_jobs.WORD_COUNT_CLEAN_SQL))
     assert len(S.state.committed(spark, out)) == 4
+
+
+def test_compaction_keeps_the_table(spark, odd):
+    work = tempfile.mkdtemp(prefix="quire-compact-")
+    arrivals = spark.read.parquet(os.path.join(odd, "book_arrivals.parquet"))
+    files = spark.read.parquet(os.path.join(odd, "book_files.parquet"))
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    _landing(spark, _split_into_files(arrivals, os.path.join(work, "chunks"), 2, "arrival_id"),
+             landing)
+    roots = [os.path.join(work, n) for n in ("log", "winners", "langs", "quarantine", "ck")]
+    S.corpus_upserts(S.read_stream(spark, landing, arrivals.schema), files, *roots) \
+        .awaitTermination()
+    from quire.sources.tables import read_current
+    S.compact_corpus(spark, files, roots[0], os.path.join(work, "table"))
+    assert_same_rows(read_current(spark, os.path.join(work, "table")),
+                     duck(odd, corpus_jobs.CORPUS_UPSERT_SQL))
