@@ -1,0 +1 @@
+"""Structured Streaming jobs with exactly-once, append-only outputs."""
