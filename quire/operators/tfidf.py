@@ -184,7 +184,11 @@ def cosine_to_target(vectors: DataFrame, ids: DataFrame, target_id: str) -> Data
 
 
 def _block_top(k_keep: int, exclude_self: bool):
-    """Task body: dense product of one (query block, corpus block) pair, top rows kept."""
+    """Task body: dense product of one (query block, corpus block) pair, top rows kept.
+
+    Each query keeps ``k_keep`` candidates, or its own ``qk + 5`` when the
+    rows carry a per-query ``qk``.
+    """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         side = pdf["side"].to_numpy()
@@ -209,12 +213,19 @@ def _block_top(k_keep: int, exclude_self: bool):
         sims = qm @ cm.T
         if exclude_self:
             sims[np.equal.outer(q_ids, c_ids)] = -np.inf
-        keep = min(k_keep, len(c_ids))
+        if "qk" in q.columns and q["qk"].notna().any():
+            per_query = (q.groupby(q_pos)["qk"].max().reindex(range(len(q_ids)))
+                         .fillna(0).to_numpy(dtype=np.int64) + 5)
+        else:
+            per_query = np.full(len(q_ids), k_keep, dtype=np.int64)
+        per_query = np.minimum(per_query, len(c_ids))
+        keep = int(per_query.max()) if len(per_query) else 0
         # Columns are in id order, so a stable sort on -similarity breaks
         # ties by the smaller id.
         top = np.argsort(-sims, axis=1, kind="stable")[:, :keep]
-        rows = np.repeat(np.arange(len(q_ids)), keep)
-        cols = top.ravel()
+        wanted = np.arange(keep)[None, :] < per_query[:, None]
+        rows = np.broadcast_to(np.arange(len(q_ids))[:, None], top.shape)[wanted]
+        cols = top[wanted]
         vals = sims[rows, cols]
         ok = np.isfinite(vals)
         return pd.DataFrame({"qid": q_ids[rows[ok]], "id": c_ids[cols[ok]],
@@ -224,14 +235,16 @@ def _block_top(k_keep: int, exclude_self: bool):
 
 
 def top_k_neighbours(queries: DataFrame, corpus: DataFrame, corpus_ids: DataFrame, k,
-                     exclude_self: bool = True, max_k=None, block_rows: int = 256) -> DataFrame:
+                     exclude_self: bool = True, max_k=None, block_rows: int = 256,
+                     query_k: DataFrame | None = None) -> DataFrame:
     """(qid, rank, id, similarity): each query's ``k`` corpus ids of highest dot product.
 
     ``queries`` and ``corpus`` are long-form unit vectors ``(id, term,
     weight)``; every id of ``corpus_ids`` is a candidate (ids without terms
     score 0), and queries without terms still get ``k`` neighbours.  Ties go
-    to the smaller id.  ``k`` may be a Column (per-query ``k``) bounded by
-    ``max_k``.
+    to the smaller id.  With ``query_k`` (rows ``id, k``) each query gets its
+    own ``k``, and a large ``k`` costs only its own query; ``k`` is then
+    ignored.
 
     This is a blocked sparse-dense matrix product.  Queries and corpus are
     hash-partitioned into blocks of about ``block_rows`` ids; Spark shuffles
@@ -241,8 +254,8 @@ def top_k_neighbours(queries: DataFrame, corpus: DataFrame, corpus_ids: DataFram
     at the rounding precision).  A final window ranks the kept candidates.
     A block's size is bounded by ``block_rows`` times the vocabulary cap.
     """
-    kk = int(max_k if max_k is not None else k)
     spark = queries.sparkSession
+    kk = int(max_k if max_k is not None else k) if query_k is None else 1
     if kk < 1:
         return spark.createDataFrame([], "qid string, rank int, id string, similarity double")
     q_ids = queries.select(F.col("id").cast("string").alias("id")).distinct()
@@ -261,10 +274,18 @@ def top_k_neighbours(queries: DataFrame, corpus: DataFrame, corpus_ids: DataFram
                            F.lit(0.0).alias("weight"))
         return present.unionByName(blank).withColumn("side", F.lit(side))
 
-    q_rows = rows(queries, q_ids, 0).select(
+    q_side = rows(queries, q_ids, 0)
+    if query_k is not None:
+        ks = query_k.select(F.col("id").cast("string").alias("id"),
+                            F.col("k").cast("long").alias("qk"))
+        q_side = q_side.join(ks, "id", "left")
+    else:
+        q_side = q_side.withColumn("qk", F.lit(None).cast("long"))
+    c_side = rows(corpus, c_ids, 1).withColumn("qk", F.lit(None).cast("long"))
+    q_rows = q_side.select(
         "*", F.pmod(F.xxhash64("id"), F.lit(n_q)).alias("qblock"),
         F.explode(F.sequence(F.lit(0), F.lit(n_c - 1))).alias("cblock"))
-    c_rows = rows(corpus, c_ids, 1).select(
+    c_rows = c_side.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(n_q - 1))).alias("qblock"),
         F.pmod(F.xxhash64("id"), F.lit(n_c)).alias("cblock"))
     keep = kk + 5
@@ -274,6 +295,10 @@ def top_k_neighbours(queries: DataFrame, corpus: DataFrame, corpus_ids: DataFram
     cand = scored.select("qid", "id", reported("similarity").alias("similarity"))
     w = Window.partitionBy("qid").orderBy(F.desc("similarity"), F.asc("id"))
     ranked = cand.select("qid", "id", "similarity", F.row_number().over(w).alias("rank"))
+    if query_k is not None:
+        ks = query_k.select(F.col("id").cast("string").alias("qid"), F.col("k").alias("qk"))
+        return ranked.join(ks, "qid").filter(F.col("rank") <= F.col("qk")).select(
+            "qid", F.col("rank").cast("int"), "id", "similarity")
     k_col = k if isinstance(k, Column) else F.lit(int(k))
     return ranked.filter(F.col("rank") <= k_col).select(
         "qid", F.col("rank").cast("int"), "id", "similarity")

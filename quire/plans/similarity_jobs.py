@@ -168,16 +168,13 @@ def similar_books_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     books = _books(spark, tables_dir)
     requests = _valid_requests(books, similarity_requests(spark, tables_dir))
     valid = requests.filter(F.col("reason").isNull())
-    max_k = valid.agg(F.max("k")).first()[0]
-    if max_k is None:
-        return spark.createDataFrame(
-            [], "request_id long, rank int, file_path string, file_name string, similarity double")
     _, _, vectors = T.corpus_vectors(books)
-    targets = valid.select(F.col("target_path").alias("id")).distinct()
-    target_vecs = vectors.join(targets, "id", "left_semi")
-    # The fill list for short rankings holds at most 2 * max_k + 1 ids and
-    # never more than the corpus has, so no count of the books is needed.
-    top = T.top_k_neighbours(target_vecs, vectors, _ids(books), int(max_k), exclude_self=True)
+    # Each distinct target is scored once, keeping as many neighbours as its
+    # largest request asks for; a request for a huge k costs only its target.
+    target_k = valid.groupBy(F.col("target_path").alias("id")).agg(F.max("k").alias("k"))
+    target_vecs = vectors.join(target_k.select("id"), "id", "left_semi")
+    top = T.top_k_neighbours(target_vecs, vectors, _ids(books), None, exclude_self=True,
+                             query_k=target_k)
     answered = valid.select("request_id", F.col("target_path").alias("qid"), "k") \
         .join(top, "qid").filter(F.col("rank") <= F.col("k"))
     return answered.select("request_id", "rank", F.col("id").alias("file_path"),
