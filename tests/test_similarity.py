@@ -104,3 +104,19 @@ def test_vectors_have_unit_length(spark, sf001):
         F.sum(F.col("weight") * F.col("weight")).alias("sq")).collect()
     for r in lengths:
         assert r.sq == pytest.approx(1.0, abs=1e-6) or r.sq == pytest.approx(0.0, abs=1e-12)
+
+
+def test_batch_without_answerable_requests(spark, odd, tmp_path):
+    import shutil
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    shutil.copy(f"{odd}/book_files.parquet", folder / "book_files.parquet")
+    # Made-up requests for the test: unknown names and a bad k only.
+    spark.createDataFrame([(1, "no-such-book.txt", 5), (2, None, 3), (3, "10.txt", 0)],
+                          "request_id long, target_name string, k int") \
+        .withColumn("requested_at", F.current_timestamp()) \
+        .coalesce(1).write.parquet(str(folder / "similarity_requests.parquet"))
+    assert similarity_jobs.similar_books_batch(spark, str(folder)).count() == 0
+    reasons = {r.request_id: r.reason
+               for r in similarity_jobs.rejected_requests(spark, str(folder)).collect()}
+    assert reasons == {1: "unknown", 2: "null", 3: "bad k"}
