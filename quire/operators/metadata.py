@@ -22,9 +22,6 @@ from quire.functions.header import (
     release_year,
 )
 
-METADATA_FIELDS = ("title", "author", "release_date", "language", "encoding")
-
-
 def book_metadata(books: DataFrame, path_col: str = "file_path",
                   text_col: str = "text") -> DataFrame:
     """One row per book: file_path, file_name, title, author, release_date_str,

@@ -73,3 +73,15 @@ def test_validation_quarantine(spark, odd):
     checks = corpus_jobs.run_corpus_validation(spark, odd, out)
     bad = {r.file_path for r in checks.filter(~F.col("usable")).collect()}
     assert {r.file_path for r in spark.read.parquet(out).collect()} == bad
+
+
+def test_benchmark_book_job_reports_throughput(spark, sf001):
+    out = os.path.join(tempfile.mkdtemp(prefix="quire-bench-"), "counts")
+    report = wordcount_jobs.run_benchmark_word_count(spark, sf001, out)
+    assert report["seconds"] > 0 and report["input_bytes"] > 0
+    assert report["bytes_per_second"] == pytest.approx(report["input_bytes"] / report["seconds"])
+    written = [r.value for r in spark.read.text(out).collect()]
+    got = {w.split("\t")[0]: int(w.split("\t")[1]) for w in written}
+    expected = {r[0]: r[1] for r in duck(sf001, wordcount_jobs.BENCHMARK_BOOK_WORD_COUNT_SQL)}
+    assert got == expected
+    assert sum(got.values()) == report["tokens"]
