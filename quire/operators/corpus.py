@@ -61,6 +61,25 @@ def exact_duplicate_books(books: DataFrame) -> DataFrame:
     return keyed.join(groups, "digest").select("file_path", "group_path", "copies")
 
 
+def title_duplicates(books: DataFrame) -> DataFrame:
+    """(title_key, n_books, n_texts, paths): titles shared by books whose texts differ.
+
+    The key is the header title lower-cased with whitespace runs folded to
+    one space; only non-empty titles count.  Groups need at least two
+    different texts (by digest), so pure copies are left to
+    ``exact_duplicate_books``.  Counts are partial aggregates; ``paths`` is
+    the sorted list of the group's file paths.
+    """
+    rows = books.select(
+        "file_path", F.lower(F.regexp_replace(extract_title("text"), r"\s+", " ")).alias("title_key"),
+        text_digest().alias("digest"))
+    return (rows.filter(F.col("title_key") != "").groupBy("title_key")
+            .agg(F.count(F.lit(1)).alias("n_books"),
+                 F.count_distinct("digest").alias("n_texts"),
+                 F.sort_array(F.collect_list("file_path")).alias("paths"))
+            .filter(F.col("n_texts") >= 2))
+
+
 def file_name_collisions(books: DataFrame) -> DataFrame:
     """(file_name, n_paths, paths) for each file name held by two or more paths."""
     return (books.select(file_name("file_path").alias("file_name"), "file_path")

@@ -27,6 +27,10 @@ def file_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.file_name_collisions(book_files(spark, tables_dir).select("file_path"))
 
 
+def title_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.title_duplicates(book_files(spark, tables_dir).select("file_path", "text"))
+
+
 def corpus_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.corpus_validation(_books(spark, tables_dir))
 
@@ -130,3 +134,13 @@ FROM book_arrivals
 WHERE action IS NULL OR lower(trim(action)) NOT IN ('put', 'delete') OR modified_at IS NULL
    OR (lower(trim(action)) = 'put' AND text IS NULL)
 """
+
+TITLE_DUPLICATES_SQL = f"""
+WITH meta AS ({BOOK_METADATA_SQL}),
+k AS (SELECT m.file_path, b.text,
+             lower(regexp_replace(m.title, '[ \t\n\x0B\f\r]+', ' ', 'g')) AS title_key
+      FROM meta m JOIN book_files b USING (file_path) WHERE m.title <> '')
+SELECT title_key, count(*)::BIGINT AS n_books, count(DISTINCT text)::BIGINT AS n_texts,
+       list_sort(list(file_path)) AS paths
+FROM k GROUP BY title_key HAVING count(DISTINCT text) >= 2
+"""
