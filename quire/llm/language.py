@@ -167,7 +167,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """A model from the labelled documents outside the held-out fold; reads text and lang."""
-    return fit_languages(bounded_sample(docs.filter(~held_out()), "lang", SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS))
+    labels = docs.select("doc_id", "lang").filter(~held_out())
+    return fit_languages(bounded_sample(docs, labels, "lang", SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS))
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:

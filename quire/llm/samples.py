@@ -13,22 +13,24 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % FOLDS == 0
 
 
-def bounded_sample(labelled: DataFrame, label: str, per_label: int, characters: int) -> list[tuple[str, object]]:
-    """At most ``per_label`` (text, label) pairs of each label, by the smallest hash of doc_id.
-
-    Each text is cut to its first ``characters`` characters, so the sample's
-    size is bounded whatever the table holds.  Rows without label or text are
-    passed over.
+def bounded_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int,
+                   characters: int) -> list[tuple[str, object]]:
+    """(text, label) pairs of at most ``per_label`` documents of each label.
+
+    ``labels`` has doc_id and the label; those with the smallest hash of doc_id
+    are taken.  Each text is cut to its first ``characters`` characters, so the
+    sample is bounded whatever the tables hold, and only its few ids are sent
+    to the scan of ``docs``.  Rows without a label or text are passed over.
     """
-    rows = labelled.filter(F.col(label).isNotNull() & F.col("text").isNotNull())
-    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
-    order = F.xxhash64("doc_id", F.lit(17))
+    rows = labels.select("doc_id", F.col(label).alias("label")).filter("label IS NOT NULL")
     share = F.lit(1.0)
-    for value, n in counts.items():
+    for value, n in rows.groupBy("label").count().collect():
         if n > 4 * per_label:
-            share = F.when(F.col(label) == F.lit(value), F.lit(2.0 * per_label / n)).otherwise(share)
-    few = (rows.withColumn("order", order).filter(F.col("order") / 2.0**64 + 0.5 <= share)
-           .select("doc_id", F.substring("text", 1, characters).alias("text"), F.col(label).alias("label"), "order"))
-    picked = Window.partitionBy("label").orderBy("order", "doc_id")
-    return [(r.text, r.label) for r in few.withColumn("rank", F.row_number().over(picked))
-            .filter(F.col("rank") <= per_label).orderBy("label", "rank").collect()]
+            share = F.when(F.col("label") == F.lit(value), F.lit(2.0 * per_label / n)).otherwise(share)
+    few = (rows.withColumn("order", F.xxhash64("doc_id", F.lit(17)))
+           .filter(F.col("order") / 2.0**64 + 0.5 <= share))
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("order", "doc_id"))
+    picked = few.withColumn("rank", rank).filter(F.col("rank") <= per_label)
+    found = (docs.filter("text IS NOT NULL").select("doc_id", F.substring("text", 1, characters).alias("text"))
+             .join(F.broadcast(picked), "doc_id").orderBy("label", "rank", "text"))
+    return [(r.text, r.label) for r in found.collect()]

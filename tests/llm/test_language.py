@@ -62,7 +62,7 @@ def test_without_labels_all_is_undetermined(make_docs):
 
 def test_sample_is_bounded(make_docs):
     docs = make_docs([(i, "x" * 50, "en" if i % 9 else None) for i in range(900)] + [(1000, "y", "de")])
-    sample = bounded_sample(docs, "lang", 20, 10)
+    sample = bounded_sample(docs, docs, "lang", 20, 10)
     assert sorted(map(len, {t for t, _ in sample})) == [1, 10]
     assert 10 <= sum(l == "en" for _, l in sample) <= 20 and sum(l == "de" for _, l in sample) == 1
 
