@@ -23,6 +23,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,6 +34,7 @@ from quire.llm.token_counts import byte_alphabet
 from quire.session import materialize
 
 TABLE_WORDS = 300_000
+GATHERED_WORDS = 300_000
 
 
 def _words(texts: pa.Array, spec: TokenizerSpec) -> tuple[list[bytes], list[int], dict[int, int]]:
@@ -49,27 +51,60 @@ def _tokenizer(text: str) -> Tokenizer:
     return Tokenizer.from_str(text)
 
 
+@functools.lru_cache(maxsize=2)
+def _ranked(text: str) -> tiktoken.Encoding | None:
+    """The same encoder driven by ranks, which is several times faster; None if the file's
+    merges can't be told from its ids (every token must encode to itself, ids in merge order)."""
+    model = json.loads(text)["model"]
+    ids = model["vocab"]
+    ordered = all(ids[m if isinstance(m, str) else "".join(m)] == 256 + i for i, m in enumerate(model["merges"]))
+    if not ordered or any(len(_tokenizer(text).model.tokenize(token)) != 1 for token in ids):
+        return None
+    back = {c: b for b, c in enumerate(byte_alphabet())}
+    return tiktoken.Encoding("words", pat_str="[^\x00]+|\x00", special_tokens={},
+                             mergeable_ranks={bytes(back[c] for c in token): i for token, i in ids.items()})
+
+
 def encode_words(words: list[bytes], spec: TokenizerSpec) -> list[list[int]]:
     """Ids of words that are ordinary text."""
-    model, letters = _tokenizer(spec.text).model, byte_alphabet()
-    table = {b: letters[b] for b in range(256)}
-    return [[t.id for t in model.tokenize(w.decode("latin-1").translate(table))] for w in words]
+    ranked = _ranked(spec.text)
+    if not words:
+        return []
+    if ranked is None or any(b"\x00" in w for w in words):
+        model, letters = _tokenizer(spec.text).model, dict(enumerate(byte_alphabet()))
+        return [[t.id for t in model.tokenize(w.decode("latin-1").translate(letters))] for w in words]
+    end = ranked.encode_single_token(b"\x00")
+    out: list[list[int]] = [[]]
+    for i in ranked.encode_ordinary(b"\x00".join(words).decode()):
+        if i == end:
+            out.append([])
+        else:
+            out[-1].append(i)
+    return out
 
 
 def distinct_words(docs: DataFrame, spec) -> DataFrame:
     """word (binary) and n, its number of occurrences in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=16 << 20):
+        counts: Counter = Counter()
+        for part in slices(batches):
             words, _, specials = _words(part.column("text"), spec.value)
-            counts = Counter(words)
+            counts.update(words)
             counts.subtract(words[i] for i in specials)
-            yield pa.record_batch({"word": pa.array(list(counts), pa.binary()),
-                                   "n": pa.array(list(counts.values()), pa.int64())})
+            if len(counts) > GATHERED_WORDS:
+                yield _counted(counts)
+                counts = Counter()
+        yield _counted(counts)
 
     return (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "word binary, n bigint")
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def _counted(counts: Counter) -> pa.RecordBatch:
+    return pa.record_batch({"word": pa.array(list(counts), pa.binary()),
+                            "n": pa.array(list(counts.values()), pa.int64())})
+
+
 def word_table(docs: DataFrame, spec, table_words: int = TABLE_WORDS) -> dict[bytes, list[int]]:
     """Ids of the most frequent words: all with more than the lowest number of
     occurrences that keeps the table within ``table_words``."""
