@@ -21,7 +21,9 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quire.llm.pretokens import TokenizerSpec, pieces
-from quire.llm.texts import slices, utf8
+from quire.llm.texts import slices, span_hashes, utf8
 from quire.llm.token_counts import byte_alphabet
 from quire.session import materialize
 
@@ -37,13 +39,46 @@ TABLE_WORDS = 300_000
 GATHERED_WORDS = 300_000
 
 
-def _words(texts: pa.Array, spec: TokenizerSpec) -> tuple[list[bytes], list[int], dict[int, int]]:
-    """All words of the texts in order, the offsets of each text, and special tokens."""
+class _Split(NamedTuple):
+    """The distinct words of some texts and, for every place, the number of the word that stands there."""
+
+    words: list[bytes]
+    which: np.ndarray
+    offsets: np.ndarray
+    specials: dict[int, int]
+    data: np.ndarray
+
+
+def _split(texts: pa.Array, spec: TokenizerSpec, by_hash: bool = True) -> _Split:
+    """Words are told apart by a 64-bit hash or, without ``by_hash``, by their bytes."""
     data, offsets = utf8(texts)
     starts, owned, specials = pieces(data, offsets, spec)
+    ends = np.append(starts[1:], len(data))
     raw = data.tobytes()
-    bounds = starts.tolist() + [len(raw)]
-    return [raw[a:b] for a, b in zip(bounds, bounds[1:])], owned.tolist(), specials
+    if by_hash:
+        _, first, which = np.unique(span_hashes(data, starts, ends, fold_case=False),
+                                    return_index=True, return_inverse=True)
+        words = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+    else:
+        numbers: dict[bytes, int] = {}
+        which = np.array([numbers.setdefault(raw[a:b], len(numbers))
+                          for a, b in zip(starts.tolist(), ends.tolist())], np.int64)
+        words = list(numbers)
+    return _Split(words, which, owned, specials, data)
+
+
+def _gather(table: list, which: np.ndarray, dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of ``table`` (lists or bytes) picked by ``which`` in a row, and their offsets."""
+    sizes = np.fromiter(map(len, table), np.int64, len(table))
+    flat = (np.frombuffer(b"".join(table), np.uint8) if dtype is np.uint8
+            else np.fromiter(chain.from_iterable(table), dtype, sizes.sum()))
+    return _pick(flat, np.concatenate([[0], np.cumsum(sizes)]), which)
+
+
+def _pick(flat: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.diff(bounds)[which]
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    return flat[np.repeat(bounds[which] - offsets[:-1], sizes) + np.arange(offsets[-1])], offsets
 
 
 @functools.lru_cache(maxsize=2)
@@ -88,9 +123,8 @@ def distinct_words(docs: DataFrame, spec) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for part in slices(batches):
-            words, _, specials = _words(part.column("text"), spec.value)
-            counts.update(words)
-            counts.subtract(words[i] for i in specials)
+            found = _split(part.column("text"), spec.value)
+            counts.update(dict(zip(found.words, np.bincount(found.which, minlength=len(found.words)).tolist())))
             if len(counts) > GATHERED_WORDS:
                 yield _counted(counts)
                 counts = Counter()
@@ -129,7 +163,43 @@ def word_table(docs: DataFrame, spec, table_words: int = TABLE_WORDS) -> dict[by
 def encode(docs: DataFrame, tokenizer_path: str, table_words: int = TABLE_WORDS) -> DataFrame:
     """The documents with ``ids``, the token ids of their text, in place of ``text``."""
     return _encoded(docs, TokenizerSpec.read(tokenizer_path), table_words,
-                    "ids array<int>", lambda ids, _: {"ids": pa.array(ids, pa.list_(pa.int32()))})
+                    "ids array<int>", lambda ids, offsets, _: _as_lists(ids, offsets))
+
+
+def _as_lists(ids: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    return {"ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))}
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, table_words: int = TABLE_WORDS) -> DataFrame:
+    """The documents with ``ids`` and ``n_tokens``; ``text`` is what the ids decode to."""
+    def both(ids: np.ndarray, offsets: np.ndarray, spec: TokenizerSpec) -> dict[str, pa.Array]:
+        return {"text": pa.array(_decode_texts(ids, offsets, spec.text), pa.string()),
+                **_as_lists(ids, offsets), "n_tokens": pa.array(np.diff(offsets), pa.int64())}
+
+    return _encoded(docs, TokenizerSpec.read(tokenizer_path), table_words,
+                    "text string, ids array<int>, n_tokens bigint", both)
+
+
+def _encode_texts(texts: pa.Array, spec: TokenizerSpec, known: dict[bytes, list[int]]
+                  ) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row and the offsets of each text.
+
+    Words are first told apart by hash.  The ids must spell the texts; should
+    two words ever share a hash, they don't, and bytes are compared instead.
+    """
+    for by_hash in (True, False):
+        found = _split(texts, spec, by_hash)
+        rare = [w for w in found.words if w not in known]
+        here = dict(zip(rare, encode_words(rare, spec)))
+        table = [known.get(w) or here[w] for w in found.words]
+        which = found.which
+        for number, (place, special) in enumerate(found.specials.items()):
+            which[place] = len(found.words) + number
+            table.append([special])
+        ids, bounds = _gather(table, which, np.int32)
+        if np.array_equal(_pick(*piece_table(spec.text), ids)[0], found.data):
+            break
+    return ids, bounds[found.offsets]
 
 
 def _encoded(docs: DataFrame, spec: TokenizerSpec, table_words: int, schema: str, finish) -> DataFrame:
@@ -139,35 +209,43 @@ def _encoded(docs: DataFrame, spec: TokenizerSpec, table_words: int, schema: str
     kept = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = table.value
         for part in slices(batches):
-            words, owned, specials = _words(part.column("text"), spec.value)
-            rare = list({w for w in words if w not in known})
-            here = dict(zip(rare, encode_words(rare, spec.value)))
-            ids = [known.get(w) or here[w] for w in words]
-            for i, special in specials.items():
-                ids[i] = [special]
-            rows = [list(chain.from_iterable(ids[a:b])) for a, b in zip(owned, owned[1:])]
-            yield pa.record_batch({**{c: part.column(c) for c in kept}, **finish(rows, spec.value)})
+            ids = _encode_texts(part.column("text"), spec.value, table.value)
+            yield pa.record_batch({**{c: part.column(c) for c in kept}, **finish(*ids, spec.value)})
 
     names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
     return (docs.select(*[f"`{c}`" for c in kept], F.col("text").cast("string").alias("text"))
             .mapInArrow(run, f"{names}, {schema}"))
 
 
+def _table(entries: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(entries), np.uint8), np.concatenate([[0], np.cumsum([len(e) for e in entries])])
+
+
 @functools.lru_cache(maxsize=2)
-def piece_table(text: str) -> list[bytes]:
-    """The bytes of every token id."""
+def piece_table(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all token ids in a row and the offsets of each id."""
     back = {c: bytes([b]) for b, c in enumerate(byte_alphabet())}
     spec = json.loads(text)
     found = {i: b"".join(back.get(c, c.encode()) for c in token) for token, i in spec["model"]["vocab"].items()}
     found |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
-    return [found.get(i, b"") for i in range(max(found) + 1)]
+    return _table([found.get(i, b"") for i in range(max(found) + 1)])
+
+
+@functools.lru_cache(maxsize=2)
+def _decimals(n: int) -> tuple[np.ndarray, np.ndarray]:
+    return _table([b"%d," % i for i in range(n)])
+
+
+def _spell(ids: np.ndarray, offsets: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> list[bytes]:
+    """The table's entries of each text's ids, joined."""
+    data, bounds = _pick(*table, ids)
+    raw, at = data.tobytes(), bounds[offsets].tolist()
+    return [raw[a:b] for a, b in zip(at, at[1:])]
 
 
-def _decode_ids(ids: list[int], text: str) -> bytes:
-    raw = b"".join(map(piece_table(text).__getitem__, ids))
-    return raw.decode("utf-8", "replace").encode()
+def _decode_texts(ids: np.ndarray, offsets: np.ndarray, text: str) -> list[str]:
+    return [raw.decode("utf-8", "replace") for raw in _spell(ids, offsets, piece_table(text))]
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -177,8 +255,11 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            texts = [_decode_ids(ids or [], spec.value.text).decode() for ids in part.column("ids").to_pylist()]
-            yield pa.record_batch({**{f.name: part.column(f.name) for f in kept}, "text": pa.array(texts)})
+            rows = part.column("ids").fill_null([])
+            ids = np.asarray(rows.flatten(), np.int32)
+            offsets = np.concatenate([[0], np.cumsum(rows.value_lengths())]).astype(np.int64)
+            texts = _decode_texts(ids, offsets, spec.value.text)
+            yield pa.record_batch({**{f.name: part.column(f.name) for f in kept}, "text": pa.array(texts, pa.string())})
 
     names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
     return encoded.select(*[f"`{f.name}`" for f in kept], "ids").mapInArrow(run, f"{names}, text string")
@@ -187,23 +268,17 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 def round_trip(docs: DataFrame, tokenizer_path: str, table_words: int = TABLE_WORDS) -> DataFrame:
     """doc_id, n_tokens, ids_sha256 (of the decimal ids, joined by commas) and
     decoded_sha256 (of the text that the ids decode to) of every document."""
-    def digest(rows: list[list[int]], spec: TokenizerSpec) -> dict[str, pa.Array]:
-        names = _decimal(len(piece_table(spec.text)))
-        joined = [b",".join(map(names.__getitem__, ids)) for ids in rows]
-        return {"n_tokens": pa.array([len(ids) for ids in rows], pa.int64()),
-                "ids_sha256": pa.array([hashlib.sha256(j).hexdigest() for j in joined]),
-                "decoded_sha256": pa.array([hashlib.sha256(_decode_ids(ids, spec.text)).hexdigest()
-                                            for ids in rows])}
+    def digest(ids: np.ndarray, offsets: np.ndarray, spec: TokenizerSpec) -> dict[str, pa.Array]:
+        names = _spell(ids, offsets, _decimals(len(piece_table(spec.text)[1]) - 1))
+        texts = _decode_texts(ids, offsets, spec.text)
+        return {"n_tokens": pa.array(np.diff(offsets), pa.int64()),
+                "ids_sha256": pa.array([hashlib.sha256(n[:-1]).hexdigest() for n in names], pa.string()),
+                "decoded_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string())}
 
     return _encoded(docs.select("doc_id", "text"), TokenizerSpec.read(tokenizer_path), table_words,
                     "n_tokens bigint, ids_sha256 string, decoded_sha256 string", digest)
 
 
-@functools.lru_cache(maxsize=2)
-def _decimal(n: int) -> list[bytes]:
-    return [str(i).encode() for i in range(n)]
-
-
 def encoded_documents(spark, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encoding and decoding of every document with the byte-level BPE tokenizer of 50,257 ids."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.texts import (
     LETTERS_DIGITS,
+    keep_rows,
     slices,
     utf8,
     window_hashes,
@@ -103,45 +104,55 @@ class _WindowSet:
         return known.get(gram)
 
 
-def _scan(docs: DataFrame, key: str, windows: DataFrame) -> DataFrame:
-    """key, n_words, hits (word range and character range) and items per document."""
+def _window_sets(windows: DataFrame) -> dict[int, tuple]:
+    """The windows' hashes, words and items by length; only for a table of checked size."""
     table = windows.toArrow()
     sets = {}
     for n in pc.unique(table["n"]).to_pylist():
         part = table.filter(pc.equal(table["n"], n))
         sets[n] = (part["hash"].to_numpy().view(np.uint64), part["gram"].to_pylist(),
                    part["item_id"].to_pylist())
-    shared = docs.sparkSession.sparkContext.broadcast(sets)
+    return sets
+
+
+def _search(texts: pa.Array, lookups: dict[int, _WindowSet]) -> tuple[np.ndarray, list[list], list[set]]:
+    """Number of words, hits and items of every text."""
+    words, offsets = word_hashes(texts, LETTERS_DIGITS)
+    hits: list[list] = [[] for _ in range(len(texts))]
+    items: list[set] = [set() for _ in range(len(texts))]
+    spans = None
+    for n, known in lookups.items():
+        hashes, runs = _whole_windows(words, offsets, n)
+        at = known.candidates(hashes)
+        if not len(at):
+            continue
+        if spans is None:
+            data, bounds = utf8(texts)
+            spans = word_spans(data, bounds, LETTERS_DIGITS)
+        owner = np.searchsorted(runs, at, side="right") - 1
+        for i, doc in zip(at.tolist(), owner.tolist()):
+            first = i - int(runs[doc])
+            w = int(offsets[doc]) + first
+            found = known.items_of(hashes[i], _gram(data, spans[0][w:w + n], spans[1][w:w + n]))
+            if found is not None:
+                hits[doc].append((first, first + n, int(spans[0][w] - bounds[doc]),
+                                  int(spans[1][w + n - 1] - bounds[doc])))
+                items[doc] |= found
+    return np.diff(offsets), hits, items
+
+
+def _scan(docs: DataFrame, key: str, windows: DataFrame) -> DataFrame:
+    """key, n_words, hits (word range and byte range) and items per document."""
+    shared = docs.sparkSession.sparkContext.broadcast(_window_sets(windows))
     id_type = windows.schema["item_id"].dataType.simpleString()
     out_type = pa.int64() if id_type == "bigint" else pa.string()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookups = {n: _WindowSet(*parts) for n, parts in shared.value.items()}
         for part in slices(batches):
-            texts = part.column("text")
-            words, offsets = word_hashes(texts, LETTERS_DIGITS)
-            hits: list[list] = [[] for _ in range(len(texts))]
-            items: list[set] = [set() for _ in range(len(texts))]
-            spans = None
-            for n, known in lookups.items():
-                hashes, runs = _whole_windows(words, offsets, n)
-                at = known.candidates(hashes)
-                if not len(at):
-                    continue
-                if spans is None:
-                    data, bounds = utf8(texts)
-                    spans = word_spans(data, bounds, LETTERS_DIGITS)
-                owner = np.searchsorted(runs, at, side="right") - 1
-                for i, doc in zip(at.tolist(), owner.tolist()):
-                    first = i - int(runs[doc])
-                    w = int(offsets[doc]) + first
-                    found = known.items_of(hashes[i], _gram(data, spans[0][w:w + n], spans[1][w:w + n]))
-                    if found is not None:
-                        hits[doc].append((first, first + n, int(spans[0][w] - bounds[doc]),
-                                          int(spans[1][w + n - 1] - bounds[doc])))
-                        items[doc] |= found
+            n_words, hits, items = _search(part.column("text"), lookups)
             yield pa.record_batch({
-                key: part.column(key), "n_words": pa.array(np.diff(offsets), pa.int64()),
+                key: part.column(key), "n_words": pa.array(n_words, pa.int64()),
                 "hits": pa.array([_merged(h) for h in hits], _ARROW_HITS),
                 "items": pa.array([sorted(i - {None}) for i in items], pa.list_(out_type))})
 
@@ -199,10 +210,22 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WOR
             .select("doc_id", "n_words", "hits", "items"))
 
 
-def remove_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+def remove_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS,
+                        block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """The documents that hold no window of the benchmark, with all their columns."""
-    found = find_contamination(docs, items, size).filter(F.size("hits") > 0)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    windows = item_windows(items, size)
+    if windows.count() > block_windows:
+        found = find_contamination(docs, items, size, block_windows).filter(F.size("hits") > 0)
+        return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(_window_sets(windows))
+    prepared: dict[int, _WindowSet] = {}
+
+    def clean(texts: pa.Array) -> np.ndarray:
+        if not prepared:
+            prepared.update({n: _WindowSet(*parts) for n, parts in shared.value.items()})
+        return np.array([not hits for hits in _search(texts, prepared)[1]], bool)
+
+    return keep_rows(docs, clean)
 
 
 def cut_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:

@@ -61,9 +61,15 @@ def group_copies(docs: DataFrame, salts: int = SALTS, digest=_digest) -> DataFra
 
 
 def drop_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
-    """The documents with the largest doc_id of each text, with all their columns."""
-    kept = group_copies(docs, salts).filter("doc_id = keep_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the largest doc_id of each text, with all its columns."""
+    groups = materialize(group_copies(docs, salts), "copies")
+    dropped = groups.filter("doc_id <> keep_id").select("doc_id")
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.filter("doc_id = keep_id").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return (kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)))
 
 
 def exact_copies(spark, tables_dir: str) -> DataFrame:

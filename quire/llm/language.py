@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.pretokens import code_points
 from quire.llm.samples import bounded_sample, held_out
-from quire.llm.texts import slices, utf8
+from quire.llm.texts import keep_rows, slices, utf8
 
 SAMPLE_DOCUMENTS = 150
 SAMPLE_CHARACTERS = 300
@@ -143,22 +143,26 @@ def phrase_counts(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np
     return counts, sizes
 
 
+def predict(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Language of every text and how clearly it wins (0 to 1)."""
+    counts, sizes = phrase_counts(texts, model)
+    names = np.array([*model.languages, UNDETERMINED], object)
+    if len(names) == 1:
+        return np.full(len(sizes), UNDETERMINED, object), np.zeros(len(sizes))
+    best = np.where(sizes == 0, len(names) - 1, counts.argmin(axis=1))
+    score = 1 / np.exp(np.clip(counts.min(axis=1, keepdims=True) - counts, -50, 0)).sum(axis=1)
+    return names[best], np.where(sizes == 0, 0.0, score)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred and score (0 to 1, how clearly the language wins) of every document."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*shared.value.languages, UNDETERMINED], object)
         for part in slices(batches):
-            counts, sizes = phrase_counts(part.column("text"), shared.value)
-            if len(names) > 1:
-                best = counts.argmin(axis=1)
-                score = 1 / np.exp(np.clip(counts.min(axis=1, keepdims=True) - counts, -50, 0)).sum(axis=1)
-            else:
-                best, score = np.zeros(len(sizes), int), np.zeros(len(sizes))
-            best[sizes == 0] = len(names) - 1
-            yield pa.record_batch({"doc_id": part.column("doc_id"), "lang_pred": pa.array(names[best], pa.string()),
-                                   "score": pa.array(np.where(sizes == 0, 0.0, score))})
+            best, score = predict(part.column("text"), shared.value)
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "lang_pred": pa.array(best, pa.string()),
+                                   "score": pa.array(score, pa.float64())})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
@@ -173,8 +177,8 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose language can be determined, with all their columns."""
-    rejected = identify_languages(docs, learn_languages(docs)).filter(F.col("lang_pred") == UNDETERMINED)
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs))
+    return keep_rows(docs, lambda texts: predict(texts, shared.value)[0] != UNDETERMINED)
 
 
 def document_languages(spark, tables_dir: str) -> DataFrame:

@@ -15,16 +15,18 @@ with a probability of about 2**-58.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4 << 20
 _BLOCK = 1 << 18
 _rng = np.random.default_rng(20250101)
 _CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_CASED_CODES = _CODES.copy()
 _CODES[65:91] = _CODES[97:123]
 _BASE = (int(_rng.integers(2**60, 2**61)) * 8 + 5) % 2**64
 
@@ -35,7 +37,7 @@ NON_SPACE = np.ones(256, bool)
 NON_SPACE[[9, 10, 11, 12, 13, 32]] = False
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+def slices(batches: Iterator[pa.RecordBatch], column: str | int = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of rows whose texts hold about ``limit`` bytes.
 
@@ -62,6 +64,17 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def keep_rows(docs: DataFrame, decide: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The documents whose text ``decide`` marks True, with all their columns and without a shuffle."""
+    position = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, position):
+            yield part.filter(pa.array(decide(part.column(position)), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
@@ -98,7 +111,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray,
     return at[::2], at[1::2]
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """Hashes of disjoint spans of bytes, given in order."""
+    codes = _CODES if fold_case else _CASED_CODES
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
@@ -107,14 +122,14 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         if j <= i:  # one word longer than a block
             value = 0
             for at in range(int(first), int(ends[i]), _BLOCK):
-                part = _CODES[data[at:min(at + _BLOCK, int(ends[i]))]]
+                part = codes[data[at:min(at + _BLOCK, int(ends[i]))]]
                 value = (value * 31 + int((part * _UP[:len(part)]).sum(dtype=np.uint64))) % 2**64
             out[i] = value
             i += 1
             continue
         last = ends[j - 1]
         sums = np.zeros(last - first + 1, np.uint64)
-        part = _CODES[data[first:last]]
+        part = codes[data[first:last]]
         part *= _UP[:last - first]
         np.cumsum(part, out=sums[1:])
         s, e = starts[i:j] - first, ends[i:j] - first
@@ -128,7 +143,7 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np
     ``hashes[offsets[i]:offsets[i + 1]]``.  A null text has no words."""
     data, offsets = utf8(texts)
     starts, ends = word_spans(data, offsets, word_bytes)
-    return _hash_spans(data, starts, ends), np.searchsorted(starts, offsets)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def window_hashes(words: np.ndarray, offsets: np.ndarray, size: int,

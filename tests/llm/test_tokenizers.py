@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -60,3 +61,12 @@ def test_encoded_rows_keep_their_columns_and_decode_to_the_text(make_docs, path,
 def test_no_documents(make_docs, path):
     assert count_tokens(make_docs([]), path).count() == 0
     assert bpe.round_trip(make_docs([]), path).count() == 0
+
+
+def test_words_that_share_a_hash_are_told_apart(monkeypatch, path):
+    monkeypatch.setattr(bpe, "span_hashes", lambda data, starts, ends, fold_case: ends - starts)
+    spec = bpe.TokenizerSpec.read(path)
+    texts = ["one two six", "ten<|endoftext|>", ""]
+    ids, offsets = bpe._encode_texts(pa.array(texts), spec, {})
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [
+        e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
