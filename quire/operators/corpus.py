@@ -157,44 +157,39 @@ def quarantined_deliveries(arrivals: DataFrame) -> DataFrame:
                                "file_path", "reason")
 
 
-def _versions(files: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Every candidate version of every path, with its precedence key.
-
-    Precedence: greater modified_at, then deliveries over existing rows,
-    then later arrived_at, then greater arrival_id.
-    """
-    existing = files.select(
-        "file_path", "text", "modified_at",
-        F.lit(False).alias("is_delete"),
-        F.struct(F.col("modified_at"), F.lit(0).alias("src"),
-                 F.lit(None).cast("timestamp").alias("arrived_at"),
-                 F.lit(None).cast("long").alias("arrival_id")).alias("rank_key"))
-    # Copies of one delivery share every field, so they cannot change the
-    # winner; no de-duplication (and no shuffle of texts) is needed here.
-    valid = arrivals.filter(delivery_problem().isNull())
-    delivered = valid.select(
-        "file_path", "text", "modified_at",
-        (normalized_action() == "delete").alias("is_delete"),
-        F.struct(F.col("modified_at"), F.lit(1).alias("src"), F.col("arrived_at"),
-                 F.col("arrival_id")).alias("rank_key"))
-    return existing.unionByName(delivered)
+def _winning_deliveries(arrivals: DataFrame) -> DataFrame:
+    """Per path the valid delivery that beats the others: greatest modified_at, then
+    arrived_at, then arrival_id.  Only narrow columns are shuffled."""
+    narrow = arrivals.filter(delivery_problem().isNull()).select(
+        "file_path", F.struct("modified_at", "arrived_at", "arrival_id",
+                              (normalized_action() == "delete").alias("is_delete")).alias("d"))
+    return narrow.groupBy("file_path").agg(F.max("d").alias("d")).select("file_path", "d.*")
 
 
 def corpus_upsert(files: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The book file table after applying the delivery log.
 
     One row per path whose newest valid version is a put or an existing
-    row: file_path, text, file_size (UTF-8 bytes of text), modified_at.
-    ``max_by`` keeps one candidate per path inside each task before the
-    shuffle, so a path delivered many times moves one text per task.
-    Applying the same log twice gives the same table.
+    row: file_path, text, file_size (UTF-8 bytes of text), modified_at.  A
+    delivery beats an existing row of the same modified_at.
+
+    Winners are found on narrow columns and written as a small table, so Spark
+    knows its size.  Books that no delivery replaces pass
+    through with their text where it was read (Spark broadcasts the replaced
+    paths while they are few), and delivered texts are fetched for winning
+    puts only.  Applying the same log twice gives the same table.
     """
-    winners = _versions(files, arrivals).groupBy("file_path").agg(
-        F.max_by(F.struct("text", "modified_at", "is_delete"), F.col("rank_key")).alias("w"))
-    return winners.filter(~F.col("w.is_delete")).select(
-        "file_path", F.col("w.text").alias("text"),
-        F.octet_length("w.text").cast("long").alias("file_size"),
-        F.col("w.modified_at").alias("modified_at"))
+    best = _winning_deliveries(arrivals)
+    held = files.select("file_path", F.col("modified_at").alias("held_at"))
+    applied = materialize(best.join(held, "file_path", "left").filter(
+        F.col("held_at").isNull() | (F.col("modified_at") >= F.col("held_at"))), "applied")
+    kept = files.join(applied.select("file_path"), "file_path", "left_anti")
+    puts = applied.filter(~F.col("is_delete")).select("arrival_id")
+    texts = (arrivals.filter(delivery_problem().isNull()).join(puts, "arrival_id", "left_semi")
+             .select("arrival_id", "file_path", "text", "modified_at").dropDuplicates(["arrival_id"]))
+    columns = ["file_path", "text", "modified_at"]
+    return kept.select(columns).unionByName(texts.select(columns)).select(
+        "file_path", "text", F.octet_length("text").cast("long").alias("file_size"), "modified_at")
 
 
 def delivery_lag_by_day(arrivals: DataFrame) -> DataFrame:
@@ -214,3 +209,23 @@ def delivery_lag_by_day(arrivals: DataFrame) -> DataFrame:
         F.count(F.when(F.col("lag") > 86_400, F.lit(1))).alias("n_late"),
         F.floor(F.max("lag")).cast("long").alias("max_lag_seconds"),
     )
+
+
+def catalogue_changes(files: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """What the delivery log adds, removes or replaces, with the header fields before and after.
+
+    Both states are reduced to header fields and a digest of the text where
+    the texts are read, so only narrow rows meet.
+    """
+    def catalogue(books: DataFrame, side: str) -> DataFrame:
+        return books.select(
+            "file_path", F.sha2("text", 256).alias(f"{side}_digest"), extract_title("text").alias(f"{side}_title"),
+            extract_author("text").alias(f"{side}_author"),
+            release_year(extract_release_date("text")).alias(f"{side}_year"),
+            extract_language("text").alias(f"{side}_language"))
+
+    both = catalogue(files, "old").join(catalogue(corpus_upsert(files, arrivals), "new"), "file_path", "full")
+    change = (F.when(F.col("old_digest").isNull(), "added").when(F.col("new_digest").isNull(), "removed")
+              .when(F.col("old_digest") != F.col("new_digest"), "replaced"))
+    pairs = [f"{side}_{name}" for name in ("title", "author", "year", "language") for side in ("old", "new")]
+    return both.select("file_path", change.alias("change"), *pairs).filter("change IS NOT NULL")

@@ -269,6 +269,8 @@ def influence_components(ay: DataFrame, window: int = DEFAULT_WINDOW,
         labels = updated.select("y", "label")
         if updated.filter(F.col("changed")).isEmpty():
             break
+    else:
+        raise RuntimeError(f"components did not settle in {max_iterations} rounds")
     comp_of = (author_live.join(labels.withColumnRenamed("y", "year"), "year")
                .groupBy("author").agg(F.min("label").alias("label")))
     everyone = ay.select("author").distinct().join(comp_of, "author", "left")
@@ -333,6 +335,8 @@ def author_pagerank(ay: DataFrame, window: int = DEFAULT_WINDOW, damping: float
                 break
         else:
             y = y.drop("prev")
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iterations} rounds")
     total = y.agg(F.sum(F.col("y") * F.col("size"))).scalar()
     return authors.join(y.select("cls", (F.col("y") / total).alias("score")), "cls") \
         .select("author", "score")

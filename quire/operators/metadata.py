@@ -207,3 +207,24 @@ def author_bibliography(meta: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set(F.when(F.col("language") != "", F.col("language"))))
         .alias("languages"),
     ))
+
+
+def author_bibliography_by_decade(meta: DataFrame) -> DataFrame:
+    """(author, decade, n_books) for every author and decade with a dated book."""
+    decade = (F.floor(F.col("release_year") / 10) * 10).cast("int").alias("decade")
+    return (books_with_fields(meta, "author", "release_year").groupBy("author", decade)
+            .agg(F.count(F.lit(1)).alias("n_books")))
+
+
+def author_name_variants(meta: DataFrame) -> DataFrame:
+    """(author, name_key, n_books) of distinct authors whose names differ only in spelling habits.
+
+    ``name_key`` turns 'Last, First' around and folds case and white space.
+    """
+    parts = F.split("author", ",", -1)
+    turned = F.when(F.size(parts) == 2, F.concat_ws(" ", parts[1], parts[0])).otherwise(F.col("author"))
+    key = F.trim(F.regexp_replace(F.lower(turned), r"(?U)\s+", " "))
+    authors = (books_with_fields(meta, "author").groupBy("author").agg(F.count(F.lit(1)).alias("n_books"))
+               .select("author", key.alias("name_key"), "n_books"))
+    shared = authors.groupBy("name_key").count().filter("count > 1").select("name_key")
+    return authors.join(shared, "name_key").select("author", "name_key", "n_books")

@@ -14,9 +14,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import (
-    CountVectorizer,
     CountVectorizerModel,
     ElementwiseProduct,
+    HashingTF,
     IndexToString,
     Normalizer,
     StringIndexer,
@@ -72,12 +72,12 @@ def topic_mixtures(features: DataFrame, k: int = 4, seed: int = 13,
 
 
 def train_language_classifier(labelled: DataFrame, terms_col: str = "terms",
-                              vocab_size: int = 10_000, min_df: float = 2.0) -> PipelineModel:
-    """Multinomial naive Bayes on term counts, labels indexed from ``label``."""
+                              buckets: int = 1 << 18) -> PipelineModel:
+    """Multinomial naive Bayes on the counts of all terms, hashed into ``buckets``;
+    labels indexed from ``label``."""
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="label", outputCol="label_index"),
-        CountVectorizer(inputCol=terms_col, outputCol="counts", vocabSize=vocab_size,
-                        minDF=min_df),
+        HashingTF(inputCol=terms_col, outputCol="counts", numFeatures=buckets),
         NaiveBayes(featuresCol="counts", labelCol="label_index", modelType="multinomial",
                    smoothing=1.0),
     ])

@@ -1,20 +1,13 @@
 """Bounded-memory summaries: distinct words, frequent words and quantiles.
 
 * ``approx_distinct_words`` uses Spark's HyperLogLog++ aggregate.
-* ``approx_top_words`` runs the Misra-Gries frequent-items summary inside each
-  task over Arrow batches (pandas ``value_counts`` per batch, then the
-  summary merge), so a task holds at most ``capacity`` counters plus one
-  batch.  Task summaries are merged by a normal aggregate.  With capacity
-  ``m`` the summed estimate undercounts a word by at most ``T / (m + 1)``
-  over ``T`` tokens, which gives the guarantees stated on the function.
+* ``approx_top_words`` uses Spark's frequent-items sketch, with the token total
+  from the same aggregate.
 * ``approx_quantiles`` uses Spark's Greenwald-Khanna ``percentile_approx``.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,60 +24,27 @@ def approx_distinct_words(lines: DataFrame, text_col: str = "text",
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary over batches of tokens."""
-
-    def summarise(batches):
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            words = batch["word"]
-            total += len(words)
-            if words.empty:
-                continue
-            merged = summary.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(merged) > capacity:
-                # Subtract the (capacity+1)-th largest count from all counters
-                # and keep the positive ones: the mergeable Misra-Gries step.
-                cut = merged.nlargest(capacity + 1).iloc[-1]
-                merged = merged - cut
-                merged = merged[merged > 0]
-            summary = merged
-        yield pd.DataFrame({
-            "word": pd.Series(summary.index, dtype="object"),
-            "n": summary.to_numpy(dtype="int64"),
-            "tokens": pd.Series([0] * len(summary), dtype="int64"),
-        })
-        yield pd.DataFrame({"word": [None], "n": [0], "tokens": [total]})
-
-    return summarise
-
-
 def approx_top_words(lines: DataFrame, text_col: str = "text", support: float = 0.001,
                      error: float = 0.0005) -> DataFrame:
     """(word, n_estimate) for the frequent clean words, in one bounded-memory pass.
 
     With ``T`` tokens: every word with ``n >= support * T`` is reported, no
     word with ``n < error * T`` is, and each estimate is within ``error * T``
-    of the true count.  The estimate never exceeds the true count.
+    of the true count.
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
-    # Undercount bound T/(m+1) must stay below min(error, support - error) * T
-    # after the report threshold is placed halfway.
     slack = min(error, support - error) / 2
-    capacity = int(math.ceil(1 / slack))
-    words = lines.select(F.explode(clean_tokens(text_col)).alias("word"))
-    partials = words.mapInPandas(_misra_gries(capacity),
-                                 "word string, n long, tokens long")
-    merged = partials.groupBy("word").agg(F.sum("n").alias("n"), F.sum("tokens").alias("t"))
-    # The NULL word carries each task's token count; their sum is T, read
-    # back as a scalar subquery.
-    total = merged.filter(F.col("word").isNull()).agg(F.sum("t")).scalar()
     threshold = support - slack
-    return (merged
-            .filter(F.col("word").isNotNull() & (F.col("n") >= total * F.lit(threshold)))
-            .select("word", F.col("n").alias("n_estimate")))
+    words = lines.select(F.explode(clean_tokens(text_col)).alias("word"))
+    # At most 1 / threshold words can reach the threshold.  An item's error is
+    # at most 3.5 / tracked of all tokens, far below the slack.
+    most, tracked = int(1 / (threshold - slack / 2)) + 1, int(16 / slack)
+    found = words.agg(F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"),
+                      F.count(F.lit(1)).alias("total"))
+    return (found.select("total", F.inline("top"))
+            .filter(F.col("count") >= F.col("total") * threshold)
+            .select(F.col("item").alias("word"), F.col("count").alias("n_estimate")))
 
 
 def approx_quantiles(values: DataFrame, col: str, probabilities=(0.5, 0.9, 0.99, 1.0),

@@ -186,8 +186,8 @@ def cosine_to_target(vectors: DataFrame, ids: DataFrame, target_id: str) -> Data
 def _block_top(k_keep: int, exclude_self: bool):
     """Task body: dense product of one (query block, corpus block) pair, top rows kept.
 
-    Each query keeps ``k_keep`` candidates, or its own ``qk + 5`` when the
-    rows carry a per-query ``qk``.
+    Each query keeps its best ``k_keep`` candidates, or its own ``qk`` when the
+    rows carry one; similarities are rounded before they are ranked.
     """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -210,12 +210,12 @@ def _block_top(k_keep: int, exclude_self: bool):
         qt, ct = qt_pos >= 0, ct_pos >= 0
         qm[q_pos[qt], qt_pos[qt]] = q["weight"].to_numpy()[qt]
         cm[c_pos[ct], ct_pos[ct]] = c["weight"].to_numpy()[ct]
-        sims = qm @ cm.T
+        sims = np.round(qm @ cm.T, REPORT_DECIMALS)  # ranked as reported, so ties are exact
         if exclude_self:
             sims[np.equal.outer(q_ids, c_ids)] = -np.inf
         if "qk" in q.columns and q["qk"].notna().any():
             per_query = (q.groupby(q_pos)["qk"].max().reindex(range(len(q_ids)))
-                         .fillna(0).to_numpy(dtype=np.int64) + 5)
+                         .fillna(0).to_numpy(dtype=np.int64))
         else:
             per_query = np.full(len(q_ids), k_keep, dtype=np.int64)
         per_query = np.minimum(per_query, len(c_ids))
@@ -250,8 +250,8 @@ def top_k_neighbours(queries: DataFrame, corpus: DataFrame, corpus_ids: DataFram
     hash-partitioned into blocks of about ``block_rows`` ids; Spark shuffles
     the rows of each (query block, corpus block) pair to one task, which
     multiplies the two blocks as dense matrices over their local vocabulary
-    with numpy and keeps each query's best ``max_k`` (plus a few, for ties
-    at the rounding precision).  A final window ranks the kept candidates.
+    with numpy, rounds the similarities as they are reported and keeps each
+    query's best ``max_k``.  A final window ranks the kept candidates.
     A block's size is bounded by ``block_rows`` times the vocabulary cap.
     """
     spark = queries.sparkSession
@@ -288,13 +288,11 @@ def top_k_neighbours(queries: DataFrame, corpus: DataFrame, corpus_ids: DataFram
     c_rows = c_side.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(n_q - 1))).alias("qblock"),
         F.pmod(F.xxhash64("id"), F.lit(n_c)).alias("cblock"))
-    keep = kk + 5
     scored = (q_rows.unionByName(c_rows).groupBy("qblock", "cblock")
-              .applyInPandas(_block_top(keep, exclude_self),
+              .applyInPandas(_block_top(kk, exclude_self),
                              "qid string, id string, similarity double"))
-    cand = scored.select("qid", "id", reported("similarity").alias("similarity"))
     w = Window.partitionBy("qid").orderBy(F.desc("similarity"), F.asc("id"))
-    ranked = cand.select("qid", "id", "similarity", F.row_number().over(w).alias("rank"))
+    ranked = scored.select("qid", "id", "similarity", F.row_number().over(w).alias("rank"))
     if query_k is not None:
         ks = query_k.select(F.col("id").cast("string").alias("qid"), F.col("k").alias("qk"))
         return ranked.join(ks, "qid").filter(F.col("rank") <= F.col("qk")).select(
@@ -342,3 +340,25 @@ def combine_vectors(vectors: DataFrame, groups: DataFrame) -> DataFrame:
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("group")))
     return summed.select(F.col("group").alias("id"), "term",
                          F.when(norm > 0, F.col("w") / norm).otherwise(F.lit(0.0)).alias("weight"))
+
+
+def word_collocations(books: DataFrame) -> DataFrame:
+    """(first_term, second_term, n, lift) of all neighbouring terms.
+
+    ``lift`` is how many times more often the pair stands together than its
+    terms' frequencies suggest.  Texts are read once for the pair counts;
+    the terms' totals are sums over those.
+    """
+    terms = books.select(body_terms("text").alias("terms")).filter(F.size("terms") > 1)
+    pairs = terms.select(F.explode(F.arrays_zip(
+        F.slice("terms", F.lit(1), F.size("terms") - 1).alias("first_term"),
+        F.slice("terms", F.lit(2), F.size("terms") - 1).alias("second_term"))).alias("p"))
+    counts = materialize(pairs.select(F.col("p")["first_term"].alias("first_term"),
+                                      F.col("p")["second_term"].alias("second_term"))
+                         .groupBy("first_term", "second_term").agg(F.count(F.lit(1)).alias("n")), "pairs")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    firsts = counts.groupBy("first_term").agg(F.sum("n").alias("a"))
+    seconds = counts.groupBy("second_term").agg(F.sum("n").alias("b"))
+    return counts.join(firsts, "first_term").join(seconds, "second_term").select(
+        "first_term", "second_term", "n",
+        (F.col("n").cast("double") * total / (F.col("a").cast("double") * F.col("b"))).alias("lift"))

@@ -44,3 +44,23 @@ def token_total(lines: DataFrame, text_col: str = "text", clean: bool = True) ->
     """One row (tokens): the number of tokens, without materialising them."""
     toks = clean_tokens(text_col) if clean else whitespace_tokens(text_col)
     return lines.agg(F.coalesce(F.sum(F.size(toks)), F.lit(0)).cast("long").alias("tokens"))
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """(word, file_path, line_no, n): where every lower-cased clean word occurs, repeated lines once."""
+    once = lines.select("file_path", "line_no", "text").dropDuplicates(["file_path", "line_no"])
+    return _count_words(clean_tokens("text", lowercase=True), once, "file_path", "line_no").select(
+        "word", "file_path", "line_no", "n")
+
+
+def word_count_by_language(lines: DataFrame, sources: DataFrame, languages: DataFrame) -> DataFrame:
+    """(language, word, n): clean word counts per language of the book that a line file comes from.
+
+    ``sources`` maps a line file's file_path to a book_path; ``languages`` has
+    file_path and language of the books.  The words are counted per file
+    first, so the join sees one row per file and word.
+    """
+    known = (sources.join(languages.filter("language <> ''").withColumnRenamed("file_path", "book_path"), "book_path")
+             .select("file_path", "language"))
+    return (word_count_per_file(lines).join(known, "file_path").groupBy("language", "word")
+            .agg(F.sum("n").alias("n")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import corpus as C
 from quire.plans.metadata_jobs import BOOK_METADATA_SQL
-from quire.sources.tables import book_arrivals, book_files, replace_table, spread
+from quire.sources.tables import book_arrivals, book_files, read_published, replace_table, spread
 
 
 def _books(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,6 +44,11 @@ def corpus_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.corpus_upsert(book_files(spark, tables_dir), book_arrivals(spark, tables_dir))
 
 
+def catalogue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books that the delivery log adds, removes or replaces, with their header fields."""
+    return C.catalogue_changes(book_files(spark, tables_dir), book_arrivals(spark, tables_dir))
+
+
 def delivery_lag_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.delivery_lag_by_day(book_arrivals(spark, tables_dir))
 
@@ -56,7 +61,7 @@ def run_corpus_upsert(spark: SparkSession, files_path: str, arrivals_path: str,
     table is written to a fresh folder first and then swapped in, so readers
     see the old or the new table, never a partial one.
     """
-    files = spark.read.parquet(files_path)
+    files = read_published(spark, files_path)
     arrivals = spark.read.parquet(arrivals_path)
     C.quarantined_deliveries(arrivals).write.mode("overwrite").parquet(quarantine_path)
     replace_table(C.corpus_upsert(files, arrivals), output_path)
@@ -144,3 +149,18 @@ SELECT title_key, count(*)::BIGINT AS n_books, count(DISTINCT text)::BIGINT AS n
        list_sort(list(file_path)) AS paths
 FROM k GROUP BY title_key HAVING count(DISTINCT text) >= 2
 """
+
+CATALOGUE_CHANGES_SQL = f"""
+WITH after AS ({CORPUS_UPSERT_SQL}),
+o AS ({BOOK_METADATA_SQL}),
+n AS ({BOOK_METADATA_SQL.replace("FROM book_files", "FROM after")}),
+c AS (SELECT coalesce(b.file_path, a.file_path) AS file_path,
+             CASE WHEN b.file_path IS NULL THEN 'added' WHEN a.file_path IS NULL THEN 'removed'
+                  WHEN a.text <> b.text THEN 'replaced' END AS change
+      FROM book_files b FULL JOIN after a ON a.file_path = b.file_path)
+SELECT c.file_path, change, o.title AS old_title, n.title AS new_title, o.author AS old_author,
+       n.author AS new_author, o.release_year AS old_year, n.release_year AS new_year,
+       o.language AS old_language, n.language AS new_language
+FROM c LEFT JOIN o ON o.file_path = c.file_path LEFT JOIN n ON n.file_path = c.file_path
+WHERE change IS NOT NULL
+"""

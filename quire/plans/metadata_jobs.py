@@ -75,6 +75,14 @@ def author_bibliography(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.author_bibliography(metadata_table(spark, tables_dir))
 
 
+def author_bibliography_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.author_bibliography_by_decade(metadata_table(spark, tables_dir))
+
+
+def author_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.author_name_variants(materialize(metadata_table(spark, tables_dir).select("author"), "authors"))
+
+
 def metadata_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one-row report: totals, date rate, peak year, top language, mean title length."""
     return _rounded(M.metadata_summary(metadata_table(spark, tables_dir)),
@@ -223,3 +231,17 @@ SELECT author, count(*)::BIGINT AS n_books, min(release_year)::INTEGER AS first_
          AS languages
 FROM meta WHERE author <> '' GROUP BY author
 """
+
+AUTHOR_BIBLIOGRAPHY_BY_DECADE_SQL = _META + """
+SELECT author, (release_year // 10 * 10)::INTEGER AS decade, count(*)::BIGINT AS n_books
+FROM meta WHERE author <> '' AND release_year IS NOT NULL GROUP BY ALL
+"""
+
+AUTHOR_NAME_VARIANTS_SQL = _META + """
+, a AS (SELECT author, count(*)::BIGINT AS n_books,
+               trim(regexp_replace(lower(CASE WHEN length(author) - length(replace(author, ',', '')) = 1
+                 THEN split_part(author, ',', 2) || ' ' || split_part(author, ',', 1)
+                 ELSE author END), '[[:space:]]+', ' ', 'g')) AS name_key
+        FROM meta WHERE author <> '' GROUP BY author)
+SELECT author, name_key, n_books FROM a QUALIFY count(*) OVER (PARTITION BY name_key) > 1
+"""

@@ -39,6 +39,11 @@ def book_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.book_tokens(_books(spark, tables_dir))
 
 
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of neighbouring terms and how much more often than chance they stand together."""
+    return T.word_collocations(_books(spark, tables_dir))
+
+
 def document_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.document_frequencies(T.term_counts(_books(spark, tables_dir)))
 
@@ -419,3 +424,13 @@ SELECT r.request_id,
 FROM similarity_requests r LEFT JOIN names n USING (target_name)
 WHERE r.target_name IS NULL OR n.n_named IS NULL OR n.n_named > 1 OR coalesce(r.k, 5) < 1
 """
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH tok AS ({TOKENS_SQL}),
+p AS (SELECT term AS first_term, lead(term) OVER (PARTITION BY file_path ORDER BY pos) AS second_term FROM tok),
+c AS (SELECT first_term, second_term, count(*)::BIGINT AS n FROM p WHERE second_term IS NOT NULL GROUP BY ALL)
+SELECT first_term, second_term, n,
+       n::DOUBLE * sum(n) OVER () / (sum(n) OVER (PARTITION BY first_term) * sum(n) OVER (PARTITION BY second_term))::DOUBLE
+         AS lift
+FROM c
+"""

@@ -16,16 +16,20 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.functions.header import extract_language
 from quire.operators.sketches import approx_distinct_words as _approx_distinct
 from quire.operators.sketches import approx_top_words as _approx_top
 from quire.operators.wordcount import (
+    word_count_by_language as _by_language,
+    word_index as _index,
     token_total,
     word_count_clean,
     word_count_per_file as _per_file,
     word_count_raw,
 )
+from quire.plans.metadata_jobs import BOOK_METADATA_SQL
 from quire.sources.files import read_lines, split_size, write_word_counts
-from quire.sources.tables import book_lines, spread
+from quire.sources.tables import book_files, book_lines, read_table, spread
 
 BENCHMARK_BOOK = "/corpus/bench/large_book.txt"
 
@@ -55,6 +59,28 @@ def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_file(_lines(spark, tables_dir))
 
 
+def word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word with the files and lines where it occurs."""
+    return _index(_lines(spark, tables_dir))
+
+
+def run_word_index(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+    """Write the word index sorted by word, so that a lookup reads only the parts that may hold it."""
+    (word_index(spark, tables_dir).repartitionByRange("word").sortWithinPartitions("word", "file_path", "line_no")
+     .write.mode("errorifexists").parquet(output_path))
+
+
+def look_up_word(spark: SparkSession, index_path: str, word: str) -> DataFrame:
+    """Places of one word in a written index; the filter reaches the scan."""
+    return spark.read.parquet(index_path).filter(F.col("word") == word.lower())
+
+
+def word_count_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean word counts per header language of the books that the line files were taken from."""
+    languages = book_files(spark, tables_dir).select("file_path", extract_language("text").alias("language"))
+    return _by_language(_lines(spark, tables_dir), read_table(spark, tables_dir, "line_sources"), languages)
+
+
 def benchmark_book_word_count(spark: SparkSession, tables_dir: str,
                               path: str = BENCHMARK_BOOK) -> DataFrame:
     """Clean word count of the one large benchmark book (the filter reaches the scan)."""
@@ -151,3 +177,18 @@ FROM (SELECT unnest({_SPLIT.format(_CLEAN)}) AS word FROM book_lines
       WHERE file_path = '{BENCHMARK_BOOK}')
 WHERE word <> '' GROUP BY word
 """
+
+WORD_INDEX_SQL = f"""
+SELECT lower(word) AS word, file_path, line_no, count(*)::BIGINT AS n
+FROM (SELECT file_path, line_no, unnest({_SPLIT.format(_CLEAN)}) AS word
+      FROM (SELECT DISTINCT file_path, line_no, text FROM book_lines))
+WHERE word <> '' GROUP BY ALL
+"""
+
+WORD_COUNT_BY_LANGUAGE_SQL = f"""
+WITH meta AS ({BOOK_METADATA_SQL}),
+words AS (SELECT file_path, unnest({_SPLIT.format(_CLEAN)}) AS word FROM book_lines)
+SELECT language, word, count(*)::BIGINT AS n
+FROM words JOIN line_sources USING (file_path) JOIN meta ON meta.file_path = book_path
+WHERE word <> '' AND language <> '' GROUP BY ALL
+"""

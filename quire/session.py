@@ -40,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     a private folder and register it as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="quire-")
         spark.sparkContext.setCheckpointDir(root)
@@ -76,21 +78,29 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [] if found is None else [str(st.getPath().toString()) for st in found]
 
 
-def empty_files(spark: SparkSession, root: str, suffix: str) -> list[str]:
-    """Zero-length files below ``root`` whose names end in ``suffix``, as qualified URIs.
+def empty_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
+    """Zero-length files as qualified URIs: those a pattern names, or those below a folder
+    whose names end in ``suffix``.
 
-    Spark's file scans skip empty files, so they are found from a recursive
-    listing of the root's Hadoop file system (the same listing Spark makes
-    to plan a scan); only the empty ones are returned.
+    Spark's file scans skip empty files, so they are found from a listing by
+    the path's Hadoop file system (the same listing Spark makes to plan a
+    scan); only the empty ones are returned.
     """
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    start = jvm.org.apache.hadoop.fs.Path(path)
+    fs = start.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = []
-    it = fs.listFiles(path, True)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if st.getLen() == 0 and name.endswith(suffix) and not name.startswith((".", "_")):
-            found.append(str(st.getPath().toUri().toString()))
+    for match in fs.globStatus(start) or []:
+        if match.isFile():
+            if match.getLen() == 0:
+                found.append(str(match.getPath().toUri().toString()))
+            continue
+        if not suffix:
+            continue
+        below = fs.listFiles(match.getPath(), True)
+        while below.hasNext():
+            st = below.next()
+            name = st.getPath().getName()
+            if st.getLen() == 0 and name.endswith(suffix) and not name.startswith((".", "_")):
+                found.append(str(st.getPath().toUri().toString()))
     return found

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import contextlib
 import os
+import re
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,17 +52,20 @@ def read_lines_split(spark: SparkSession, path: str, split_bytes: int = 1_048_57
                      glob: str | None = None) -> DataFrame:
     """``read_lines`` with at most ``split_bytes`` of any file per input partition.
 
-    Spark decides splits when the scan is planned, from the session setting
-    ``spark.sql.files.maxPartitionBytes``; this function sets it on the
-    session, so it stays in force for the actions that follow.  Use
-    ``split_size`` to scope it to a block instead.  Line boundaries never
-    depend on the split: a line that straddles a split is read once, by the
-    split where it starts.
+    Spark takes the split size from the session that a scan is planned in, so
+    the files are read through a session of their own with the caller's
+    settings; the caller's later scans keep their split size.  Line boundaries
+    never depend on the split: a line that straddles a split is read once, by
+    the split where it starts.
     """
     if split_bytes < 1:
         raise ValueError("split_bytes must be positive")
-    spark.conf.set(MAX_PARTITION_BYTES, str(int(split_bytes)))
-    return read_lines(spark, path, glob)
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set(MAX_PARTITION_BYTES, str(int(split_bytes)))
+    return read_lines(own, path, glob)
 
 
 def _normalize_uri(path_col):
@@ -72,41 +76,48 @@ def _normalize_uri(path_col):
     return F.regexp_replace(decoded, r"^([a-zA-Z][a-zA-Z0-9+.-]*):/+", "$1:/")
 
 
-def read_corpus(spark: SparkSession, root: str, suffix: str = ".txt",
-                min_partitions: int | None = None) -> DataFrame:
-    """One row per file below ``root`` whose name ends in ``suffix`` (case-sensitive).
+def read_corpus(spark: SparkSession, path: str, suffix: str = ".txt",
+                min_partitions: int | None = None, root: str | None = None) -> DataFrame:
+    """One row per book file: a folder, a single file, or a pattern such as ``/corpus/*/*.txt``.
+
+    Below a folder, files whose names end in ``suffix`` (case-sensitive) are
+    read; a pattern or a file names its files itself.  Columns: ``file_path``
+    (the path below ``root``, starting with '/'), ``file_name`` and ``text``
+    (the whole file, unchanged).  ``root`` is by default the folder, or the
+    part of the path before its first wildcard or the file's name.
 
-    Columns: ``file_path`` (the path below ``root``, starting with '/'),
-    ``file_name`` and ``text`` (the whole file, unchanged).  Spark's whole-file
-    text reader skips empty files, so they are added back from a listing of
+    Spark's scans skip empty files, so they are added back from a listing of
     the file system that keeps only zero-length files.  Texts are never
     shuffled.
     """
-    glob = f"*{suffix}"
-    texts = spark.read.text(root, wholetext=True, recursiveFileLookup=True,
-                            pathGlobFilter=glob)
+    wildcard = re.search(r"[*?\[{]", path)
+    named = wildcard is not None or path.endswith(suffix)
+    if named:
+        texts = spark.read.text(path, wholetext=True)
+    else:
+        texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
     texts = texts.select(_normalize_uri(F.col("_metadata.file_path")).alias("uri"),
                          F.col("value").alias("text"))
-    # Empty files are skipped by every file scan; the listing names them.
-    empty = [(u,) for u in empty_files(spark, root, suffix)]
+    empty = [(u,) for u in empty_files(spark, path, "" if named else suffix)]
     empties = (spark.createDataFrame(empty, "uri string")
                .select(_normalize_uri(F.col("uri")).alias("uri"), F.lit("").alias("text")))
+    if root is None:
+        root = (path[:wildcard.start()] if wildcard else path).rpartition("/")[0] if named else path
     # The file path is what follows the root's path part inside the full URI.
-    root_path = _root_path(root)
-    start = F.locate(root_path, F.col("uri")) + F.lit(len(root_path))
     out = texts.unionByName(empties).select(
-        F.substr(F.col("uri"), start).alias("file_path"), "text")
+        F.regexp_replace("uri", _root_pattern(root), "/").alias("file_path"), "text")
     out = out.select("file_path", file_name("file_path").alias("file_name"), "text")
     if min_partitions:
         out = out.repartition(min_partitions, "file_path")
     return out
 
 
-def _root_path(root: str) -> str:
-    """The path part of ``root`` (no scheme or authority), without a trailing slash."""
+def _root_pattern(root: str) -> str:
+    """Matches scheme, authority and the path of ``root`` at the start of a normalised URI."""
     parsed = urlparse(root)
     path = parsed.path if parsed.scheme else os.path.abspath(root)
-    return path.rstrip("/")
+    authority = "/" + re.escape(parsed.netloc) if parsed.netloc else ""
+    return rf"^[a-zA-Z][a-zA-Z0-9+.-]*:{authority}{re.escape(path.rstrip('/'))}/+"
 
 
 def write_word_counts(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:

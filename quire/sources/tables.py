@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from quire.session import glob_paths
 
 
+INPUT_PARTITIONS = "spark.quire.inputPartitions"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """A table of the folder: its current version if it is published in versions, else its files."""
+    return read_published(spark, table_path(tables_dir, name))
 
 
 def book_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,17 +49,14 @@ def similarity_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give a scan at least one partition per core before CPU-heavy row work.
+    """Reshuffle a scan into as many partitions as the session asks for, if it does.
 
-    Large inputs already arrive in many splits and pass through untouched, so
-    this only adds a shuffle when a small file would otherwise leave most
-    cores idle.  With keys the rows are hash-partitioned on them, which needs
-    no sort (round-robin repartitioning sorts each partition first).
+    Off by default: a scan keeps its splits, and no text is shuffled.  Set
+    ``spark.quire.inputPartitions`` where few, small files would leave most
+    cores idle.  With keys the rows are hash-partitioned on them.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions), *keys) if partitions else df
 
 
 def replace_table(df: DataFrame, root: str) -> str:
@@ -80,6 +81,11 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of a table written by ``replace_table``, or plain Parquet files."""
+    return spark.read.parquet(current_version(spark, root) or root)
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     version = current_version(spark, root)
     if version is None:

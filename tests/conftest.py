@@ -12,7 +12,8 @@ import pytest
 
 from quire.session import local_session
 
-TABLES = ("book_files", "book_lines", "book_arrivals", "similarity_requests")
+TABLES = ("book_files", "book_lines", "book_arrivals", "similarity_requests",
+          "line_sources")
 
 
 def data_root() -> str:
