@@ -26,6 +26,7 @@ from quire.operators.metadata import books_with_fields
 from quire.session import materialize
 
 DEFAULT_WINDOW = 5
+YEAR_SALTS = 4
 
 
 def _cut(df: DataFrame, name: str = "influence") -> DataFrame:
@@ -74,23 +75,41 @@ def _class_table(authors: DataFrame) -> DataFrame:
         "cls", "size", F.transform(F.split("cls", ","), lambda y: y.cast("int")).alias("years"))
 
 
+def reached_years(classes: DataFrame, windows) -> DataFrame:
+    """(window, src, src_size, reach): the years that a class reaches, sorted, per window length."""
+    for w in windows:
+        _check_window(w)
+    reach = F.array_distinct(F.flatten(F.transform("years", lambda y: F.sequence(y + 1, y + F.col("window")))))
+    return classes.select(
+        F.col("cls").alias("src"), F.col("size").alias("src_size"), "years",
+        F.explode(F.array(*[F.lit(int(w)) for w in windows])).alias("window"),
+    ).select("window", "src", "src_size", F.array_sort(reach).alias("reach"))
+
+
+def links_to_reached(reached: DataFrame, classes: DataFrame) -> DataFrame:
+    """(window, src, dst, src_size, dst_size): each class ``dst`` with a year in the reach of ``src``.
+
+    A pair meets at every shared year but is kept at the first one only, so it
+    comes out once without a ``distinct`` over all pairs, and sums over it are
+    combined inside the join's tasks.  Popular years are split by a salt.
+    """
+    salts = F.array(*[F.lit(i) for i in range(YEAR_SALTS)])
+    src = (reached.select("*", F.posexplode("reach").alias("before", "ry"))
+           .select("window", "src", "src_size", F.slice("reach", F.lit(1), F.col("before")).alias("earlier"), "ry",
+                   F.explode(salts).alias("salt")))
+    dst = classes.select(F.col("cls").alias("dst"), F.col("size").alias("dst_size"), "years",
+                         F.explode("years").alias("ry"),
+                         F.pmod(F.xxhash64("cls"), F.lit(YEAR_SALTS)).cast("int").alias("salt"))
+    return (src.join(dst, ["ry", "salt"]).filter(~F.arrays_overlap("earlier", "years"))
+            .select("window", "src", "dst", "src_size", "dst_size"))
+
+
 def class_links(classes: DataFrame, windows) -> DataFrame:
     """(window, src, dst, src_size, dst_size): class ``dst`` has a year that ``src`` reaches.
 
     ``windows`` is a list of window lengths; each gives its own link set.
     """
-    for w in windows:
-        _check_window(w)
-    reach = classes.select(
-        "cls", "size", F.explode(F.array(*[F.lit(int(w)) for w in windows])).alias("window"),
-        F.explode("years").alias("y"),
-    ).select("cls", "size", "window",
-             F.explode(F.sequence(F.col("y") + 1, F.col("y") + F.col("window"))).alias("ry"))
-    reach = reach.select(F.col("cls").alias("src"), F.col("size").alias("src_size"),
-                         "window", "ry").distinct()
-    member = classes.select(F.col("cls").alias("dst"), F.col("size").alias("dst_size"),
-                            F.explode("years").alias("ry"))
-    return reach.join(member, "ry").select("window", "src", "dst", "src_size", "dst_size").distinct()
+    return links_to_reached(reached_years(classes, windows), classes)
 
 
 def class_degrees(links: DataFrame) -> DataFrame:
@@ -209,11 +228,16 @@ def reach_two_hops(ay: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """
     authors = author_classes(ay)
     classes = _class_table(authors)
-    links = class_links(classes, [window]).select("src", "dst", "dst_size")
-    hop2 = (links.select("src", F.col("dst").alias("mid"))
-            .join(links.select(F.col("src").alias("mid"), "dst", "dst_size"), "mid")
-            .select("src", "dst", "dst_size"))
-    within2 = links.unionByName(hop2).distinct()
+    once = reached_years(classes, [window])
+    # Years reached from each year's classes, then from every year in a class's reach.
+    onward = (classes.select(F.col("cls").alias("src"), F.explode("years").alias("year"))
+              .join(once.select("src", F.explode("reach").alias("next")), "src")
+              .select("year", "next").distinct())
+    second = (once.select("window", "src", "src_size", F.explode("reach").alias("year")).join(onward, "year")
+              .select("window", "src", "src_size", F.col("next").alias("year")))
+    twice = (second.unionByName(once.select("window", "src", "src_size", F.explode("reach").alias("year")))
+             .groupBy("window", "src", "src_size").agg(F.array_sort(F.collect_set("year")).alias("reach")))
+    links, within2 = links_to_reached(once, classes), links_to_reached(twice, classes)
 
     def reach(df, name):
         self_hit = F.when(F.col("src") == F.col("dst"), F.lit(1)).otherwise(F.lit(0))
