@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import tfidf as T
 from quire.plans import ml_jobs, similarity_jobs
+from quire.sources.tables import book_files
 
 
 @pytest.fixture(scope="module")
@@ -79,12 +80,49 @@ def test_approx_similar_recall(spark, sf001):
     got = {(r.file_path, r.neighbor_path): r.similarity
            for r in ml_jobs.approx_similar_books(spark, sf001).collect()}
     assert len(wanted & set(got)) >= 0.9 * len(wanted)
-
-
-def test_near_duplicates_find_copies(spark, odd):
-    pairs = ml_jobs.near_duplicate_books(spark, odd).collect()
-    assert pairs and all(r.path_a < r.path_b and 0.5 <= r.jaccard_estimate <= 1.0 for r in pairs)
-    assert any(r.jaccard_estimate == 1.0 for r in pairs)
+    vectors = {}
+    for r in T.corpus_vectors(book_files(spark, sf001))[2].collect():
+        vectors.setdefault(r.id, {})[r.term] = r.weight
+    for (a, b), similarity in got.items():
+        a, b = vectors.get(a, {}), vectors.get(b, {})
+        assert similarity == pytest.approx(sum(w * b.get(t, 0.0) for t, w in a.items()), abs=1e-9)
+
+
+def test_near_duplicates_against_brute_force(spark, odd):
+    terms = {}
+    for r in similarity_jobs.book_tokens(spark, odd).collect():
+        terms.setdefault(r.file_path, {})[r.pos] = r.term
+    sets = {}
+    for path, by_pos in terms.items():
+        words = [by_pos[p] for p in sorted(by_pos)]
+        sets[path] = {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    truth = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+             for a in sets for b in sets if a < b and sets[a] & sets[b]}
+    found = {(r.path_a, r.path_b): r.jaccard_estimate for r in ml_jobs.near_duplicate_books(spark, odd).collect()}
+    assert all(truth[p] >= 0.5 and abs(truth[p] - estimate) <= 0.1 for p, estimate in found.items())
+    close = [p for p, j in truth.items() if j >= 0.8]
+    assert close and sum(p in found for p in close) >= 0.95 * len(close)
+
+
+def test_clusters_and_topics(spark, sf001):
+    books = {r.file_path for r in spark.read.parquet(f"{sf001}/book_files.parquet").select("file_path").collect()}
+    clusters = ml_jobs.kmeans_book_clusters(spark, sf001).collect()
+    assert {r.file_path for r in clusters} == books and len(clusters) == len(books)
+    assert 2 <= len({r.cluster for r in clusters}) <= 4 and all(r.distance >= 0 for r in clusters)
+    mixture = {}
+    for r in ml_jobs.topic_model(spark, sf001).collect():
+        mixture.setdefault(r.file_path, []).append(r.weight)
+    assert set(mixture) == books
+    assert all(len(w) == 4 and sum(w) == pytest.approx(1.0, abs=1e-6) or sum(w) == 0 for w in mixture.values())
+
+
+def test_saved_language_model_scores_new_texts(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+    result = ml_jobs.run_language_classifier(spark, sf001, f"{tmp_path}/model")
+    known = {r.file_path: r.predicted for r in result["predictions"].collect()}
+    tokens = similarity_jobs.book_tokens(spark, sf001).groupBy("file_path").agg(F.collect_list("term").alias("terms"))
+    again = PipelineModel.load(f"{tmp_path}/model").transform(tokens.withColumn("label", F.lit("ENGLISH")))
+    assert all(r.predicted == known[r.file_path] for r in again.collect() if r.file_path in known)
 
 
 def test_language_classifier_accuracy(spark, sf001):
