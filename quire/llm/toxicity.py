@@ -8,8 +8,8 @@ The kernel is approximated from landmark words (Nyström), on which a linear
 support vector machine is trained.
 
 Labels belong to whole texts, so training alternates: a toxic text is
-represented by the words that look worst so far, a clean one by its words that
-come closest.  The text's score is a logistic function of its worst word.
+represented by the words that look worst so far, also with a letter put inside,
+a clean one by its words that come closest.  The text's score is a logistic function of its worst word.
 Because the machine is linear it folds into one weight per subsequence, so
 scoring a word needs no landmark.
 
@@ -39,6 +39,7 @@ LANDMARKS = 300
 DECAY = 0.8
 REACH = 6
 LONGEST_WORD = 40
+DISGUISES = 3
 _CODES = 32
 _START, _BLANK = 1, 255
 _ROUNDS = 4
@@ -208,6 +209,17 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+def _disguised(code: np.ndarray, offsets: np.ndarray, words: np.ndarray, rng: np.random.Generator
+               ) -> tuple[np.ndarray, np.ndarray]:
+    """The given words, each ``DISGUISES`` times, with a random letter put inside."""
+    code, offsets = _select(code, offsets, np.repeat(words, DISGUISES))
+    sizes = np.diff(offsets)
+    place = offsets[:-1] + 2 + (rng.random(len(sizes)) * np.maximum(sizes - 2, 1)).astype(np.int64)
+    place = np.minimum(place, offsets[1:])
+    return (np.insert(code, place, rng.integers(2, 28, len(place)).astype(code.dtype)),
+            offsets + np.arange(len(offsets)))
+
+
 def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel:
     """Train on labelled texts (1: toxic)."""
     y = np.array([label for _, label in sample], float)
@@ -239,11 +251,13 @@ def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel:
     clean = np.flatnonzero(seen[1] > 0)
     negative = rng.permutation(clean)[:4000]
     for _ in range(_ROUNDS):
-        words = np.concatenate([positive, negative])
-        label = np.repeat([1.0, -1.0], [len(positive), len(negative)])
-        weight = np.concatenate([seen[0][positive] / max(1, seen[0][positive].sum()),
+        known = seen[0][positive] / max(1, seen[0][positive].sum())
+        x = np.concatenate([embed(positive), _project(*_disguised(code, offsets, positive, rng), project),
+                            embed(negative)])
+        label = np.repeat([1.0, -1.0], [(1 + DISGUISES) * len(positive), len(negative)])
+        weight = np.concatenate([known, np.repeat(known / DISGUISES, DISGUISES),
                                  np.full(len(negative), 1 / max(1, len(negative)))])
-        w = _machine(embed(words), label, weight)
+        w = _machine(x, label, weight)
         model = ToxicityModel((project @ w[:-1]), float(w[-1]), None)
         margins = word_margins(code, offsets, model)
         worst = np.full(len(sample), -np.inf)
