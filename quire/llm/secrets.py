@@ -8,7 +8,8 @@ later ``db_password = K``) and scores each literal by how sensitive the name is
 that it ends up in and by whether it looks like a real value.
 
 Only texts that hold a sensitive word, ``AKIA`` or a long hexadecimal run are
-lexed; this is checked on the bytes of many texts at once and misses none.
+lexed; this is checked on the bytes of many texts at once.  Separators are
+passed over as in names, so no text with a secret is left out.
 
 Defined cases: a null text is empty; offsets count code points, the end is
 exclusive; repeated documents each get their row.
@@ -39,10 +40,10 @@ KINDS = ["assign", "access", "hex", "literal"]
 #: How sensitive a name is that holds one of these words, without regard to case and separators.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "secret": 1.0, "apikey": 1.0, "privatekey": 1.0,
              "accesskey": 0.9, "credential": 0.9, "token": 0.8, "pwd": 0.8, "authkey": 0.8}
-#: Parts of these words as they stand in texts, each without a separator inside.
-_TRACES = [b"passw", b"passphrase", b"secret", b"apikey", b"api", b"private", b"accesskey", b"access", b"credential",
-           b"token", b"pwd", b"authkey", b"auth"]
-_JOINED = {b"api", b"private", b"access", b"auth"}
+#: Bytes that may stand between the letters of a sensitive word in a name.
+_SEPARATORS = bytes([*b" -._", *range(128, 256)])
+#: Letters outside ASCII whose lower case begins with a letter from a to z.
+_FOLDED = ["\u0130".encode(), "\u212a".encode()]
 _PLACEHOLDER = re.compile(r"(?i)^(?:none|null|true|false|undefined|changeme|example|password|secret|token|[x*.<$%{].*)$")
 _PAIR = re.compile(r"""(?<![\w.-])(?P<name>"[\w.\- ]{1,80}"|'[\w.\- ]{1,80}'|[A-Za-z_][\w.-]{0,80})\s?\x20*(?::=|=>|=|:)\x20*
                        (?P<value>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^\s,;(){}\[\]"']+)""", re.VERBOSE)
@@ -105,20 +106,29 @@ def secrets_in(text: str) -> list[Span]:
     return sorted(plain + added, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
+def _places(data: bytes, word: bytes) -> np.ndarray:
+    """Where ``word`` begins in ``data``."""
+    found, i = [], data.find(word)
+    while i >= 0:
+        found.append(i)
+        i = data.find(word, i + 1)
+    return np.array(found, np.int64)
+
+
 def _suspects(texts: pa.Array) -> np.ndarray:
     """Numbers of the texts that may hold a secret."""
     data, offsets = utf8(texts)
     raw = data.tobytes()
-    low = raw.lower()
     starts, ends = word_spans(data, offsets, _HEX_BYTES)
-    at = starts[ends - starts >= SHORTEST["hex"]].tolist()
-    for buffer, trace in [(raw, b"AKIA"), *((low, t) for t in _TRACES)]:
-        i = buffer.find(trace)
-        while i >= 0:
-            if trace not in _JOINED or b"key" in low[i:i + 90]:
-                at.append(i)
-            i = buffer.find(trace, i + len(trace))
-    return np.unique(np.searchsorted(offsets, at, side="right") - 1).astype(int)
+    at = [starts[ends - starts >= SHORTEST["hex"]]]
+    at += [_places(raw, trace) for trace in (b"AKIA", *_FOLDED)]
+    owners = [np.searchsorted(offsets, np.concatenate(at), side="right") - 1]
+    kept = np.ones(256, bool)
+    kept[list(_SEPARATORS)] = False
+    joined = raw.lower().translate(None, _SEPARATORS)
+    joined_offsets = np.concatenate([[0], np.cumsum(kept[data])])[offsets]
+    owners += [np.searchsorted(joined_offsets, _places(joined, word.encode()), side="right") - 1 for word in SENSITIVE]
+    return np.unique(np.concatenate(owners)).astype(int)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import hashlib
 import random
 import re
 
-from quire.llm.secrets import find_secrets, secret_report, secrets_in
+from quire.llm.secrets import SENSITIVE, find_secrets, secret_report, secrets_in
 
 
 def plain(text):
@@ -53,3 +53,16 @@ def test_spans_and_empty_tables(make_docs):
     found = {r.doc_id: r.secrets for r in find_secrets(docs).collect()}
     assert [(s.kind, s.start, s.end) for s in found[1]] == [("literal", 5, 13)] and found[2] == []
     assert secret_report(make_docs([])).count() == 0
+
+
+def test_no_text_with_a_secret_is_left_out(make_docs):
+    rng = random.Random(7)
+    texts = ['ssl_pass_phrase = "q7Gk29fLm"', 'pass_word: "q7Gk29fLm"', '"pass-phrase" => "q7Gk29fLm"',
+             'TO\u212aEN_2 = "q7Gk29fLm"', 'AP\u0130_key2 = "q7Gk29fLm"', '"p w\u00e9d" = "q7Gk29fLm"']
+    for word in SENSITIVE:
+        for _ in range(20):
+            name = "".join(rng.choice([c, c.upper()]) + rng.choice(["", "", "_", "-", ".", "\u6f22"]) for c in word)
+            texts.append(f'my_{name}_1 = "q7Gk29fLm"')
+    found = {r.doc_id: r.secrets for r in find_secrets(make_docs(list(enumerate(texts)))).collect()}
+    for i, text in enumerate(texts):
+        assert [tuple(s) for s in found[i]] == [tuple(s) for s in secrets_in(text)] != []
