@@ -44,7 +44,10 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "secret": 1.0, "
 _SEPARATORS = bytes([*b" -._", *range(128, 256)])
 #: Letters outside ASCII whose lower case begins with a letter from a to z.
 _FOLDED = ["\u0130".encode(), "\u212a".encode()]
-_PLACEHOLDER = re.compile(r"(?i)^(?:none|null|true|false|undefined|changeme|example|password|secret|token|[x*.<$%{].*)$")
+#: Literals that as a whole stand for a value: fixed words, masks, and names to be filled in.
+_PLACEHOLDER = re.compile(r"""(?:none|null|true|false|undefined|changeme|example|password|secret|token
+                              |[x*.-]+|<[^<>]*>|%\w+%|%\(\w+\)s|\$?\{\{?(?:env:)?[\w.]+\}?\}|\$\([\w.]+\)
+                              |\$[a-z_]+(?:(?:->|[.:]+)[a-z_]+)*)""", re.VERBOSE | re.IGNORECASE)
 _PAIR = re.compile(r"""(?<![\w.-])(?P<name>"[\w.\- ]{1,80}"|'[\w.\- ]{1,80}'|[A-Za-z_][\w.-]{0,80})\s?\x20*(?::=|=>|=|:)\x20*
                        (?P<value>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^\s,;(){}\[\]"']+)""", re.VERBOSE)
 _HEX_BYTES = np.zeros(256, bool)
@@ -76,7 +79,7 @@ def name_score(name: str) -> float:
 
 def value_score(value: str) -> float:
     """How much a literal looks like a real secret: long enough, no placeholder, varied characters."""
-    if len(value) < SHORTEST["assign"] or _PLACEHOLDER.match(value) or " " in value:
+    if len(value) < SHORTEST["assign"] or _PLACEHOLDER.fullmatch(value) or " " in value:
         return 0.0
     bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
     return min(1.0, bits / 2.5)

@@ -48,6 +48,16 @@ def test_assignments_are_followed():
     assert literals('password = "h7Gk29xQ"') == []  # already a plain match
 
 
+def test_only_whole_placeholders_are_passed_over():
+    real = ["xoxb-2048-77ab", "$2b$12$Qm4vT9sLr8", "X7gQ29fLm", "%7gQ29fLm", "<7gQ29fLm", "{7gQ29fLm", "*7gQ29fLm",
+            ".7gQ29fLm", "$7gQ29fLm", "${DB_PWD:-q7Gk29fLm}"]
+    for value in real:
+        assert literals(f'SLACK_TOKEN_PROD = "{value}"') == [(value, "SLACK_TOKEN_PROD")]
+    for value in ["xxxxxxxx", "XXXX-XXXX-XXXX", "********", "${DB_PWD}", "$DB_PWD", "<your-pwd>", "{{db_pwd}}", "{db_pwd}",
+                  "%DB_PWD%", "$this->db_pwd", "changeme"]:
+        assert literals(f'SLACK_TOKEN_PROD = "{value}"') == []
+
+
 def test_spans_and_empty_tables(make_docs):
     docs = make_docs([(1, 'é K="h7Gk29xQ" access_key := K'), (2, "nothing here")])
     found = {r.doc_id: r.secrets for r in find_secrets(docs).collect()}
