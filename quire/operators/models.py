@@ -5,7 +5,8 @@ Features are built JVM-side from the fitted TF-IDF vocabulary:
 ``ElementwiseProduct`` applies the IDF weights and ``Normalizer`` scales to
 unit length, which reproduces the relational TF-IDF vectors as MLlib
 vectors.  The vocabulary is capped (10,000 terms by default), so handing it
-to the model builders is bounded.
+to the model builders is bounded.  Topics and the language classifier count
+all terms, hashed into buckets, so they need no vocabulary.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LANGUAGE_LABELS = ("ENGLISH", "FRENCH", "GERMAN", "SPANISH")
+TERM_BUCKETS = 1 << 18
 
 
 def _vocabulary(model: DataFrame) -> tuple[list[str], list[float]]:
@@ -61,18 +63,21 @@ def kmeans_clusters(features: DataFrame, k: int = 4, seed: int = 11,
     return arr.select("file_path", "cluster", dist.alias("distance"))
 
 
-def topic_mixtures(features: DataFrame, k: int = 4, seed: int = 13,
-                   max_iter: int = 20) -> tuple[DataFrame, DataFrame]:
-    """LDA on term counts: ((file_path, topic, weight), (topic, rank, term, weight))."""
+def hashed_counts(docs: DataFrame, terms_col: str = "terms", buckets: int = TERM_BUCKETS) -> DataFrame:
+    """Replace the terms by ``counts``, the sparse counts of all terms, hashed into ``buckets``."""
+    return HashingTF(inputCol=terms_col, outputCol="counts", numFeatures=buckets).transform(docs).drop(terms_col)
+
+
+def topic_mixtures(features: DataFrame, k: int = 4, seed: int = 13, max_iter: int = 20) -> DataFrame:
+    """(file_path, topic, weight): LDA on term counts."""
     lda = LDA(k=k, seed=seed, maxIter=max_iter, featuresCol="counts", optimizer="online")
-    model = lda.fit(features)
-    mix = model.transform(features).select(
+    mix = lda.fit(features).transform(features).select(
         "file_path", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight"))
-    return mix.select("file_path", F.col("topic").cast("int"), "weight"), model.describeTopics(10)
+    return mix.select("file_path", F.col("topic").cast("int"), "weight")
 
 
 def train_language_classifier(labelled: DataFrame, terms_col: str = "terms",
-                              buckets: int = 1 << 18) -> PipelineModel:
+                              buckets: int = TERM_BUCKETS) -> PipelineModel:
     """Multinomial naive Bayes on the counts of all terms, hashed into ``buckets``;
     labels indexed from ``label``."""
     pipeline = Pipeline(stages=[

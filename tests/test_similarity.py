@@ -116,6 +116,19 @@ def test_clusters_and_topics(spark, sf001):
     assert all(len(w) == 4 and sum(w) == pytest.approx(1.0, abs=1e-6) or sum(w) == 0 for w in mixture.values())
 
 
+def test_topics_see_rare_terms(spark, tmp_path):
+    # Made-up books: 10,000 words that stand in both common books fill the TF-IDF vocabulary.
+    def word(prefix, i):
+        return prefix + "".join(chr(97 + i // 26 ** k % 26) for k in range(3))
+
+    common = " ".join(word("common", i) for i in range(10_000))
+    rare = " ".join(word("rare", i) for i in range(300))
+    books = [("/a.txt", common), ("/b.txt", common), ("/c.txt", rare)]
+    spark.createDataFrame(books, "file_path string, text string").write.parquet(f"{tmp_path}/book_files.parquet")
+    weights = [r.weight for r in ml_jobs.topic_model(spark, str(tmp_path)).collect() if r.file_path == "/c.txt"]
+    assert len(weights) == 4 and sum(weights) == pytest.approx(1.0)  # a book without counted terms has only zeros
+
+
 def test_saved_language_model_scores_new_texts(spark, sf001, tmp_path):
     from pyspark.ml import PipelineModel
     result = ml_jobs.run_language_classifier(spark, sf001, f"{tmp_path}/model")
