@@ -16,6 +16,7 @@ every document is undetermined.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,52 +33,91 @@ SAMPLE_DOCUMENTS = 150
 SAMPLE_CHARACTERS = 300
 UNDETERMINED = "und"
 PIECE = 512
-_MAX_CODES = 250
+_COMMON = 128
+
+
+@dataclass(frozen=True)
+class Automaton:
+    """Moves of one language's automaton: twice the next state, plus one if the letter starts a new phrase.
+
+    ``near`` has them by state and letter code for the most common letters.  The
+    others have few moves each: ``far`` has those that go on with a phrase, by
+    ``keys`` (state times number of codes, plus code); ``again`` starts anew.
+    """
+
+    near: np.ndarray
+    keys: np.ndarray
+    far: np.ndarray
+    again: np.ndarray
+
+    def moves(self, state: np.ndarray, code: np.ndarray) -> np.ndarray:
+        common = self.near.shape[1]
+        if common == len(self.again):
+            return self.near[state, code]
+        move = self.again[code]
+        at = np.flatnonzero(code < common)
+        move[at] = self.near[state[at], code[at]]
+        at = np.flatnonzero(code >= common)
+        key = state[at].astype(np.int64) * len(self.again) + code[at]
+        place = np.searchsorted(self.keys, key)
+        known = self.keys[place] == key
+        move[at[known]] = self.far[place[known]]
+        return move
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """``codes`` maps code points to letter codes (0: no letter, 1: a letter no sample has, 2: space
-    between words); ``moves`` holds per language the automaton's transitions: twice the
-    next state, plus one if the character starts a new phrase."""
+    between words, then the samples' letters, common ones first)."""
 
     languages: tuple[str, ...]
     codes: np.ndarray
-    moves: tuple[np.ndarray, ...]
+    automata: tuple[Automaton, ...]
 
 
-def _suffix_automaton(text: np.ndarray, width: int) -> np.ndarray:
-    """Transitions (-1: none) of the automaton that accepts every substring of ``text``."""
-    size = 2 * len(text) + 2
-    following = np.full((size, width), -1, np.int32)
-    link, longest = [-1] * size, [0] * size
-    states, last = 1, 0
+def _suffix_automaton(text: np.ndarray) -> list[dict[int, int]]:
+    """Next state by letter code, for every state of the automaton that accepts every substring of ``text``."""
+    following: list[dict[int, int]] = [{}]
+    link, longest, last = [-1], [0], 0
     for c in text.tolist():
-        new = states
-        states += 1
-        longest[new] = longest[last] + 1
+        new = len(following)
+        following.append({})
+        link.append(0)
+        longest.append(longest[last] + 1)
         at = last
-        while at >= 0 and following[at, c] < 0:
-            following[at, c] = new
+        while at >= 0 and c not in following[at]:
+            following[at][c] = new
             at = link[at]
-        if at < 0:
-            link[new] = 0
-        else:
-            target = int(following[at, c])
+        if at >= 0:
+            target = following[at][c]
             if longest[at] + 1 == longest[target]:
                 link[new] = target
             else:
-                copy = states
-                states += 1
-                longest[copy] = longest[at] + 1
-                following[copy] = following[target]
-                link[copy] = link[target]
-                while at >= 0 and following[at, c] == target:
-                    following[at, c] = copy
+                copy = len(following)
+                following.append(dict(following[target]))
+                link.append(link[target])
+                longest.append(longest[at] + 1)
+                while at >= 0 and following[at].get(c) == target:
+                    following[at][c] = copy
                     at = link[at]
                 link[target] = link[new] = copy
         last = new
-    return following[:states]
+    return following
+
+
+def _automaton(text: np.ndarray, n_codes: int) -> Automaton:
+    following = _suffix_automaton(text)
+    state = np.repeat(np.arange(len(following)), [len(f) for f in following])
+    code = np.array([c for f in following for c in f], np.int64)
+    move = np.array([n * 2 for f in following for n in f.values()], np.int32)
+    again = np.ones(n_codes, np.int32)
+    again[code[state == 0]] = move[state == 0] + 1
+    near = np.tile(again[:_COMMON], (len(following), 1))
+    common = code < _COMMON
+    near[state[common], code[common]] = move[common]
+    keys = (state * n_codes + code)[~common]
+    order = np.argsort(keys)
+    return Automaton(near, np.append(keys[order], np.iinfo(np.int64).max), np.append(move[~common][order], 0), again)
 
 
 def _letters(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +130,7 @@ def _letters(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[
     drop[1:] &= gap[:-1]  # the first of several separators stays
     drop[first[:-1][np.diff(first) > 0]] |= gap[first[:-1][np.diff(first) > 0]]
     keep = ~drop
-    code = np.where(gap, np.uint8(2), code)[keep]
+    code = np.where(gap, codes.dtype.type(2), code)[keep]
     return code, np.concatenate([[0], np.cumsum(keep)])[first]
 
 
@@ -100,9 +140,9 @@ def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel:
     for text, language in sample:
         by_language.setdefault(str(language), []).append(text.lower())
     joined = {k: " ".join(v) for k, v in sorted(by_language.items())}
-    letters = sorted({c for text in joined.values() for c in text if c.isalpha()})[:_MAX_CODES]
-    number = {c: i + 3 for i, c in enumerate(letters)}
-    codes = np.zeros(0x110000, np.uint8)
+    seen = Counter(c for text in joined.values() for c in text if c.isalpha())
+    number = {c: i + 3 for i, c in enumerate(sorted(seen, key=lambda c: (-seen[c], c)))}
+    codes = np.zeros(0x110000, np.min_scalar_type(len(number) + 3))
     for point in range(0x110000):
         char = chr(point)
         if char.isalpha():
@@ -113,12 +153,8 @@ def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel:
         texts[language] = _letters(data, np.array([0, len(data)]), codes)[0]
     texts = {k: t for k, t in texts.items() if len(t)}
     length = int(np.median([len(t) for t in texts.values()])) if texts else 0
-    moves = []
-    for text in texts.values():
-        following = _suffix_automaton(text[:length], len(letters) + 3)
-        again = np.maximum(following[0], 0) * 2 + 1
-        moves.append(np.where(following >= 0, following * 2, again[None, :]).astype(np.int32))
-    return LanguageModel(tuple(texts), codes, tuple(moves))
+    automata = tuple(_automaton(text[:length], len(number) + 3) for text in texts.values())
+    return LanguageModel(tuple(texts), codes, automata)
 
 
 def phrase_counts(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
@@ -131,12 +167,12 @@ def phrase_counts(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np
     length = np.minimum(start + PIECE, offsets[owner + 1]) - start
     order = np.argsort(-length, kind="stable")
     start, active = start[order], len(order) - np.cumsum(np.bincount(length, minlength=1))
-    counts = np.zeros((len(sizes), len(model.moves)))
-    for k, moves in enumerate(model.moves):
+    counts = np.zeros((len(sizes), len(model.automata)))
+    for k, automaton in enumerate(model.automata):
         state, phrases = np.zeros(len(order), np.int32), np.zeros(len(order), np.int32)
         for step in range(len(active) - 1):
             n = active[step]
-            move = moves[state[:n], code[start[:n] + step]]
+            move = automaton.moves(state[:n], code[start[:n] + step])
             phrases[:n] += move & 1
             state[:n] = move >> 1
         counts[:, k] = np.bincount(owner[order], phrases, len(sizes))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -43,6 +44,20 @@ def test_phrases_match_a_plain_search(monkeypatch):
     assert sizes[-2:].tolist() == [0, 0]
 
 
+def test_scripts_with_many_letters(monkeypatch):
+    # Made-up texts: both languages write words of equal length with the same 2,000 ideographs, in another order.
+    monkeypatch.setattr(language, "PIECE", 10**6)
+    rng = random.Random(3)
+    letters = [chr(0x4E00 + i) for i in range(2000)]
+    known = {name: "".join(rng.sample(letters, 2000)) for name in ("ja", "zh")}
+    known["ko"] = "".join(chr(0xAC00 + i) for i in range(2000))
+    model = language.fit_languages([(text, name) for name, text in known.items()])
+    texts = [text[i:i + 6] for text in known.values() for i in (0, 700, 1990)] + [known["zh"][5:9] + "abc" + letters[7]]
+    assert language.predict(pa.array(texts[:9]), model)[0].tolist() == ["ja"] * 3 + ["zh"] * 3 + ["ko"] * 3
+    for row, text in zip(language.phrase_counts(pa.array(texts), model)[0], texts):
+        assert row.tolist() == [plain_phrases(text, known[name]) for name in model.languages]
+
+
 def test_undetermined_and_repeated_rows(make_docs):
     docs = make_docs([(1, "the dog and the fox"), (2, None), (3, ""), (4, "12 !? 34"), (5, "über den hund"),
                       (5, "über den hund"), (6, "the dog " * 20_000), (7, "漢字")])
