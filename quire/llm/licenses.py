@@ -6,7 +6,9 @@ are joined to all their template positions in Spark.  A copied passage gives
 hits with one difference between document and template position, its
 diagonal, so votes are counted per document, template and diagonal, and
 diagonals that lie close together (a few words were added or left out) are
-merged.  A merged passage counts if it covers enough of the template.
+merged.  A merged passage counts if it covers enough of the template and does
+not lie inside a longer one ("under CC BY" in "under CC BY-SA"); of templates
+found in the same words, the one covered best counts.
 
 Besides, phrases that name a licence are reported wherever their words stand.
 
@@ -40,7 +42,7 @@ TEMPLATES = [
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
+    ("apache", "Licensed under the Apache License"),
     ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the "
                "License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("gpl", "licensed under the GNU General Public License"),
@@ -48,12 +50,27 @@ TEMPLATES = [
             "General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("cc", "This work is licensed under a Creative Commons Attribution International License"),
+    ("cc", "licensed under a Creative Commons Attribution"),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("isc", "under the ISC License"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in "
+                  "source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any "
+                  "means"),
+    ("unlicense", "under the Unlicense"),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+             "and to alter it and redistribute it freely, subject to the following restrictions"),
+    ("zlib", "under the zlib License"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+            "License"),
+    ("epl", "under the Eclipse Public License"),
 ]
+TEMPLATES += [("cc-" + code.lower(), f"{before}CC {code}")
+              for code in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+              for before in ("", "under ", "under a ", "under the ", "License: ") if before or code != "BY"]
 
 
 def template_grams(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
@@ -142,14 +159,22 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     votes = (scanned.filter(F.size("hits") > 0).select("doc_id", F.inline("hits"))
              .withColumnRenamed("at", "doc_at").join(F.broadcast(grams), "gram")
              .withColumn("diagonal", F.col("doc_at") - F.col("at"))
-             .groupBy("doc_id", "template", "label", "size", "diagonal").agg(F.collect_set("at").alias("covered")))
+             .groupBy("doc_id", "template", "label", "size", "diagonal").agg(F.collect_set("at").alias("covered"),
+                                                                         F.min("doc_at").alias("first"),
+                                                                         F.max("doc_at").alias("last")))
     near = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     passages = (votes.withColumn("new", (F.col("diagonal") - F.lag("diagonal").over(near) > DRIFT).cast("int"))
                 .withColumn("passage", F.sum(F.coalesce("new", F.lit(0))).over(near))
                 .groupBy("doc_id", "template", "label", "size", "passage")
-                .agg((F.size(F.array_distinct(F.flatten(F.collect_list("covered")))) / F.col("size")).alias("share"))
-                .filter(F.col("share") >= COVERAGE))
-    found = passages.groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
+                .agg((F.size(F.array_distinct(F.flatten(F.collect_list("covered")))) / F.col("size")).alias("share"),
+                     F.min("first").alias("first"), F.max("last").alias("last"))
+                .filter(F.col("share") >= COVERAGE)
+                .groupBy("doc_id", "first", "last", "share").agg(F.collect_set("label").alias("labels")))
+    before = (Window.partitionBy("doc_id").orderBy("first", F.desc("last"), F.desc("share"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    found = (passages.withColumn("reached", F.max("last").over(before))
+             .filter("reached IS NULL OR reached < last").groupBy("doc_id")
+             .agg(F.array_distinct(F.flatten(F.collect_list("labels"))).alias("more"), F.max("share").alias("share")))
 
     label = F.create_map(*[F.lit(x) for item in phrases.items() for x in item])
     named = F.array_sort(F.array_distinct(F.transform(

@@ -42,5 +42,23 @@ def test_notices_with_changed_words(make_docs):
     assert found[1][1] >= 0.6 and found[2][1] == 0 and found[5][1] == 1
 
 
+def test_any_version_and_more_licences(make_docs):
+    expected = {
+        "Licensed under CC BY 3.0": "cc-by", "Licensed under CC BY 4.0": "cc-by", "Released under CC BY-SA 2.5.": "cc-by-sa",
+        "Text: CC BY-NC-SA 3.0": "cc-by-nc-sa", "available under the CC BY-NC 3.0 licence": "cc-by-nc",
+        "Photos under CC BY 2.0, texts under CC BY-ND 3.0": "cc-by,cc-by-nd",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "cc",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions:": "zlib",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "v1.0 which accompanies this distribution": "epl",
+        "She put the letter under the table and asked for permission to use the phone.": ""}
+    found = {r.doc_id: r.labels for r in find_licenses(make_docs(list(enumerate(expected)))).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 def test_no_documents(make_docs):
     assert find_licenses(make_docs([])).count() == 0
