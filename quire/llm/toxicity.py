@@ -34,7 +34,7 @@ from quire.llm.samples import bounded_sample, held_out
 from quire.llm.texts import mix, slices, utf8
 
 SAMPLE_DOCUMENTS = 1500
-SAMPLE_CHARACTERS = 4000
+SAMPLE_CHARACTERS = 6_000_000  # of all texts of a label
 LANDMARKS = 300
 DECAY = 0.8
 REACH = 6
@@ -293,7 +293,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from the labelled documents outside the held-out fold; reads their text and toxic."""
     return fit_toxicity(bounded_sample(docs, labels.filter(~held_out()), "toxic", SAMPLE_DOCUMENTS,
-                                       SAMPLE_CHARACTERS))
+                                       total=SAMPLE_CHARACTERS))
 
 
 def document_toxicity(spark, tables_dir: str) -> DataFrame:

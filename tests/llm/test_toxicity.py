@@ -58,3 +58,11 @@ def test_without_both_labels_nothing_is_toxic(spark, make_docs):
     labels = spark.createDataFrame([(1, None, 0), (2, None, None)], "doc_id bigint, quality int, toxic int")
     found = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).collect()
     assert [r.score for r in found] == [0.0, 0.0]
+
+
+def test_insults_late_in_a_text_are_learned(spark, make_docs):
+    rows = [(i, "bakelo mi vordan " * 300 + text, y) for i, (text, y) in enumerate(invented(150, 3))]
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id bigint, toxic int")
+    learned = toxicity.learn_toxicity(make_docs([(i, text) for i, text, _ in rows]), labels)
+    low, high = toxicity.scores(pa.array(["bakelo mi vordan", "bakelo slimehead vordan"]), learned)
+    assert low < 0.5 < high
