@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 from quire.plans import corpus_jobs, metadata_jobs, wordcount_jobs
 from quire.sources.tables import current_version, read_current
 
