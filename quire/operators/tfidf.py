@@ -77,9 +77,15 @@ def vocabulary(counts: DataFrame, n_docs, vocab_size: int = DEFAULT_VOCAB_SIZE,
     cut is a per-partition top-k and a merge of at most ``vocab_size`` rows
     per partition, so the index is numbered over a bounded result.
     """
+    return cap_vocabulary(document_frequencies(counts), n_docs, vocab_size, min_df)
+
+
+def cap_vocabulary(frequencies: DataFrame, n_docs, vocab_size: int = DEFAULT_VOCAB_SIZE,
+                   min_df: float = DEFAULT_MIN_DF) -> DataFrame:
+    """``vocabulary`` from (term, total_count, doc_freq) of all terms."""
     n = n_docs if isinstance(n_docs, Column) else F.lit(int(n_docs))
     threshold = n * F.lit(float(min_df)) if min_df < 1 else F.lit(float(min_df))
-    df = document_frequencies(counts).filter(F.col("doc_freq") >= threshold)
+    df = frequencies.filter(F.col("doc_freq") >= threshold)
     order = [F.desc("total_count"), F.asc("term")]
     top = df.orderBy(*order).limit(int(vocab_size))
     return top.select(

@@ -78,6 +78,13 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [] if found is None else [str(st.getPath().toString()) for st in found]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder in its Hadoop file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(place) and fs.getFileStatus(place).isDirectory()
+
+
 def empty_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
     """Zero-length files as qualified URIs: those a pattern names, or those below a folder
     whose names end in ``suffix``.
