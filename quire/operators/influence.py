@@ -50,13 +50,18 @@ def author_years(meta: DataFrame) -> DataFrame:
 
 
 def influence_edges(ay: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """Every edge (influencer, follower, year_a, year_b), as an equi-join on the later year."""
+    """Every edge (influencer, follower, year_a, year_b), as an equi-join on the later year.
+
+    The followers of a year are split by a salt, so a popular year is shared by several tasks.
+    """
     _check_window(window)
+    salts = F.explode(F.array(*[F.lit(i) for i in range(YEAR_SALTS)])).alias("salt")
     src = ay.select(F.col("author").alias("influencer"), F.col("year").alias("year_a"),
                     F.explode(F.sequence(F.col("year") + 1, F.col("year") + int(window)))
-                    .alias("year_b"))
-    dst = ay.select(F.col("author").alias("follower"), F.col("year").alias("year_b"))
-    return (src.join(dst, "year_b").filter(F.col("influencer") != F.col("follower"))
+                    .alias("year_b")).select("*", salts)
+    dst = ay.select(F.col("author").alias("follower"), F.col("year").alias("year_b"),
+                    F.pmod(F.xxhash64("author"), F.lit(YEAR_SALTS)).cast("int").alias("salt"))
+    return (src.join(dst, ["year_b", "salt"]).filter(F.col("influencer") != F.col("follower"))
             .select("influencer", "follower", "year_a", "year_b"))
 
 
@@ -114,15 +119,13 @@ def class_links(classes: DataFrame, windows) -> DataFrame:
 
 def class_degrees(links: DataFrame) -> DataFrame:
     """(window, cls, out_degree, in_degree) for every class with a link in or out."""
-    self_link = F.when(F.col("src") == F.col("dst"), F.lit(1)).otherwise(F.lit(0))
-    out = links.groupBy("window", F.col("src").alias("cls")).agg(
-        (F.sum("dst_size") - F.sum(self_link)).alias("out_degree"))
-    inn = links.groupBy("window", F.col("dst").alias("cls")).agg(
-        (F.sum("src_size") - F.sum(self_link)).alias("in_degree"))
-    return (out.join(inn, ["window", "cls"], "full")
-            .select("window", "cls",
-                    F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree"),
-                    F.coalesce("in_degree", F.lit(0)).cast("long").alias("in_degree")))
+    others = F.when(F.col("src") == F.col("dst"), F.lit(-1)).otherwise(F.lit(0))
+    none = F.lit(0).cast("long")
+    ends = F.explode(F.array(
+        F.struct(F.col("src").alias("cls"), (F.col("dst_size") + others).alias("to"), none.alias("from")),
+        F.struct(F.col("dst").alias("cls"), none.alias("to"), (F.col("src_size") + others).alias("from"))))
+    return links.select("window", ends.alias("end")).groupBy("window", F.col("end.cls").alias("cls")).agg(
+        F.sum("end.to").alias("out_degree"), F.sum("end.from").alias("in_degree"))
 
 
 def degree_by_window(ay: DataFrame, windows=tuple(range(1, 11))) -> DataFrame:
@@ -170,6 +173,19 @@ def top_authors(ay: DataFrame, direction: str, k: int = 5,
     raise ValueError("direction must be 'out' or 'in'")
 
 
+def top_both_ways(degrees: DataFrame, k: int = 5) -> DataFrame:
+    """(direction, rank, author, degree): the ``k`` highest out-degrees ('out') and in-degrees ('in').
+
+    Each task keeps its own first ``k`` per direction before the shuffle.
+    """
+    ways = F.explode(F.array(*[F.struct(F.lit(way).alias("direction"), F.col(f"{way}_degree").alias("degree"))
+                               for way in ("out", "in")]))
+    order = Window.partitionBy("direction").orderBy(F.desc("degree"), "author")
+    return (degrees.select("author", ways.alias("way")).select("author", "way.*").filter(F.col("degree") > 0)
+            .withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= int(k))
+            .select("direction", "rank", "author", "degree"))
+
+
 def mutual_pairs(ay: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """(author_a, author_b), a < b: authors with edges in both directions.
 
@@ -184,9 +200,10 @@ def mutual_pairs(ay: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     mutual = links.join(back, ["src", "dst"]).filter(F.col("src") <= F.col("dst"))
     a = authors.select(F.col("author").alias("x"), F.col("cls").alias("src"))
     b = authors.select(F.col("author").alias("y"), F.col("cls").alias("dst"))
-    pairs = mutual.join(a, "src").join(b, "dst").filter(F.col("x") != F.col("y"))
-    return pairs.select(F.least("x", "y").alias("author_a"),
-                        F.greatest("x", "y").alias("author_b")).distinct()
+    # Every author has one class, so only pairs inside a class would come out twice.
+    once = (F.col("src") < F.col("dst")) | (F.col("x") < F.col("y"))
+    return mutual.join(a, "src").join(b, "dst").filter(once).select(
+        F.least("x", "y").alias("author_a"), F.greatest("x", "y").alias("author_b"))
 
 
 def edges_per_year(ay: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:

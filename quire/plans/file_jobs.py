@@ -7,6 +7,8 @@ table jobs run on it; ``import_books`` gives that table to any other job.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from quire.session import scratch_path
 from quire.sources.files import read_corpus
 from quire.sources.tables import table_path
 
+logger = logging.getLogger(__name__)
+
 
 def import_books(spark: SparkSession, path: str, root: str | None = None) -> str:
     """Read book files into a new tables folder and return it.
@@ -35,8 +39,13 @@ def metadata_analysis(spark: SparkSession, path: str, root: str | None = None) -
 
 
 def author_influence(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """The five most influential and the five most influenced authors."""
-    return influence_jobs.author_influence_job(spark, import_books(spark, path, root))
+    """The five most influential and the five most influenced authors.
+
+    The number of distinct author-year pairs behind them is logged.
+    """
+    report = influence_jobs.run_author_influence(spark, import_books(spark, path, root))
+    logger.info("%d distinct author-year pairs", report["author_year_pairs"])
+    return report["ranking"]
 
 
 def tfidf_similarity(spark: SparkSession, path: str, root: str | None = None,

@@ -81,18 +81,13 @@ def author_influence_job(spark: SparkSession, tables_dir: str, k: int = 5,
 
     Both directions come from one class-degree computation.
     """
-    degrees = I.degree_by_window(_author_years(spark, tables_dir), [window])
-    out = I.top_ranked(degrees.filter(F.col("out_degree") > 0), "author", "out_degree", k)
-    inn = I.top_ranked(degrees.filter(F.col("in_degree") > 0), "author", "in_degree", k)
-    return (out.select(F.lit("out").alias("direction"), "*")
-            .unionByName(inn.select(F.lit("in").alias("direction"), "*")))
+    return I.top_both_ways(I.degree_by_window(_author_years(spark, tables_dir), [window]), k)
 
 
 def run_author_influence(spark: SparkSession, tables_dir: str, k: int = 5, window: int = 5):
     """The report: the number of distinct author-year pairs and the two top-``k`` lists."""
-    pairs = _author_years(spark, tables_dir).count()
-    ranking = author_influence_job(spark, tables_dir, k, window)
-    return {"author_year_pairs": pairs, "ranking": ranking}
+    pairs = _author_years(spark, tables_dir)
+    return {"author_year_pairs": pairs.count(), "ranking": I.top_both_ways(I.degree_by_window(pairs, [window]), k)}
 
 
 # ----------------------------------------------- the same results in DuckDB SQL

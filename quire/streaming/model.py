@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators.tfidf import DEFAULT_MIN_DF, DEFAULT_VOCAB_SIZE, cap_vocabulary, idf_weights, term_counts
+from quire.plans.corpus_jobs import CORPUS_UPSERT_SQL
+from quire.plans.similarity_jobs import TFIDF_MODEL_SQL
 from quire.session import scratch_path
 from quire.sources.tables import book_files
 from quire.streaming import state
@@ -113,3 +115,11 @@ def streaming_tfidf_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_to_end(follow_corpus(table_stream(spark, tables_dir, "book_arrivals"), book_files(spark, tables_dir),
                              f"{work}/model", f"{work}/checkpoint"))
     return current_model(spark, f"{work}/model")
+
+
+# The final result in DuckDB SQL: the model fitted on the corpus after all deliveries.
+STREAMING_TFIDF_MODEL_SQL = f"""
+WITH corpus AS MATERIALIZED ({CORPUS_UPSERT_SQL}), fitted AS (
+{TFIDF_MODEL_SQL.replace("FROM book_files", "FROM corpus")})
+SELECT * FROM fitted
+"""
