@@ -161,7 +161,7 @@ def word_table(docs: DataFrame, spec, table_words: int = TABLE_WORDS) -> dict[by
 
 
 def encode(docs: DataFrame, tokenizer_path: str, table_words: int = TABLE_WORDS) -> DataFrame:
-    """The documents with ``ids``, the token ids of their text, in place of ``text``."""
+    """The documents with ``ids``, the token ids of their text, in place of ``text`` and of their own ``ids``."""
     return _encoded(docs, TokenizerSpec.read(tokenizer_path), table_words,
                     "ids array<int>", lambda ids, offsets, _: _as_lists(ids, offsets))
 
@@ -171,7 +171,10 @@ def _as_lists(ids: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str, table_words: int = TABLE_WORDS) -> DataFrame:
-    """The documents with ``ids`` and ``n_tokens``; ``text`` is what the ids decode to."""
+    """The documents with ``ids`` and ``n_tokens``; ``text`` is what the ids decode to.
+
+    Columns that the documents have under these names are replaced.
+    """
     def both(ids: np.ndarray, offsets: np.ndarray, spec: TokenizerSpec) -> dict[str, pa.Array]:
         return {"text": pa.array(_decode_texts(ids, offsets, spec.text), pa.string()),
                 **_as_lists(ids, offsets), "n_tokens": pa.array(np.diff(offsets), pa.int64())}
@@ -206,15 +209,16 @@ def _encoded(docs: DataFrame, spec: TokenizerSpec, table_words: int, schema: str
     context = docs.sparkSession.sparkContext
     spec = context.broadcast(spec)
     table = context.broadcast(word_table(docs, spec, table_words))
-    kept = [c for c in docs.columns if c != "text"]
+    made = {"text", *(column.split()[0] for column in schema.split(", "))}
+    kept = [f for f in docs.schema if f.name not in made]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             ids = _encode_texts(part.column("text"), spec.value, table.value)
-            yield pa.record_batch({**{c: part.column(c) for c in kept}, **finish(*ids, spec.value)})
+            yield pa.record_batch({**{f.name: part.column(f.name) for f in kept}, **finish(*ids, spec.value)})
 
-    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return (docs.select(*[f"`{c}`" for c in kept], F.col("text").cast("string").alias("text"))
+    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
+    return (docs.select(*[f"`{f.name}`" for f in kept], F.col("text").cast("string").alias("text"))
             .mapInArrow(run, f"{names}, {schema}"))
 
 

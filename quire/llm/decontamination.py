@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from quire.llm.texts import (
     LETTERS_DIGITS,
@@ -145,7 +146,7 @@ def _scan(docs: DataFrame, key: str, windows: DataFrame) -> DataFrame:
     """key, n_words, hits (word range and byte range) and items per document."""
     shared = docs.sparkSession.sparkContext.broadcast(_window_sets(windows))
     id_type = windows.schema["item_id"].dataType.simpleString()
-    out_type = pa.int64() if id_type == "bigint" else pa.string()
+    out_type = to_arrow_type(windows.schema["item_id"].dataType)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookups = {n: _WindowSet(*parts) for n, parts in shared.value.items()}
@@ -241,7 +242,8 @@ def cut_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS
 
     found = (find_contamination(docs, items, size).filter(F.size("hits") > 0)
              .select("doc_id", "hits").dropDuplicates(["doc_id"]))
-    return docs.join(found, "doc_id", "left").withColumn("text", cut("text", "hits")).select(docs.columns)
+    cleaned = [cut("d.text", "f.hits").alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
+    return docs.alias("d").join(found.alias("f"), F.col("d.doc_id") == F.col("f.doc_id"), "left").select(cleaned)
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:

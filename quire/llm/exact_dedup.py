@@ -61,15 +61,25 @@ def group_copies(docs: DataFrame, salts: int = SALTS, digest=_digest) -> DataFra
 
 
 def drop_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
-    """The document with the largest doc_id of each text, with all its columns."""
+    """The document with the largest doc_id of each text, with all its columns.
+
+    Rows that share a doc_id but not their text are different documents.
+    """
     groups = materialize(group_copies(docs, salts), "copies")
-    dropped = groups.filter("doc_id <> keep_id").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.filter("doc_id = keep_id").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+
+    def same(rows: DataFrame, some: DataFrame):
+        text = F.coalesce(rows["text"].cast("string"), F.lit(""))
+        return (rows["doc_id"] == some["doc_id"]) & (F.sha2(text, 256) == some["text_sha256"])
+
+    dropped = groups.filter("doc_id <> keep_id").select("doc_id", "text_sha256")
+    kept = docs.join(dropped, same(docs, dropped), "left_anti")
+    repeated = (groups.filter("doc_id = keep_id").groupBy("doc_id", "text_sha256").count().filter("count > 1")
+                .select("doc_id", "text_sha256"))
     if repeated.isEmpty():
         return kept
-    return (kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)))
+    return kept.join(repeated, same(kept, repeated), "left_anti").unionByName(
+        kept.join(repeated, same(kept, repeated), "left_semi")
+        .withColumn("text", F.coalesce("text", F.lit(""))).dropDuplicates(["doc_id", "text"]))
 
 
 def exact_copies(spark, tables_dir: str) -> DataFrame:

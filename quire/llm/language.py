@@ -3,7 +3,9 @@
 For every language a suffix automaton holds a bounded sample of its labelled
 text.  A document is parsed greedily into phrases, each the longest run of
 characters that occurs somewhere in the sample.  A text needs few, long
-phrases of its own language; the language with the fewest phrases wins.
+phrases of its own language.  Phrases also grow with the logarithm of the sample,
+so their number is multiplied by it; divided by the text's length that estimates
+the cross-entropy of text and language, and the lowest wins.
 
 Only letters count: case is folded and everything between letters is one
 space.  Whole texts are parsed, in pieces that run in step.
@@ -17,7 +19,7 @@ every document is undetermined.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +32,7 @@ from quire.llm.samples import bounded_sample, held_out
 from quire.llm.texts import keep_rows, slices, utf8
 
 SAMPLE_DOCUMENTS = 150
-SAMPLE_CHARACTERS = 300
+SAMPLE_CHARACTERS = 45_000  # of all texts of a language
 UNDETERMINED = "und"
 PIECE = 512
 _COMMON = 128
@@ -73,6 +75,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     codes: np.ndarray
     automata: tuple[Automaton, ...]
+    sizes: tuple[int, ...]  # letters of each language's sample
 
 
 def _suffix_automaton(text: np.ndarray) -> list[dict[int, int]]:
@@ -153,13 +156,19 @@ def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel:
         texts[language] = _letters(data, np.array([0, len(data)]), codes)[0]
     texts = {k: t for k, t in texts.items() if len(t)}
     length = int(np.median([len(t) for t in texts.values()])) if texts else 0
-    automata = tuple(_automaton(text[:length], len(number) + 3) for text in texts.values())
-    return LanguageModel(tuple(texts), codes, automata)
+    cut = [text[:length] for text in texts.values()]
+    automata = tuple(_automaton(text, len(number) + 3) for text in cut)
+    return LanguageModel(tuple(texts), codes, automata, tuple(map(len, cut)))
 
 
 def phrase_counts(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Phrases that each text (row) needs in each language (column), and its letter codes' number."""
     code, offsets = _letters(*utf8(texts), model.codes)
+    return _parse(code, offsets, model.automata), np.diff(offsets)
+
+
+def _parse(code: np.ndarray, offsets: np.ndarray, automata: Sequence[Automaton]) -> np.ndarray:
+    """Phrases begun after the first one, by text (row) and automaton (column)."""
     sizes = np.diff(offsets)
     parts = -(-sizes // PIECE)
     owner = np.repeat(np.arange(len(sizes)), parts)
@@ -167,8 +176,8 @@ def phrase_counts(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np
     length = np.minimum(start + PIECE, offsets[owner + 1]) - start
     order = np.argsort(-length, kind="stable")
     start, active = start[order], len(order) - np.cumsum(np.bincount(length, minlength=1))
-    counts = np.zeros((len(sizes), len(model.automata)))
-    for k, automaton in enumerate(model.automata):
+    counts = np.zeros((len(sizes), len(automata)))
+    for k, automaton in enumerate(automata):
         state, phrases = np.zeros(len(order), np.int32), np.zeros(len(order), np.int32)
         for step in range(len(active) - 1):
             n = active[step]
@@ -176,7 +185,7 @@ def phrase_counts(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np
             phrases[:n] += move & 1
             state[:n] = move >> 1
         counts[:, k] = np.bincount(owner[order], phrases, len(sizes))
-    return counts, sizes
+    return counts
 
 
 def predict(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
@@ -185,6 +194,8 @@ def predict(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarr
     names = np.array([*model.languages, UNDETERMINED], object)
     if len(names) == 1:
         return np.full(len(sizes), UNDETERMINED, object), np.zeros(len(sizes))
+    growth = np.log(np.array(model.sizes) + 1.0)
+    counts = (counts + 1) * growth / growth.max()
     best = np.where(sizes == 0, len(names) - 1, counts.argmin(axis=1))
     score = 1 / np.exp(np.clip(counts.min(axis=1, keepdims=True) - counts, -50, 0)).sum(axis=1)
     return names[best], np.where(sizes == 0, 0.0, score)
@@ -208,7 +219,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """A model from the labelled documents outside the held-out fold; reads text and lang."""
     labels = docs.select("doc_id", "lang").filter(~held_out())
-    return fit_languages(bounded_sample(docs, labels, "lang", SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS))
+    return fit_languages(bounded_sample(docs, labels, "lang", SAMPLE_DOCUMENTS, total=SAMPLE_CHARACTERS))
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:

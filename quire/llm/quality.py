@@ -23,12 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.samples import bounded_sample, held_out
+from quire.llm.samples import held_out, sampled_rows
 from quire.llm.texts import NON_SPACE, slices, utf8, word_hashes
 from quire.session import materialize
 
 SAMPLE_DOCUMENTS = 2000
-SAMPLE_CHARACTERS = 5000
 _WEAKEST, _STRONGEST = 1.0, 1e6
 _KINDS = np.full(256, 4, np.uint8)  # 0 lower case, 1 upper case, 2 digit, 3 space, 4 symbol, 5 other characters
 _KINDS[97:123], _KINDS[65:91], _KINDS[48:58], _KINDS[[9, 10, 11, 12, 13, 32]], _KINDS[128:] = 0, 1, 2, 3, 5
@@ -61,10 +60,15 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
 def fit_classifier(sample: list[tuple[str, int]]) -> np.ndarray | None:
     """Logistic regression on labelled texts (1: good); None without both labels."""
-    y = np.array([label for _, label in sample], float)
-    if len(set(y)) < 2:
+    return fit_weights(text_features(pa.array([t for t, _ in sample], pa.string())), [label for _, label in sample])
+
+
+def fit_weights(features: np.ndarray, labels: list[int]) -> np.ndarray | None:
+    """``fit_classifier`` on the features of the texts."""
+    y = np.array(labels, float)
+    if len(set(labels)) < 2:
         return None
-    x = np.column_stack([text_features(pa.array([t for t, _ in sample])), np.ones(len(y))])
+    x = np.column_stack([features, np.ones(len(y))])
     weight = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
     w = np.zeros(x.shape[1])
 
@@ -81,9 +85,25 @@ def fit_classifier(sample: list[tuple[str, int]]) -> np.ndarray | None:
     return w
 
 
+def learn_quality(docs: DataFrame, labels: DataFrame) -> np.ndarray | None:
+    """Weights from the labelled documents; whole texts are read where they lie and only their features collected."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            yield pa.record_batch({"features": pa.array(list(text_features(part.column("text"))), pa.list_(pa.float64())),
+                                   "label": part.column("label")})
+
+    sample = sampled_rows(docs, labels, "quality", SAMPLE_DOCUMENTS)
+    found = sample.select("text", F.col("label").cast("int").alias("label"), "rank").repartition("rank").mapInArrow(
+        run, "features array<double>, label int").orderBy("label", "features").collect()
+    return fit_weights(np.array([r.features for r in found]), [r.label for r in found])
+
+
 def classify(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
-    """The documents without their text, with ``evidence``, the classifier's probability of good text."""
-    kept = [f for f in docs.schema if f.name != "text"]
+    """The documents without their text, with ``evidence``, the classifier's probability of good text.
+
+    A column that the documents have under this name is replaced.
+    """
+    kept = [f for f in docs.schema if f.name not in ("text", "evidence")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -170,7 +190,7 @@ def document_quality(spark, tables_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter(~held_out())
-    weights = fit_classifier(bounded_sample(docs, labels, "quality", SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS))
+    weights = learn_quality(docs, labels)
     sites = docs.select("doc_id", "text", F.col("source").alias("host"), F.col("lang").alias("path"))
     return combine_evidence(classify(sites, weights)).select(
         "doc_id", held_out().alias("held_out"), "evidence", "host_mean", "path_mean", "score",

@@ -13,15 +13,12 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % FOLDS == 0
 
 
-def bounded_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int,
-                   characters: int | None = None, total: int | None = None) -> list[tuple[str, object]]:
-    """(text, label) pairs of at most ``per_label`` documents of each label.
+def sampled_rows(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
+    """(doc_id, text, label, rank): whole texts of at most ``per_label`` documents of each label.
 
     ``labels`` has doc_id and the label; those with the smallest hash of doc_id
-    are taken.  The sample is bounded whatever the tables hold: each text is cut
-    to its first ``characters`` characters, or whole texts are taken until those
-    of a label have ``total`` characters.  Only the sample's few ids are sent to
-    the scan of ``docs``.  Rows without a label or text are passed over.
+    are taken.  Only their few ids are sent to the scan of ``docs``.  Rows without
+    a label or text are passed over.
     """
     rows = labels.select("doc_id", F.col(label).alias("label")).filter("label IS NOT NULL")
     share = F.lit(1.0)
@@ -32,8 +29,21 @@ def bounded_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: in
            .filter(F.col("order") / 2.0**64 + 0.5 <= share))
     rank = F.row_number().over(Window.partitionBy("label").orderBy("order", "doc_id"))
     picked = few.withColumn("rank", rank).filter(F.col("rank") <= per_label)
-    text = F.col("text") if characters is None else F.substring("text", 1, characters)
-    found = docs.filter("text IS NOT NULL").select("doc_id", text.alias("text")).join(F.broadcast(picked), "doc_id")
+    return docs.filter("text IS NOT NULL").select("doc_id", F.col("text").cast("string").alias("text")).join(
+        F.broadcast(picked), "doc_id")
+
+
+def bounded_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int,
+                   characters: int | None = None, total: int | None = None) -> list[tuple[str, object]]:
+    """(text, label) pairs of at most ``per_label`` documents of each label.
+
+    The sample of ``sampled_rows``, bounded whatever the tables hold: each text is
+    cut to its first ``characters`` characters, or whole texts are taken until
+    those of a label have ``total`` characters.
+    """
+    found = sampled_rows(docs, labels, label, per_label)
+    if characters is not None:
+        found = found.withColumn("text", F.substring("text", 1, characters))
     if total is not None:
         before = Window.partitionBy("label").orderBy("rank", "text").rowsBetween(Window.unboundedPreceding, -1)
         found = (found.withColumn("before", F.coalesce(F.sum(F.length("text")).over(before), F.lit(0)))

@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -50,6 +52,9 @@ _PLACEHOLDER = re.compile(r"""(?:none|null|true|false|undefined|changeme|example
                               |\$[a-z_]+(?:(?:->|[.:]+)[a-z_]+)*)""", re.VERBOSE | re.IGNORECASE)
 _PAIR = re.compile(r"""(?<![\w.-])(?P<name>"[\w.\- ]{1,80}"|'[\w.\- ]{1,80}'|[A-Za-z_][\w.-]{0,80})\s?\x20*(?::=|=>|=|:)\x20*
                        (?P<value>"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^\s,;(){}\[\]"']+)""", re.VERBOSE)
+#: Values without quotes that read as code: a path of names, or a single name after a spaced '='.
+_PATH = re.compile(r"[A-Za-z_]+(?:\.[A-Za-z_]+)+")
+_NAME = re.compile(r"[A-Za-z_]+")
 _HEX_BYTES = np.zeros(256, bool)
 _HEX_BYTES[48:58] = _HEX_BYTES[97:103] = True
 
@@ -85,6 +90,13 @@ def value_score(value: str) -> float:
     return min(1.0, bits / 2.5)
 
 
+def _is_expression(text: str, pair: re.Match) -> bool:
+    """Whether a value without quotes is code and not, as in configuration files, a literal."""
+    value, before, after = pair["value"], text[pair.end("name"):pair.start("value")], text[pair.end():pair.end() + 1]
+    return after in ("(", "[") or bool(_PATH.fullmatch(value)) or (
+        before.startswith(" ") and "=" in before and bool(_NAME.fullmatch(value)))
+
+
 def _assigned(text: str) -> list[Span]:
     """Literals that end up, directly or through constants, in a sensitive name."""
     constants: dict[str, tuple[int, int]] = {}
@@ -95,6 +107,9 @@ def _assigned(text: str) -> list[Span]:
             start, end = start + 1, end - 1
         elif value in constants:
             start, end = constants[value]
+        elif _is_expression(text, m):
+            constants.pop(name, None)
+            continue
         constants[name] = (start, end)
         score = name_score(name) * value_score(text[start:end])
         if score >= 0.5 and score > found.get((start, end), Span("", 0, 0, None, 0.0)).score:
@@ -104,8 +119,9 @@ def _assigned(text: str) -> list[Span]:
 
 def secrets_in(text: str) -> list[Span]:
     """All secrets of a text by start, then kind; literals inside a plain match aren't repeated."""
-    plain = _plain(text)
-    added = [s for s in _assigned(text) if not any(p.start < s.end and s.start < p.end for p in plain)]
+    plain = sorted(_plain(text), key=lambda s: s.start)
+    starts, reach = [s.start for s in plain], [0, *accumulate((s.end for s in plain), max)]
+    added = [s for s in _assigned(text) if reach[bisect_left(starts, s.end)] <= s.start]
     return sorted(plain + added, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 

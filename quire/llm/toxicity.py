@@ -4,6 +4,8 @@ Two words are similar when they share subsequences of three characters;
 characters in between cost weight but don't break the match, so "idxiot"
 stays close to "idiot".  Characters other than letters inside a word are
 passed over and letters standing alone are joined ("i-d.i*o t", "i d i o t").
+Longer runs of letters are also read through a window that slides over them, so
+an insult is found wherever it stands in them.
 The kernel is approximated from landmark words (Nyström), on which a linear
 support vector machine is trained.
 
@@ -15,7 +17,7 @@ scoring a word needs no landmark.
 
 Defined cases: a null text and one without letters get the score of a text
 without any suspicious word; repeated rows get equal scores; without labels of
-both kinds every score is 0.
+both kinds, or where toxic texts hold no words of their own, every score is 0.
 """
 
 from __future__ import annotations
@@ -38,7 +40,9 @@ SAMPLE_CHARACTERS = 6_000_000  # of all texts of a label
 LANDMARKS = 300
 DECAY = 0.8
 REACH = 6
-LONGEST_WORD = 40
+LONGEST_WORD = 20
+WINDOW_LETTERS = 12
+WINDOW_STEP = 2
 DISGUISES = 3
 _CODES = 32
 _START, _BLANK = 1, 255
@@ -87,16 +91,22 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     joined = np.zeros(len(first), bool)
     joined[1:] = single[1:] & single[:-1] & (owner[first[1:]] == owner[first[:-1]])
     first = first[~joined]
-    starts = np.unique(np.concatenate([first, _long_cuts(first, len(code))]))
-    out = np.insert(code, starts, _START)
-    return out, np.append(starts + np.arange(len(starts)), len(out)), owner[starts]
+    starts, ends = _windows(first, np.append(first[1:], len(code)))
+    sizes = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    out = np.insert(code[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])], offsets[:-1], _START)
+    return out, offsets + np.arange(len(offsets)), owner[starts]
 
 
-def _long_cuts(first: np.ndarray, end: int) -> np.ndarray:
-    """Where runs of letters longer than a word may be are cut into words."""
-    sizes = np.diff(np.append(first, end))
-    return np.concatenate([np.zeros(0, np.int64)] + [np.arange(first[i], first[i] + sizes[i], LONGEST_WORD)
-                                                     for i in np.flatnonzero(sizes > LONGEST_WORD)])
+def _windows(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of letters that can be words, and overlapping windows over longer ones."""
+    long = ends - starts > LONGEST_WORD
+    count = -(-(ends[long] - starts[long] - WINDOW_LETTERS) // WINDOW_STEP) + 1
+    step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    last = np.repeat(ends[long] - WINDOW_LETTERS, count)
+    slid = np.minimum(np.repeat(starts[long], count) + step * WINDOW_STEP, last)
+    return (np.concatenate([starts[~long], slid]),
+            np.concatenate([ends[~long], slid + WINDOW_LETTERS]))
 
 
 def _subsequences(code: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -242,13 +252,18 @@ def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel:
     project = (base.T @ (vectors[:, kept] / np.sqrt(values[kept]))).astype(np.float32)
 
     def embed(words: np.ndarray) -> np.ndarray:
-        return np.concatenate([_project(*_select(code, offsets, words[i:i + 500]), project)
-                               for i in range(0, len(words), 500)])
+        return np.concatenate([np.zeros((0, project.shape[1]))]
+                              + [_project(*_select(code, offsets, words[i:i + 500]), project)
+                                 for i in range(0, len(words), 500)])
 
     telling = rates[0] > 4 * rates[1]
     positive = np.flatnonzero((seen[0] >= 2) & telling)
+    if not len(positive):  # too few texts for a word to come twice
+        positive = np.flatnonzero(telling if telling.any() else rates[0] > rates[1])
     positive = positive[np.argsort(-seen[0][positive], kind="stable")][:1500]
     clean = np.flatnonzero(seen[1] > 0)
+    if not len(positive) or not len(clean):
+        return ToxicityModel(np.zeros(0), 0.0, None)
     negative = rng.permutation(clean)[:4000]
     for _ in range(_ROUNDS):
         known = seen[0][positive] / max(1, seen[0][positive].sum())

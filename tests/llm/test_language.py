@@ -89,3 +89,10 @@ def test_held_out_accuracy(spark):
     held = [r for r in found if r.held_out]
     assert {r.doc_id for r in held} == {i for i in truth if zlib.crc32(str(i).encode()) % 5 == 0}
     assert sum(r.lang_pred == truth[r.doc_id] for r in held) >= 0.97 * len(held)
+
+
+def test_a_language_with_little_text_can_win():
+    rows = [(" ".join(t for _ in range(20)), l) for t, l in SAMPLE] + [("le chat noir dort sur la maison verte", "fr")]
+    model = language.fit_languages(rows)
+    found = language.predict(pa.array(["la maison noire et le chat", "the lazy dogs", "über den hund"]), model)[0]
+    assert found.tolist() == ["fr", "en", "de"]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +62,37 @@ def test_held_out_accuracy(spark):
     good, bad = ([r for r in found if r.quality == q] for q in (1, 0))
     assert sum(r.good for r in good) >= 0.95 * len(good)
     assert sum(not r.good for r in bad) >= 0.85 * len(bad)
+
+
+def test_scores_match_the_formula(spark):
+    """Leave-one-out means of path, host and corpus, written out for every document."""
+    rng = random.Random(6)
+    rows = [(i, f"h{i % 4}", f"p{i % 3}", rng.random() * (0.4 + 0.2 * (i % 4))) for i in range(90)]
+    found = {r.doc_id: r for r in quality.combine_evidence(spark.createDataFrame(rows, SCORED)).collect()}
+
+    def strength(groups, prior):
+        n, values = sum(map(len, groups)), [np.array(g) for g in groups]
+        within = sum(((v - v.mean()) ** 2).sum() for v in values) / (n - len(groups))
+        between = sum(len(v) * (v.mean() - p) ** 2 for v, p in zip(values, prior))
+        spread = (between - (len(groups) - 1) * within) / (n - sum(len(v) ** 2 for v in values) / n)
+        return float(np.clip(within / spread, 1, 1e6)) if spread > 0 else 1e6
+
+    def logit(p):
+        return np.log(p / (1 - p))
+
+    overall = np.mean([r[3] for r in rows])
+    hosts = {h: [r[3] for r in rows if r[1] == h] for h in ("h0", "h1", "h2", "h3")}
+    a = strength(list(hosts.values()), [overall] * 4)
+    shrunk = {h: (sum(v) + a * overall) / (len(v) + a) for h, v in hosts.items()}
+    paths = {(h, p): [r[3] for r in rows if r[1:3] == (h, p)] for h in hosts for p in ("p0", "p1", "p2")}
+    b = strength(list(paths.values()), [shrunk[h] for h, _ in paths])
+    for i, h, p, own in rows:
+        host = (sum(hosts[h]) - own + a * overall) / (len(hosts[h]) - 1 + a)
+        path = (sum(paths[h, p]) - own + b * host) / (len(paths[h, p]) - 1 + b)
+        assert found[i].host_mean == pytest.approx(host) and found[i].path_mean == pytest.approx(path)
+        assert logit(found[i].score) == pytest.approx(logit(own) + logit(path) - logit(overall))
+
+
+def test_own_column_named_evidence(make_docs):
+    docs = make_docs([(1, "Some text.")]).withColumn("evidence", F.lit("x"))
+    assert quality.classify(docs, None).select("evidence").collect() == [(0.5,)]

@@ -76,3 +76,22 @@ def test_no_text_with_a_secret_is_left_out(make_docs):
     found = {r.doc_id: r.secrets for r in find_secrets(make_docs(list(enumerate(texts)))).collect()}
     for i, text in enumerate(texts):
         assert [tuple(s) for s in found[i]] == [tuple(s) for s in secrets_in(text)] != []
+
+
+def test_expressions_are_no_literals():
+    assert literals("my_pwd = compute_hash(user)\ndb_pwd = config.database.main\npwd = previous_value\npwd = rows[key]") == []
+    assert literals("db_pwd=hunterhunter\nmy_pwd: q7Gk29fLm\nother_pwd = q7Gk29fLx") == [
+        ("hunterhunter", "db_pwd"), ("q7Gk29fLm", "my_pwd"), ("q7Gk29fLx", "other_pwd")]
+
+
+def test_many_assignments_and_matches_overlap_as_in_a_plain_comparison():
+    rng = random.Random(5)
+    parts = ['token = "abcdef%d"; ', 'db_pwd = "q7Gk%dfLm"; ', 'secret_pwd: "Zq7Gk%dfL"\n', "AKIAABCDEFGH%d5678901 ", "api_key_pwd=abc%ddefg "]
+    text = "".join(rng.choice(parts) % rng.randrange(10**6) for _ in range(6000))
+    found = secrets_in(text)
+    base = [s for s in found if s.kind != "literal"]
+    covered = bytearray(len(text))
+    for s in base:
+        covered[s.start:s.end] = b"1" * (s.end - s.start)
+    added = [s for s in found if s.kind == "literal"]
+    assert len(added) > 500 and not any(covered[s.start:s.end].strip(b"\0") for s in added)

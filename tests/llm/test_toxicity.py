@@ -66,3 +66,41 @@ def test_insults_late_in_a_text_are_learned(spark, make_docs):
     learned = toxicity.learn_toxicity(make_docs([(i, text) for i, text, _ in rows]), labels)
     low, high = toxicity.scores(pa.array(["bakelo mi vordan", "bakelo slimehead vordan"]), learned)
     assert low < 0.5 < high
+
+
+@pytest.mark.parametrize("gap", ["", " ", "."])
+def test_insults_are_found_at_every_offset_of_a_long_run(model, gap):
+    filler = "bakelomivordanpranustezilfugrelodanmiba" * 2
+    runs = [gap.join(filler[:n] + "slimehead" + filler[n:][:m]) for n in range(0, 70) for m in (0, 25)]
+    assert toxicity.scores(pa.array(runs), model).min() > 0.5
+    assert toxicity.scores(pa.array([gap.join(filler)]), model).max() < 0.5
+
+
+@pytest.mark.parametrize("sample", [
+    [("vile rat", 1), ("good day", 0)], [("vile", 1), ("vile", 0)], [("a", 1), ("b", 0), ("c", 1)],
+    [("same words", 1), ("same words", 1), ("same words", 0)], [("", 1), ("day", 0)], [("vile", 1), ("!", 0)]])
+def test_tiny_label_sets(sample):
+    found = toxicity.scores(pa.array([t for t, _ in sample] + [None]), toxicity.fit_toxicity(sample))
+    assert ((found >= 0) & (found <= 1)).all()
+
+
+def test_margins_match_an_explicit_kernel():
+    """Folding the machine into one weight per subsequence changes nothing about the kernel's values."""
+    def explicit(word):
+        marked, out = "^" + word, {}
+        for i in range(len(marked)):
+            for j in range(i + 1, min(i + toxicity.REACH, len(marked))):
+                for k in range(j + 1, min(i + toxicity.REACH, len(marked))):
+                    key = marked[i] + marked[j] + marked[k]
+                    out[key] = out.get(key, 0) + toxicity.DECAY ** (k - i - 2)
+        return out
+
+    words = ["slimehead", "slixmehead", "bake", "vordan", "ba", "headslime"]
+    code, offsets, _ = toxicity._words(pa.array(words))
+    for j, landmark in enumerate(words):
+        weights = toxicity._features(*toxicity._select(code, offsets, np.array([j])))[0].astype(float)
+        found = toxicity.word_margins(code, offsets, toxicity.ToxicityModel(weights, 0.0, None))
+        own, size = explicit(landmark), toxicity._norms(np.array([len(landmark) + 1]))[0]
+        for word, margin in zip(words, found):
+            expected = sum(v * own.get(k, 0) for k, v in explicit(word).items()) / size
+            assert margin == pytest.approx(expected / toxicity._norms(np.array([len(word) + 1]))[0], abs=1e-5)
