@@ -9,7 +9,7 @@ so results are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.header import (
@@ -216,15 +216,16 @@ def author_bibliography_by_decade(meta: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_books")))
 
 
-def author_name_variants(meta: DataFrame) -> DataFrame:
-    """(author, name_key, n_books) of distinct authors whose names differ only in spelling habits.
+def name_key(author: str = "author") -> Column:
+    """A name without its spelling habits: 'Last, First' turned around, case and white space folded."""
+    parts = F.split(author, ",", -1)
+    turned = F.when(F.size(parts) == 2, F.concat_ws(" ", parts[1], parts[0])).otherwise(F.col(author))
+    return F.trim(F.regexp_replace(F.lower(turned), r"(?U)\s+", " "))
 
-    ``name_key`` turns 'Last, First' around and folds case and white space.
-    """
-    parts = F.split("author", ",", -1)
-    turned = F.when(F.size(parts) == 2, F.concat_ws(" ", parts[1], parts[0])).otherwise(F.col("author"))
-    key = F.trim(F.regexp_replace(F.lower(turned), r"(?U)\s+", " "))
+
+def author_name_variants(meta: DataFrame) -> DataFrame:
+    """(author, name_key, n_books) of distinct authors whose names differ only in spelling habits."""
     authors = (books_with_fields(meta, "author").groupBy("author").agg(F.count(F.lit(1)).alias("n_books"))
-               .select("author", key.alias("name_key"), "n_books"))
+               .select("author", name_key().alias("name_key"), "n_books"))
     shared = authors.groupBy("name_key").count().filter("count > 1").select("name_key")
     return authors.join(shared, "name_key").select("author", "name_key", "n_books")
