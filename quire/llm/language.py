@@ -32,7 +32,7 @@ from quire.llm.samples import bounded_sample, held_out
 from quire.llm.texts import keep_rows, slices, utf8
 
 SAMPLE_DOCUMENTS = 150
-SAMPLE_CHARACTERS = 45_000  # of all texts of a language
+SAMPLE_CHARACTERS = 36_000  # of all texts of a language
 UNDETERMINED = "und"
 PIECE = 512
 _COMMON = 128
@@ -155,7 +155,7 @@ def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel:
         data = np.frombuffer(text.encode(), np.uint8)
         texts[language] = _letters(data, np.array([0, len(data)]), codes)[0]
     texts = {k: t for k, t in texts.items() if len(t)}
-    length = int(np.median([len(t) for t in texts.values()])) if texts else 0
+    length = min(SAMPLE_CHARACTERS, int(np.median([len(t) for t in texts.values()]))) if texts else 0
     cut = [text[:length] for text in texts.values()]
     automata = tuple(_automaton(text, len(number) + 3) for text in cut)
     return LanguageModel(tuple(texts), codes, automata, tuple(map(len, cut)))
@@ -219,7 +219,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """A model from the labelled documents outside the held-out fold; reads text and lang."""
     labels = docs.select("doc_id", "lang").filter(~held_out())
-    return fit_languages(bounded_sample(docs, labels, "lang", SAMPLE_DOCUMENTS, total=SAMPLE_CHARACTERS))
+    return fit_languages(bounded_sample(docs, labels, "lang", SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS,
+                                        SAMPLE_CHARACTERS))
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
