@@ -139,7 +139,18 @@ def _counted(counts: Counter) -> pa.RecordBatch:
                             "n": pa.array(list(counts.values()), pa.int64())})
 
 
-def word_table(docs: DataFrame, spec, table_words: int = TABLE_WORDS) -> dict[bytes, list[int]]:
+class WordTable:
+    """Words and their ids: columns while it travels, a dict once a Python worker looks words up."""
+
+    def __init__(self, columns: pa.Table):
+        self.columns = columns
+
+    @functools.cached_property
+    def ids(self) -> dict[bytes, list[int]]:
+        return dict(zip(self.columns["word"].to_pylist(), self.columns["ids"].to_pylist()))
+
+
+def word_table(docs: DataFrame, spec, table_words: int = TABLE_WORDS) -> WordTable:
     """Ids of the most frequent words: all with more than the lowest number of
     occurrences that keeps the table within ``table_words``."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,8 +167,7 @@ def word_table(docs: DataFrame, spec, table_words: int = TABLE_WORDS) -> dict[by
             least = n
             break
     kept = words.filter(F.col("n") > least).select("word").mapInArrow(encode, "word binary, ids array<int>")
-    table = kept.toArrow()
-    return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
+    return WordTable(kept.toArrow())
 
 
 def encode(docs: DataFrame, tokenizer_path: str, table_words: int = TABLE_WORDS) -> DataFrame:
@@ -214,7 +224,7 @@ def _encoded(docs: DataFrame, spec: TokenizerSpec, table_words: int, schema: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            ids = _encode_texts(part.column("text"), spec.value, table.value)
+            ids = _encode_texts(part.column("text"), spec.value, table.value.ids)
             yield pa.record_batch({**{f.name: part.column(f.name) for f in kept}, **finish(*ids, spec.value)})
 
     names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
