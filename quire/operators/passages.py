@@ -1,4 +1,4 @@
-"""Words in their places: phrases across lines, and passages that several books share."""
+"""Words in their places: phrases across lines, passages that several books share, mentions of titles."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.functions.text import body_terms, clean_tokens
+from quire.functions.header import extract_title
+from quire.functions.text import body_terms, clean_tokens, normalize_text, regex_tokens, strip_boilerplate
 from quire.session import materialize
 
 LINE_BLOCK = 4096
 RUN_TERMS = 10
+WINDOW_LENGTHS = sorted(base << k for base in (2, 3) for k in range(29))  # each at most 1.5 times the one before
 
 
 # ------------------------------------------------------------ phrase search
@@ -92,3 +94,47 @@ def reused_passages(books: DataFrame, run_terms: int = RUN_TERMS) -> DataFrame:
         F.when(own, F.col("next")).otherwise(F.col("example")).alias("other")).select(
         "file_path", "first_pos", "n_terms", "n_books", F.col("other.file_path").alias("example_path"),
         F.col("other.pos").cast("int").alias("example_pos"))
+
+
+# ----------------------------------------------------------- title mentions
+
+def title_mentions(books: DataFrame) -> DataFrame:
+    """(file_path, title, n): titles of other books that stand in a book's words, and how often.
+
+    Titles of fewer than two words are left out, and so is the book's own title.
+
+    A title is fixed by its first and its last window of the greatest of
+    ``WINDOW_LENGTHS`` up to its own length, which overlap.  So books are cut into
+    windows of a few lengths only, whatever lengths the titles have, and short
+    titles are found as a whole, not by everyday pairs of words inside them.  A window votes for the place
+    where the title would begin; a place with both votes is a mention.  Windows
+    are compared by 96 bits of hashes.
+    """
+    def words(text):
+        return regex_tokens(normalize_text(text), lowercase=False)
+
+    def window(array, at, length):
+        part = F.slice(array, at, length)
+        return F.struct(length.cast("int").alias("length"), F.xxhash64(part).alias("a"), F.hash(part).alias("b"))
+
+    owned = materialize(books.select("file_path", words(extract_title("text")).alias("words"))
+                        .select("file_path", F.array_join("words", " ").alias("title"), "words"), "titles")
+    titles = owned.select("title", "words").filter(F.size("words") > 1).distinct()
+    span = F.array_max(F.filter(F.array(*map(F.lit, WINDOW_LENGTHS)), lambda n: n <= F.size("words")))
+    ends = titles.withColumn("span", span).withColumn("last", F.size("words") - F.col("span"))
+    parts = materialize(ends.select(
+        "title", F.when(F.col("last") > 0, 2).otherwise(1).alias("needed"),
+        F.explode(F.array_distinct(F.array(F.lit(0), "last"))).alias("offset"), "words", "span").select(
+        "title", "needed", "offset", window("words", F.col("offset") + 1, F.col("span")).alias("part")), "title-windows")
+    lengths = [r[0] for r in parts.select("part.length").distinct().collect()]  # some of WINDOW_LENGTHS
+    if not lengths:
+        return books.select("file_path", F.lit("").alias("title"), F.lit(0).cast("long").alias("n")).limit(0)
+    bodies = books.select("file_path", words(strip_boilerplate("text")).alias("words"))
+    places = bodies.select("file_path", "words", F.explode(F.array(*map(F.lit, sorted(lengths)))).alias("length")).filter(
+        F.size("words") >= F.col("length")).select("file_path", F.posexplode(F.transform(
+            F.sequence(F.lit(1), F.size("words") - F.col("length") + 1),
+            lambda i: window("words", i, F.col("length")))).alias("pos", "part"))
+    mentions = (places.join(parts, "part").groupBy("file_path", "title", "needed", (F.col("pos") - F.col("offset")).alias("start"))
+                .agg(F.count(F.lit(1)).alias("votes")).filter(F.col("votes") == F.col("needed"))
+                .groupBy("file_path", "title").agg(F.count(F.lit(1)).alias("n")))
+    return mentions.join(owned.select("file_path", "title"), ["file_path", "title"], "left_anti")

@@ -189,7 +189,7 @@ def cosine_to_target(vectors: DataFrame, ids: DataFrame, target_id: str) -> Data
         "id", reported(F.coalesce("similarity", F.lit(0.0))).alias("similarity"))
 
 
-def _block_top(k_keep: int, exclude_self: bool):
+def _block_top(k_keep: int, exclude_self: bool, decimals: int = REPORT_DECIMALS):
     """Task body: dense product of one (query block, corpus block) pair, top rows kept.
 
     Each query keeps its best ``k_keep`` candidates, or its own ``qk`` when the
@@ -216,7 +216,7 @@ def _block_top(k_keep: int, exclude_self: bool):
         qt, ct = qt_pos >= 0, ct_pos >= 0
         qm[q_pos[qt], qt_pos[qt]] = q["weight"].to_numpy()[qt]
         cm[c_pos[ct], ct_pos[ct]] = c["weight"].to_numpy()[ct]
-        sims = np.round(qm @ cm.T, REPORT_DECIMALS)  # ranked as reported, so ties are exact
+        sims = np.round(qm @ cm.T, decimals)  # ranked as reported, so ties are exact
         if exclude_self:
             sims[np.equal.outer(q_ids, c_ids)] = -np.inf
         if "qk" in q.columns and q["qk"].notna().any():
@@ -308,6 +308,44 @@ def top_k_neighbours(queries: DataFrame, corpus: DataFrame, corpus_ids: DataFram
         "qid", F.col("rank").cast("int"), "id", "similarity")
 
 
+def top_k_in_groups(vectors: DataFrame, queries: DataFrame, candidates: DataFrame, k: int,
+                    decimals: int = REPORT_DECIMALS, block_rows: int = 256) -> DataFrame:
+    """(qid, rank, id, similarity): each query's ``k`` most similar candidates of its own groups.
+
+    ``queries`` and ``candidates`` place ids in groups, as distinct rows (id, group),
+    and an id may be in several.  Only pairs that share a group are scored.  Ids
+    without a vector score 0, ties go to the smaller id, and a query is no
+    candidate of its own.
+
+    Groups are cut into blocks of about ``block_rows`` ids on either side, so a
+    large group is shared by many tasks.  A query's best ``k`` overall are among its
+    best ``k`` of each block, where a pair that shares several groups comes out of each.
+    """
+    def sized(members: DataFrame, name: str) -> DataFrame:
+        return members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
+
+    blocks = sized(queries, "n_q").join(sized(candidates, "n_c"), "group")
+    present = vectors.filter(F.col("weight") > 0).select("id", "term", "weight")
+
+    def side(members: DataFrame, number: int, own: str, other: str, own_n: str, other_n: str) -> DataFrame:
+        placed = members.join(blocks, "group").select(
+            "id", "group", F.pmod(F.xxhash64("id"), F.col(own_n)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other_n) - 1)).alias(other))
+        return placed.join(present, "id", "left").select(
+            "group", "qblock", "cblock", F.lit(number).alias("side"), "id", "term",
+            F.coalesce("weight", F.lit(0.0)).alias("weight"))
+
+    scored = (side(queries, 0, "qblock", "cblock", "n_q", "n_c")
+              .unionByName(side(candidates, 1, "cblock", "qblock", "n_c", "n_q"))
+              .groupBy("group", "qblock", "cblock")
+              .applyInPandas(_block_top(int(k), True, decimals), "qid string, id string, similarity double"))
+    order = Window.partitionBy("qid").orderBy(F.desc("similarity"), F.asc("id"))
+    # Sums in another order can differ in the last reported digit, so a pair counts once with its greatest.
+    return (scored.groupBy("qid", "id").agg(F.max("similarity").alias("similarity"))
+            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= int(k))
+            .select("qid", F.col("rank").cast("int"), "id", "similarity"))
+
+
 def similar_books(books: DataFrame, target: str, k: int = 5,
                   vocab_size: int = DEFAULT_VOCAB_SIZE, min_df: float = DEFAULT_MIN_DF):
     """(rank, id, similarity): the ``k`` books most similar to the one named ``target``.

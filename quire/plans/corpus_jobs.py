@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import corpus as C
+from quire.operators import history
 from quire.plans.metadata_jobs import BOOK_METADATA_SQL
 from quire.sources.tables import book_arrivals, book_files, read_published, replace_table, spread
 
@@ -49,6 +50,16 @@ def catalogue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.catalogue_changes(book_files(spark, tables_dir), book_arrivals(spark, tables_dir))
 
 
+def corpus_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which version of each book the corpus held from when to when."""
+    return history.corpus_history(book_files(spark, tables_dir), book_arrivals(spark, tables_dir))
+
+
+def run_corpus_history(spark: SparkSession, tables_dir: str, history_path: str) -> None:
+    """Publish the history as a table; ``history.corpus_as_of`` reads the corpus of any time from it."""
+    replace_table(corpus_history(spark, tables_dir), history_path)
+
+
 def delivery_lag_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.delivery_lag_by_day(book_arrivals(spark, tables_dir))
 
@@ -164,3 +175,24 @@ SELECT c.file_path, change, o.title AS old_title, n.title AS new_title, o.author
 FROM c LEFT JOIN o ON o.file_path = c.file_path LEFT JOIN n ON n.file_path = c.file_path
 WHERE change IS NOT NULL
 """
+
+CORPUS_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT arrival_id, arrived_at, file_path, modified_at, lower(trim(action)) = 'delete' AS gone,
+                  CASE WHEN lower(trim(action)) = 'put' THEN text END AS text
+           FROM book_arrivals WHERE lower(trim(action)) IN ('put', 'delete') AND modified_at IS NOT NULL
+             AND (lower(trim(action)) = 'delete' OR text IS NOT NULL)),
+c AS (SELECT file_path, text, modified_at, 0 AS src, '0001-01-01 00:00:00+00'::TIMESTAMPTZ AS arrived_at,
+             -1 AS arrival_id, false AS gone FROM book_files
+      UNION ALL SELECT file_path, text, modified_at, 1, arrived_at, arrival_id, gone FROM v),
+times AS (SELECT DISTINCT file_path, arrived_at AS t FROM c),
+states AS (SELECT c.*, t FROM times JOIN c ON c.file_path = times.file_path AND c.arrived_at <= t
+           QUALIFY row_number() OVER (PARTITION BY c.file_path, t
+                     ORDER BY modified_at DESC, src DESC, c.arrived_at DESC, arrival_id DESC) = 1),
+shown AS (SELECT file_path, t, CASE WHEN NOT gone THEN {'text': text, 'at': modified_at} END AS held FROM states),
+changes AS (SELECT * FROM shown
+            QUALIFY held IS DISTINCT FROM lag(held) OVER (PARTITION BY file_path ORDER BY t)),
+spans AS (SELECT *, lead(t) OVER (PARTITION BY file_path ORDER BY t) AS valid_to FROM changes)
+SELECT file_path, held.text AS text, held.at AS modified_at,
+       nullif(t, '0001-01-01 00:00:00+00'::TIMESTAMPTZ) AS valid_from, valid_to
+FROM spans WHERE held IS NOT NULL
+"""

@@ -1,4 +1,4 @@
-"""Jobs on phrases, shared passages and bursts of words.
+"""Jobs on phrases, shared passages, mentioned titles, bursts of words and damaged words.
 
 The ``*_SQL`` constants state the results in DuckDB SQL over views of the tables.
 """
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.header import extract_release_date, release_year
-from quire.operators import bursts, passages
+from quire.operators import bursts, passages, spelling
+from quire.plans.metadata_jobs import BOOK_METADATA_SQL
 from quire.plans.similarity_jobs import TOKENS_SQL
 from quire.session import materialize
 from quire.sources.tables import book_files, book_lines, spread
@@ -46,6 +47,16 @@ def term_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "text", release_year(extract_release_date("text")).alias("release_year")))
 
 
+def title_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books that mention other books by title."""
+    return passages.title_mentions(spread(book_files(spark, tables_dir).select("file_path", "text"), "file_path"))
+
+
+def lost_character_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likely spelling of words in which a wrong encoding lost characters."""
+    return spelling.lost_character_repair(book_files(spark, tables_dir).select("text"))
+
+
 # ----------------------------------------------- the same results in DuckDB SQL
 
 PHRASE_SEARCH_SQL = r"""
@@ -74,3 +85,30 @@ SELECT p.file_path, p.first_pos, p.n_terms::INTEGER AS n_terms, count(*)::BIGINT
        min(o.file_path) AS example_path, min_by(o.pos, o.file_path) AS example_pos
 FROM passages p JOIN places o ON o.run = p.run AND o.file_path <> p.file_path GROUP BY ALL
 """
+
+TITLE_MENTIONS_SQL = rf"""
+WITH meta AS ({BOOK_METADATA_SQL}),
+books AS (SELECT file_path, list_filter(string_split_regex(regexp_replace(lower(
+            string_split(string_split(text, '*** START OF')[-1], '*** END OF')[1]), '[^a-z \t\n\x0B\f\r]', '', 'g'),
+            '[ \t\n\x0B\f\r]+'), lambda x: x <> '') AS words FROM book_files),
+owned AS (SELECT file_path, list_filter(string_split_regex(regexp_replace(lower(title), '[^a-z \t\n\x0B\f\r]', '', 'g'),
+            '[ \t\n\x0B\f\r]+'), lambda x: x <> '') AS words FROM meta),
+titles AS (SELECT DISTINCT words FROM owned WHERE len(words) > 1),
+pairs AS (SELECT b.file_path, t.words AS title, b.words FROM books b JOIN titles t
+            ON contains(' ' || array_to_string(b.words, ' ') || ' ', ' ' || array_to_string(t.words, ' ') || ' ')
+          ANTI JOIN owned o ON o.file_path = b.file_path AND o.words = t.words)
+SELECT file_path, array_to_string(title, ' ') AS title,
+       len(list_filter(range(1, len(words) + 1), lambda i: words[i:i + len(title) - 1] = title))::BIGINT AS n
+FROM pairs
+"""
+
+LOST_CHARACTER_REPAIR_SQL = r"""
+WITH words AS (SELECT lower(unnest(regexp_extract_all(text, '[\p{L}\x{FFFD}]+'))) AS word FROM book_files),
+counts AS (SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word),
+damaged AS (SELECT * FROM counts WHERE contains(word, chr(65533))),
+whole AS (SELECT * FROM counts WHERE NOT contains(word, chr(65533)) AND length(word) < strlen(word))
+SELECT d.word, d.n, c.word AS suggestion, coalesce(c.n, 0) AS n_suggestion
+FROM damaged d LEFT JOIN whole c ON length(c.word) = length(d.word)
+  AND regexp_full_match(c.word, replace(d.word, chr(65533), '[^\x00-\x7F]'))
+QUALIFY row_number() OVER (PARTITION BY d.word ORDER BY c.n DESC NULLS LAST, c.word) = 1
+"""

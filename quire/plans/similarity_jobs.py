@@ -108,13 +108,17 @@ def all_pairs_top_similar(spark: SparkSession, tables_dir: str, k: int = 5) -> D
                       F.col("id").alias("neighbor_path"), "similarity")
 
 
-def author_similarity(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """For each author, the ``k`` authors whose summed, re-normalised book vectors are closest."""
-    books = _books(spark, tables_dir)
+def author_vectors(books: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The authors' summed, re-normalised book vectors (id, term, weight), and each book's author (id, group)."""
     _, _, vectors = T.corpus_vectors(books)
     authors = books.select(F.col("file_path").alias("id"),
                            extract_author("text").alias("group")).filter(F.col("group") != "")
-    author_vecs = T.combine_vectors(vectors, authors)
+    return T.combine_vectors(vectors, authors), authors
+
+
+def author_similarity(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For each author, the ``k`` authors whose summed, re-normalised book vectors are closest."""
+    author_vecs, authors = author_vectors(_books(spark, tables_dir))
     author_ids = authors.select(F.col("group").alias("id")).distinct()
     # Authors whose books have no vocabulary term still need a (zero) vector row set.
     top = T.top_k_neighbours(author_vecs.unionByName(
@@ -366,7 +370,7 @@ SELECT req.request_id, ranked.rank::INTEGER AS rank, ranked.id AS file_path,
 FROM req JOIN ranked ON ranked.q = req.target_path AND ranked.rank <= req.k
 """
 
-AUTHOR_SIMILARITY_SQL = _MODEL + f""",
+AUTHOR_PAIRS_SQL = _MODEL + f""",
 meta AS ({BOOK_METADATA_SQL}),
 av AS (SELECT m.author, v.term, sum(v.weight) AS w
        FROM vec v JOIN meta m USING (file_path) WHERE m.author <> '' GROUP BY 1, 2),
@@ -378,6 +382,9 @@ authors AS (SELECT DISTINCT author FROM meta WHERE author <> ''),
 pos AS (SELECT a.author AS q, b.author AS id, sum(a.weight * b.weight) AS s
         FROM an a JOIN an b ON a.term = b.term AND a.author <> b.author
         WHERE a.weight > 0 AND b.weight > 0 GROUP BY 1, 2)
+"""
+
+AUTHOR_SIMILARITY_SQL = AUTHOR_PAIRS_SQL + """
 SELECT q AS author, rank::INTEGER AS rank, id AS other_author, sim AS similarity FROM (
   SELECT q, id, sim, row_number() OVER (PARTITION BY q ORDER BY sim DESC, id) AS rank
   FROM (SELECT a.author AS q, b.author AS id, round(coalesce(pos.s, 0.0), 9) AS sim

@@ -19,6 +19,8 @@ CASES = {
     "authors_by_year_range": (A.authors_by_year_range, A.AUTHORS_BY_YEAR_RANGE_SQL),
     "phrase_search": (P.phrase_search, P.PHRASE_SEARCH_SQL),
     "reused_passages": (P.reused_passages, P.REUSED_PASSAGES_SQL),
+    "lost_character_repair": (P.lost_character_repair, P.LOST_CHARACTER_REPAIR_SQL),
+    "likely_influencers": (A.likely_influencers, A.LIKELY_INFLUENCERS_SQL),
 }
 
 
