@@ -34,6 +34,11 @@ DEFAULT_MIN_DF = 2.0
 # by path; at 9 decimals they tie and the tie-break decides.
 REPORT_DECIMALS = 9
 
+# Ids on either side of a block product.  Vectors are copied once per opposite
+# block, so larger blocks move less; two sides of 1024 ids over a vocabulary of
+# 10,000 terms take 160 MB in a task.
+BLOCK_ROWS = 1024
+
 
 def reported(col) -> Column:
     """A similarity or weight rounded to ``REPORT_DECIMALS`` places."""
@@ -189,48 +194,52 @@ def cosine_to_target(vectors: DataFrame, ids: DataFrame, target_id: str) -> Data
         "id", reported(F.coalesce("similarity", F.lit(0.0))).alias("similarity"))
 
 
+def _packed(vectors: DataFrame) -> DataFrame:
+    """(id, codes, weights): every vector as one row, its terms as 64-bit hashes.
+
+    A row that is sent to several tasks then costs 16 bytes a term, and numpy reads
+    it without parsing strings.  A vector has at most as many terms as the vocabulary.
+    """
+    terms = vectors.filter(F.col("weight") > 0).groupBy(F.col("id").cast("string").alias("id")).agg(
+        F.collect_list(F.struct(F.xxhash64("term").alias("code"), "weight")).alias("terms"))
+    return terms.select("id", F.col("terms.code").alias("codes"), F.col("terms.weight").alias("weights"))
+
+
 def _block_top(k_keep: int, exclude_self: bool, decimals: int = REPORT_DECIMALS):
     """Task body: dense product of one (query block, corpus block) pair, top rows kept.
 
-    Each query keeps its best ``k_keep`` candidates, or its own ``qk`` when the
-    rows carry one; similarities are rounded before they are ranked.
+    Rows are packed vectors with their ``side`` (0: query, 1: corpus); ids
+    without a vector have NULL arrays.  Each query keeps its best ``k_keep``
+    candidates, or its own ``qk`` when the rows carry one; similarities are
+    rounded before they are ranked.
     """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        side = pdf["side"].to_numpy()
-        q, c = pdf[side == 0], pdf[side == 1]
-        q_pos, q_ids = pd.factorize(q["id"])
-        c_pos, c_ids = pd.factorize(c["id"])
-        # c_ids sorted, so column order is id order and ties resolve to the smaller id.
-        c_order = np.argsort(c_ids.to_numpy(dtype=object))
-        c_rank = np.empty_like(c_order)
-        c_rank[c_order] = np.arange(len(c_order))
-        c_pos = c_rank[c_pos]
-        c_ids = c_ids.to_numpy(dtype=object)[c_order]
-        q_ids = q_ids.to_numpy(dtype=object)
-        term_pos, _ = pd.factorize(pd.concat([q["term"], c["term"]]), use_na_sentinel=True)
-        n_terms = int(term_pos.max()) + 1 if len(term_pos) else 0
-        qt_pos, ct_pos = term_pos[:len(q)], term_pos[len(q):]
-        qm = np.zeros((len(q_ids), max(n_terms, 1)))
-        cm = np.zeros((len(c_ids), max(n_terms, 1)))
-        qt, ct = qt_pos >= 0, ct_pos >= 0
-        qm[q_pos[qt], qt_pos[qt]] = q["weight"].to_numpy()[qt]
-        cm[c_pos[ct], ct_pos[ct]] = c["weight"].to_numpy()[ct]
-        sims = np.round(qm @ cm.T, decimals)  # ranked as reported, so ties are exact
+        # Sorted by id, so column order is id order and ties resolve to the smaller id.
+        pdf = pdf.sort_values(["side", "id"], ignore_index=True)
+        lengths = pdf["codes"].map(lambda codes: 0 if codes is None else len(codes)).to_numpy(dtype=np.int64)
+        full = pdf[lengths > 0]
+        matrix = np.zeros((len(pdf), 1))
+        if len(full):
+            terms, columns = np.unique(np.concatenate(full["codes"].to_list()), return_inverse=True)
+            matrix = np.zeros((len(pdf), len(terms)))
+            matrix[np.repeat(np.arange(len(pdf)), lengths), columns] = np.concatenate(full["weights"].to_list())
+        n_queries = int((pdf["side"] == 0).sum())
+        ids = pdf["id"].to_numpy(dtype=object)
+        q_ids, c_ids = ids[:n_queries], ids[n_queries:]
+        sims = np.round(matrix[:n_queries] @ matrix[n_queries:].T, decimals)  # ranked as reported, so ties are exact
         if exclude_self:
             sims[np.equal.outer(q_ids, c_ids)] = -np.inf
-        if "qk" in q.columns and q["qk"].notna().any():
-            per_query = (q.groupby(q_pos)["qk"].max().reindex(range(len(q_ids)))
-                         .fillna(0).to_numpy(dtype=np.int64))
+        if "qk" in pdf.columns and pdf["qk"].notna().any():
+            per_query = pdf["qk"].iloc[:n_queries].fillna(0).to_numpy(dtype=np.int64)
         else:
-            per_query = np.full(len(q_ids), k_keep, dtype=np.int64)
+            per_query = np.full(n_queries, k_keep, dtype=np.int64)
         per_query = np.minimum(per_query, len(c_ids))
-        keep = int(per_query.max()) if len(per_query) else 0
-        # Columns are in id order, so a stable sort on -similarity breaks
-        # ties by the smaller id.
+        keep = int(per_query.max()) if n_queries else 0
+        # A stable sort on -similarity breaks ties by the smaller id.
         top = np.argsort(-sims, axis=1, kind="stable")[:, :keep]
         wanted = np.arange(keep)[None, :] < per_query[:, None]
-        rows = np.broadcast_to(np.arange(len(q_ids))[:, None], top.shape)[wanted]
+        rows = np.broadcast_to(np.arange(n_queries)[:, None], top.shape)[wanted]
         cols = top[wanted]
         vals = sims[rows, cols]
         ok = np.isfinite(vals)
@@ -241,7 +250,7 @@ def _block_top(k_keep: int, exclude_self: bool, decimals: int = REPORT_DECIMALS)
 
 
 def top_k_neighbours(queries: DataFrame, corpus: DataFrame, corpus_ids: DataFrame, k,
-                     exclude_self: bool = True, max_k=None, block_rows: int = 256,
+                     exclude_self: bool = True, max_k=None, block_rows: int = BLOCK_ROWS,
                      query_k: DataFrame | None = None) -> DataFrame:
     """(qid, rank, id, similarity): each query's ``k`` corpus ids of highest dot product.
 
@@ -274,11 +283,7 @@ def top_k_neighbours(queries: DataFrame, corpus: DataFrame, corpus_ids: DataFram
     n_c = max(min(per_side, sizes.get("c", 0)), -(-sizes.get("c", 0) // block_rows), 1)
 
     def rows(vectors, ids, side):
-        present = vectors.filter(F.col("weight") > 0).select(
-            F.col("id").cast("string").alias("id"), "term", "weight")
-        blank = ids.select("id", F.lit(None).cast("string").alias("term"),
-                           F.lit(0.0).alias("weight"))
-        return present.unionByName(blank).withColumn("side", F.lit(side))
+        return ids.join(_packed(vectors), "id", "left").withColumn("side", F.lit(side))
 
     q_side = rows(queries, q_ids, 0)
     if query_k is not None:
@@ -309,7 +314,7 @@ def top_k_neighbours(queries: DataFrame, corpus: DataFrame, corpus_ids: DataFram
 
 
 def top_k_in_groups(vectors: DataFrame, queries: DataFrame, candidates: DataFrame, k: int,
-                    decimals: int = REPORT_DECIMALS, block_rows: int = 256) -> DataFrame:
+                    decimals: int = REPORT_DECIMALS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(qid, rank, id, similarity): each query's ``k`` most similar candidates of its own groups.
 
     ``queries`` and ``candidates`` place ids in groups, as distinct rows (id, group),
@@ -325,15 +330,14 @@ def top_k_in_groups(vectors: DataFrame, queries: DataFrame, candidates: DataFram
         return members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
 
     blocks = sized(queries, "n_q").join(sized(candidates, "n_c"), "group")
-    present = vectors.filter(F.col("weight") > 0).select("id", "term", "weight")
+    packed = _packed(vectors)
 
     def side(members: DataFrame, number: int, own: str, other: str, own_n: str, other_n: str) -> DataFrame:
         placed = members.join(blocks, "group").select(
             "id", "group", F.pmod(F.xxhash64("id"), F.col(own_n)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(other_n) - 1)).alias(other))
-        return placed.join(present, "id", "left").select(
-            "group", "qblock", "cblock", F.lit(number).alias("side"), "id", "term",
-            F.coalesce("weight", F.lit(0.0)).alias("weight"))
+        return placed.join(packed, "id", "left").select(
+            "group", "qblock", "cblock", F.lit(number).alias("side"), "id", "codes", "weights")
 
     scored = (side(queries, 0, "qblock", "cblock", "n_q", "n_c")
               .unionByName(side(candidates, 1, "cblock", "qblock", "n_c", "n_q"))
