@@ -94,12 +94,14 @@ books AS (SELECT file_path, list_filter(string_split_regex(regexp_replace(lower(
 owned AS (SELECT file_path, list_filter(string_split_regex(regexp_replace(lower(title), '[^a-z \t\n\x0B\f\r]', '', 'g'),
             '[ \t\n\x0B\f\r]+'), lambda x: x <> '') AS words FROM meta),
 titles AS (SELECT DISTINCT words FROM owned WHERE len(words) > 1),
-pairs AS (SELECT b.file_path, t.words AS title, b.words FROM books b JOIN titles t
+pairs AS (SELECT b.file_path, t.words AS title FROM books b JOIN titles t
             ON contains(' ' || array_to_string(b.words, ' ') || ' ', ' ' || array_to_string(t.words, ' ') || ' ')
-          ANTI JOIN owned o ON o.file_path = b.file_path AND o.words = t.words)
-SELECT file_path, array_to_string(title, ' ') AS title,
-       len(list_filter(range(1, len(words) + 1), lambda i: words[i:i + len(title) - 1] = title))::BIGINT AS n
-FROM pairs
+          ANTI JOIN owned o ON o.file_path = b.file_path AND o.words = t.words),
+placed AS (SELECT file_path, unnest(words) AS word, unnest(range(len(words))) AS pos FROM books),
+parts AS (SELECT words AS title, unnest(words) AS word, unnest(range(len(words))) AS step FROM titles),
+starts AS (SELECT file_path, title, pos - step AS start FROM pairs JOIN parts USING (title) JOIN placed USING (file_path, word)
+           GROUP BY ALL HAVING count(*) = len(title))
+SELECT file_path, array_to_string(title, ' ') AS title, count(*)::BIGINT AS n FROM starts GROUP BY ALL
 """
 
 LOST_CHARACTER_REPAIR_SQL = r"""
