@@ -68,8 +68,9 @@ def reused_passages(books: DataFrame, run_terms: int = RUN_TERMS) -> DataFrame:
     before books are counted, and every count is combined inside the tasks first,
     so a licence text that stands in all books makes no large group.
     """
-    terms = books.select("file_path", body_terms("text").alias("terms")).filter(F.size("terms") >= run_terms)
-    at = F.sequence(F.lit(1), F.size("terms") - (run_terms - 1))
+    terms = books.select("file_path", body_terms("text").alias("terms"))
+    last = F.size("terms") - (run_terms - 1)
+    at = F.when(last > 0, F.sequence(F.lit(1), last))
     runs = materialize(terms.select("file_path", F.posexplode(F.transform(at, lambda i: F.struct(
         F.xxhash64(F.slice("terms", i, run_terms)).alias("a"), F.hash(F.slice("terms", i, run_terms)).alias("b"))))
         .alias("pos", "run")), "runs")

@@ -397,10 +397,11 @@ def word_collocations(books: DataFrame) -> DataFrame:
     terms' frequencies suggest.  Texts are read once for the pair counts;
     the terms' totals are sums over those.
     """
-    terms = books.select(body_terms("text").alias("terms")).filter(F.size("terms") > 1)
+    terms = books.select(body_terms("text").alias("terms"))
+    n = F.greatest(F.size("terms") - 1, F.lit(0))
     pairs = terms.select(F.explode(F.arrays_zip(
-        F.slice("terms", F.lit(1), F.size("terms") - 1).alias("first_term"),
-        F.slice("terms", F.lit(2), F.size("terms") - 1).alias("second_term"))).alias("p"))
+        F.slice("terms", F.lit(1), n).alias("first_term"),
+        F.slice("terms", F.lit(2), n).alias("second_term"))).alias("p"))
     counts = materialize(pairs.select(F.col("p")["first_term"].alias("first_term"),
                                       F.col("p")["second_term"].alias("second_term"))
                          .groupBy("first_term", "second_term").agg(F.count(F.lit(1)).alias("n")), "pairs")

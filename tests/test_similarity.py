@@ -9,6 +9,7 @@ from pyspark.ml.feature import CountVectorizer, IDF, Normalizer
 from pyspark.sql import functions as F
 
 from quire.operators import tfidf as T
+from quire.operators.neighbours import near_duplicates
 from quire.plans import ml_jobs, similarity_jobs
 from quire.sources.tables import book_files
 
@@ -104,6 +105,19 @@ def test_near_duplicates_against_brute_force(spark, odd):
     assert close and sum(p in found for p in close) >= 0.95 * len(close)
 
 
+def test_near_duplicates_of_copies(spark):
+    # Made-up books: copies of one text, copies of it with another end, and texts without a shingle.
+    words = [f"w{i}" for i in range(40)]
+    texts = {"c": words, "a": words, "b": words + words[:2], "e": words + words[:2], "d": words[::-1],
+             "f": words[:4], "g": words[:4], "h": []}
+    sets = {p: {tuple(t[i:i + 5]) for i in range(len(t) - 4)} for p, t in texts.items()}
+    expected = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+                for a in texts for b in texts if a < b and sets[a] & sets[b]]
+    assert len(expected) == 6
+    found = near_duplicates(spark.createDataFrame([*texts.items()], "file_path string, terms array<string>"))
+    assert sorted(map(tuple, found.collect())) == [(a, b, pytest.approx(j)) for a, b, j in sorted(expected)]
+
+
 def test_clusters_and_topics(spark, sf001):
     books = {r.file_path for r in spark.read.parquet(f"{sf001}/book_files.parquet").select("file_path").collect()}
     clusters = ml_jobs.kmeans_book_clusters(spark, sf001).collect()
