@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from quire.plans import corpus_jobs, influence_jobs, metadata_jobs, similarity_jobs
@@ -39,3 +41,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(wordcount_jobs.benchmark_book_word_count(spark, sf001))
     assert "PushedFilters: [IsNotNull(file_path), EqualTo(file_path," in plan
     assert "modified_at" not in plan
+
+
+def test_terms_are_exploded_without_their_text(spark, sf001):
+    plan = _plan(similarity_jobs.top_terms_per_year(spark, sf001))
+    carried = re.findall(r"Generate explode\(.*\), \[([^\]]*)\], false", plan)
+    assert carried and all("text#" not in columns for columns in carried)
