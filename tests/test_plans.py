@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from quire.plans import corpus_jobs, influence_jobs, metadata_jobs, similarity_jobs
+from quire.plans import corpus_jobs, influence_jobs, metadata_jobs, ml_jobs, similarity_jobs
 from quire.plans import wordcount_jobs
 
 CORE = [
@@ -47,3 +47,10 @@ def test_terms_are_exploded_without_their_text(spark, sf001):
     plan = _plan(similarity_jobs.top_terms_per_year(spark, sf001))
     carried = re.findall(r"Generate explode\(.*\), \[([^\]]*)\], false", plan)
     assert carried and all("text#" not in columns for columns in carried)
+
+
+@pytest.mark.parametrize("job", [similarity_jobs.all_pairs_top_similar, ml_jobs.approx_similar_books],
+                         ids=lambda f: f.__name__)
+def test_similarity_searches_shuffle_no_vectors_and_no_pairs(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert "FlatMapGroupsInPandas" not in plan and "Join" not in plan and "weight" not in plan

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import CountVectorizer, IDF, Normalizer
 from pyspark.sql import functions as F
 
 from quire.operators import tfidf as T
-from quire.operators.neighbours import near_duplicates
+from quire.operators.neighbours import near_duplicates, similar_above
 from quire.plans import ml_jobs, similarity_jobs
 from quire.sources.tables import book_files
 
@@ -185,3 +186,24 @@ def test_batch_without_answerable_requests(spark, odd, tmp_path):
     reasons = {r.request_id: r.reason
                for r in similarity_jobs.rejected_requests(spark, str(folder)).collect()}
     assert reasons == {1: "unknown", 2: "null", 3: "bad k"}
+
+
+def test_searches_in_many_blocks_equal_the_full_product(spark, monkeypatch):
+    monkeypatch.setattr(T, "SENT_TERMS", 200)
+    rng = np.random.default_rng(5)
+    dense = rng.random((60, 12)) * (rng.random((60, 12)) < 0.5)
+    dense[7] = dense[3]
+    dense[:, 0] += 0.1
+    dense /= np.linalg.norm(dense, axis=1)[:, None]
+    vectors = spark.createDataFrame([(f"b{i:02d}", f"t{j:02d}", float(dense[i, j])) for i, j in zip(*np.nonzero(dense))],
+                                    "id string, term string, weight double")
+    sims = np.round(dense @ dense.T, 9)
+    expected = {f"b{i:02d}": [f"b{j:02d}" for j in sorted(set(range(60)) - {i}, key=lambda j: (-sims[i, j], j))[:4]]
+                for i in range(60)}
+    doc_freq = vectors.groupBy("term").agg(F.count("id").alias("doc_freq"))
+    for found in (T.top_k_neighbours(vectors, vectors, vectors.select("id"), 4),
+                  similar_above(vectors, doc_freq, 0.5, 4)):
+        names = {}
+        for row in sorted(found.collect(), key=lambda r: (r.qid, r.rank)):
+            names.setdefault(row.qid, []).append(row.id)
+        assert names == expected
