@@ -47,10 +47,23 @@ def token_total(lines: DataFrame, text_col: str = "text", clean: bool = True) ->
 
 
 def word_index(lines: DataFrame) -> DataFrame:
-    """(word, file_path, line_no, n): where every lower-cased clean word occurs, repeated lines once."""
+    """(word, file_path, line_no, n): where every lower-cased clean word occurs, repeated lines once.
+
+    Words are counted inside their line: sorted, equal words stand together, and a
+    word's count is the distance between its end and the end of the word before.
+    So no task holds a table of all its words and places.
+    """
     once = lines.select("file_path", "line_no", "text").dropDuplicates(["file_path", "line_no"])
-    return _count_words(clean_tokens("text", lowercase=True), once, "file_path", "line_no").select(
-        "word", "file_path", "line_no", "n")
+    words = once.select("file_path", "line_no", F.sort_array(clean_tokens("text", lowercase=True)).alias("words"))
+    following = F.slice("words", F.lit(2), F.size("words"))
+    ends = words.select("file_path", "line_no", F.filter(
+        F.transform(F.arrays_zip(F.col("words").alias("word"), following.alias("next")),
+                    lambda e, i: F.struct(e["word"].alias("word"), e["next"].alias("next"), (i + 1).alias("upto"))),
+        lambda e: ~e["word"].eqNullSafe(e["next"])).alias("ends"))
+    counted = F.arrays_zip(F.col("ends").alias("end"), F.concat(F.array(F.lit(0)), F.col("ends.upto")).alias("before"))
+    return (ends.select("file_path", "line_no", F.explode(counted).alias("at")).filter(F.col("at.end").isNotNull())
+            .select(F.col("at.end.word").alias("word"), "file_path", "line_no",
+                    (F.col("at.end.upto") - F.col("at.before")).cast("long").alias("n")))
 
 
 def word_count_by_language(lines: DataFrame, sources: DataFrame, languages: DataFrame) -> DataFrame:

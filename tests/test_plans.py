@@ -54,3 +54,9 @@ def test_terms_are_exploded_without_their_text(spark, sf001):
 def test_similarity_searches_shuffle_no_vectors_and_no_pairs(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "FlatMapGroupsInPandas" not in plan and "Join" not in plan and "weight" not in plan
+
+
+def test_word_index_counts_words_without_a_table_of_places(spark, sf001):
+    plan = _plan(wordcount_jobs.word_index(spark, sf001))
+    above, explode, _ = plan.partition("Generate explode")
+    assert explode and "Aggregate" not in above
