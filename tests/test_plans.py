@@ -49,7 +49,8 @@ def test_terms_are_exploded_without_their_text(spark, sf001):
     assert carried and all("text#" not in columns for columns in carried)
 
 
-@pytest.mark.parametrize("job", [similarity_jobs.all_pairs_top_similar, ml_jobs.approx_similar_books],
+@pytest.mark.parametrize("job", [similarity_jobs.all_pairs_top_similar, ml_jobs.approx_similar_books,
+                                 similarity_jobs.similar_books_for_arrivals],
                          ids=lambda f: f.__name__)
 def test_similarity_searches_shuffle_no_vectors_and_no_pairs(spark, sf001, job):
     plan = _plan(job(spark, sf001))
