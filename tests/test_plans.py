@@ -61,3 +61,8 @@ def test_word_index_counts_words_without_a_table_of_places(spark, sf001):
     plan = _plan(wordcount_jobs.word_index(spark, sf001))
     above, explode, _ = plan.partition("Generate explode")
     assert explode and "Aggregate" not in above
+
+
+def test_similarity_requests_shuffle_no_vectors(spark, sf001):
+    plan = _plan(similarity_jobs.similar_books_batch(spark, sf001))
+    assert "FlatMapGroupsInPandas" not in plan and "weight" not in plan
