@@ -64,37 +64,36 @@ def reused_passages(books: DataFrame, run_terms: int = RUN_TERMS) -> DataFrame:
     Columns: file_path, first_pos, n_terms, n_books (other books with the
     passage's first run), example_path (the smallest of them) and example_pos.
 
-    Runs are compared by 96 bits of hashes.  Copies inside a book are folded
-    before books are counted, and every count is combined inside the tasks first,
-    so a licence text that stands in all books makes no large group.
+    Runs are compared by 96 bits of hashes.  Every run is shuffled once, to where
+    all places of the same run meet and learn of each other; only places of shared
+    runs go on to their book, where neighbours are joined to passages.
     """
     terms = books.select("file_path", body_terms("text").alias("terms"))
     last = F.size("terms") - (run_terms - 1)
     at = F.when(last > 0, F.sequence(F.lit(1), last))
-    runs = materialize(terms.select("file_path", F.posexplode(F.transform(at, lambda i: F.struct(
+    # An inner explode would hash all runs a second time, to filter out books without one.
+    runs = terms.select("file_path", F.posexplode_outer(F.transform(at, lambda i: F.struct(
         F.xxhash64(F.slice("terms", i, run_terms)).alias("a"), F.hash(F.slice("terms", i, run_terms)).alias("b"))))
-        .alias("pos", "run")), "runs")
-    places = runs.groupBy("run", "file_path").agg(F.min("pos").alias("pos"))
-    shared = materialize(places.groupBy("run").agg((F.count(F.lit(1)) - 1).alias("n_books"),
-                                                   F.min(F.struct("file_path", "pos")).alias("example"))
-                         .filter("n_books > 0"), "shared-runs")
-    reused = runs.join(shared, "run")
-    island = F.col("pos") - F.row_number().over(Window.partitionBy("file_path").orderBy("pos"))
-    passages = materialize(
-        reused.withColumn("island", island).groupBy("file_path", "island").agg(
-            F.min("pos").alias("first_pos"), (F.max("pos") - F.min("pos") + run_terms).alias("n_terms"),
-            F.min_by(F.struct("run", "n_books", "example"), "pos").alias("first"))
-        .select("file_path", "first_pos", "n_terms", "first.*"), "passages")
+        .alias("pos", "run")).filter("pos IS NOT NULL").select("run.*", "file_path", "pos")
+
+    same = Window.partitionBy("a", "b")
+    by_book = same.orderBy("file_path", "pos")
+    place = F.struct("file_path", "pos")
+    met = runs.select("*", F.lag("file_path").over(by_book).alias("before"), F.lead("file_path").over(by_book).alias("after"),
+                      F.first(place).over(by_book).alias("first")).filter("before IS NOT NULL OR after IS NOT NULL")
+    begins = F.when(F.col("before").isNull() | (F.col("before") != F.col("file_path")), 1)
+    own = F.col("first.file_path") == F.col("file_path")
     # The first book with a run is its own example; it takes the next one.
-    own = F.col("example.file_path") == F.col("file_path")
-    asked = passages.filter(own).select("run", F.col("file_path").alias("asking")).distinct()
-    others = (places.join(asked, "run").filter(F.col("file_path") != F.col("asking"))
-              .groupBy("run").agg(F.min(F.struct("file_path", "pos")).alias("next")))
-    return passages.join(others, "run", "left").select(
-        "file_path", F.col("first_pos").cast("int"), F.col("n_terms").cast("int"), "n_books",
-        F.when(own, F.col("next")).otherwise(F.col("example")).alias("other")).select(
-        "file_path", "first_pos", "n_terms", "n_books", F.col("other.file_path").alias("example_path"),
-        F.col("other.pos").cast("int").alias("example_pos"))
+    shared = met.select("file_path", "pos", "first", (F.count(begins).over(same) - 1).alias("n_books"),
+                        F.min(F.when(~own, place)).over(same).alias("next")).filter("n_books > 0").select(
+        "file_path", "pos", "n_books", F.when(own, F.col("next")).otherwise(F.col("first")).alias("other"))
+
+    island = F.col("pos") - F.row_number().over(Window.partitionBy("file_path").orderBy("pos"))
+    return shared.withColumn("island", island).groupBy("file_path", "island").agg(
+        F.min("pos").cast("int").alias("first_pos"), (F.max("pos") - F.min("pos") + run_terms).cast("int").alias("n_terms"),
+        F.min_by(F.struct("n_books", "other"), "pos").alias("start")).select(
+        "file_path", "first_pos", "n_terms", "start.n_books", F.col("start.other.file_path").alias("example_path"),
+        F.col("start.other.pos").cast("int").alias("example_pos"))
 
 
 # ----------------------------------------------------------- title mentions

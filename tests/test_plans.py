@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from quire.plans import corpus_jobs, influence_jobs, metadata_jobs, ml_jobs, similarity_jobs
+from quire.plans import corpus_jobs, influence_jobs, metadata_jobs, ml_jobs, passage_jobs, similarity_jobs
 from quire.plans import wordcount_jobs
 
 CORE = [
@@ -66,3 +66,9 @@ def test_word_index_counts_words_without_a_table_of_places(spark, sf001):
 def test_similarity_requests_shuffle_no_vectors(spark, sf001):
     plan = _plan(similarity_jobs.similar_books_batch(spark, sf001))
     assert "FlatMapGroupsInPandas" not in plan and "weight" not in plan
+
+
+def test_runs_of_terms_are_shuffled_once(spark, sf001):
+    plan = _plan(passage_jobs.reused_passages(spark, sf001))
+    # Once by run and, of shared runs only, once by book.
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 2 and plan.count("Generate") == 1
