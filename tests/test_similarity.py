@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.feature import CountVectorizer, IDF, Normalizer
 from pyspark.sql import functions as F
@@ -207,3 +209,17 @@ def test_searches_in_many_blocks_equal_the_full_product(spark, monkeypatch):
         for row in sorted(found.collect(), key=lambda r: (r.qid, r.rank)):
             names.setdefault(row.qid, []).append(row.id)
         assert names == expected
+
+
+def test_a_scan_hands_on_only_the_best_answers(monkeypatch):
+    monkeypatch.setattr(T, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(T, "QUERIES_AT_ONCE", 7)
+    dense = np.random.default_rng(6).random((30, 5))
+    dense[9] = dense[21]
+    packed = pd.DataFrame({"id": [f"b{i:02d}" for i in range(30)], "codes": [np.arange(5)] * 30, "weights": list(dense),
+                           "qk": 2 + np.arange(30) % 2})
+    found = pd.concat(T._scan_top(SimpleNamespace(value=T._sent_vectors(packed)), True)([packed[12:], packed[:12]]))
+    sims = np.round(dense @ dense.T, 9)
+    for i, k in enumerate(packed["qk"]):
+        best = sorted(set(range(30)) - {i}, key=lambda j: (-sims[i, j], j))[:k]
+        assert sorted(found["id"][found["qid"] == f"b{i:02d}"]) == sorted(f"b{j:02d}" for j in best)
