@@ -223,3 +223,19 @@ def test_a_scan_hands_on_only_the_best_answers(monkeypatch):
     for i, k in enumerate(packed["qk"]):
         best = sorted(set(range(30)) - {i}, key=lambda j: (-sims[i, j], j))[:k]
         assert sorted(found["id"][found["qid"] == f"b{i:02d}"]) == sorted(f"b{j:02d}" for j in best)
+
+
+def test_scans_read_few_vectors_at_once(spark, monkeypatch):
+    monkeypatch.setattr(T, "BLOCK_ROWS", 4)
+    setting = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    packed = spark.createDataFrame([(f"b{i:03d}", [1], [1.0], 1) for i in range(600)],
+                                   "id string, codes array<long>, weights array<double>, qk long")
+
+    def sizes(batches):
+        for batch in batches:
+            yield batch[["id"]].head(1).assign(qid=batch["id"], similarity=float(len(batch)), qk=1)[
+                ["qid", "id", "similarity", "qk"]]
+
+    found = T.search_by_scans(packed, packed.drop("qk"), T._sent_vectors, lambda sent: sizes).collect()
+    assert sum(r.similarity for r in found) == 600 and max(r.similarity for r in found) == 4
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == setting
