@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from quire.plans import corpus_jobs, influence_jobs, metadata_jobs, ml_jobs, passage_jobs, similarity_jobs
+from quire.plans import author_jobs, corpus_jobs, influence_jobs, metadata_jobs, ml_jobs, passage_jobs, similarity_jobs
 from quire.plans import wordcount_jobs
 
 CORE = [
@@ -50,7 +50,7 @@ def test_terms_are_exploded_without_their_text(spark, sf001):
 
 
 @pytest.mark.parametrize("job", [similarity_jobs.all_pairs_top_similar, ml_jobs.approx_similar_books,
-                                 similarity_jobs.similar_books_for_arrivals],
+                                 similarity_jobs.similar_books_for_arrivals, author_jobs.likely_influencers],
                          ids=lambda f: f.__name__)
 def test_similarity_searches_shuffle_no_vectors_and_no_pairs(spark, sf001, job):
     plan = _plan(job(spark, sf001))
